@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,12 @@ from mailtide.functions.columns import ColumnOrName, column
 from mailtide.settings import DEFAULTS, SendPolicy
 
 
+def finite_or_zero(value: ColumnOrName) -> Column:
+    """The value as a double, or 0 for null, NaN and infinity, which would spoil any statistic."""
+    number = column(value).cast("double")
+    return F.when(F.abs(number) < math.inf, number).otherwise(0.0)
+
+
 def round_half_even(value: ColumnOrName, places: int) -> Column:
     """Scale, round half to even and scale back, all in doubles, as NumPy and pandas do.
 

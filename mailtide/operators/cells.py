@@ -1,0 +1,60 @@
+"""Folding training rows into weighted cells.
+
+Boosting scans its input once per tree level, 500 times by default, and a tree sees a feature only
+through a few bins. So each open-ended feature is snapped to the nearest of a few of its quantiles,
+and rows that then agree become one row with a weight. Every row still counts, but the number of
+cells levels off as the log grows, and with it the cost of each of those scans.
+
+MLlib splits half-way between the values that it sees, which is just where snapping changes over.
+The fitted trees therefore apply to unsnapped features as they are.
+"""
+
+from __future__ import annotations
+
+from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from mailtide.functions.numbers import finite_or_zero
+
+
+def weighted_cells(rows: DataFrame, open_ended: Sequence[str], bins: int) -> DataFrame:
+    """The distinct rows once the ``open_ended`` columns are snapped, each with its ``weight``."""
+    levels = quantile_levels(rows, open_ended, bins)
+    snapped = rows.withColumns({name: _nearest(name, found) for name, found in levels.items()})
+    return snapped.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+
+
+def quantile_levels(rows: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """Per column, the distinct values from the middle of each of ``bins`` equal shares of rows.
+
+    They are read off a histogram with steps of about 3%, whose size the range of a double bounds.
+    Unlike a quantile sketch, it gives the same answer however the rows are partitioned.
+    """
+    if not names:
+        return {}
+    values = rows.select(F.posexplode(F.array(*map(finite_or_zero, names))).alias("index", "value"))
+    step = F.signum("value") * F.floor(32 * F.log(F.abs("value") + 1 / 64))
+    histogram = values.groupBy("index", F.signum("value"), step).agg(
+        F.max("value").alias("top"), F.count("*").alias("rows")
+    )
+    bars = sorted(histogram.select("index", "top", "rows").collect())
+
+    levels = {}
+    for index, name in enumerate(names):
+        tops = [bar.top for bar in bars if bar["index"] == index]
+        reached = list(accumulate(bar.rows for bar in bars if bar["index"] == index))
+        ranks = ((share + 0.5) / bins * reached[-1] for share in range(bins))
+        levels[name] = sorted({tops[bisect_left(reached, rank)] for rank in ranks})
+    return levels
+
+
+def _nearest(name: str, levels: Sequence[float]) -> Column:
+    value = finite_or_zero(name)
+    nearest = F.lit(levels[0])
+    for lower, upper in pairwise(levels):
+        nearest = F.when(value > (lower + upper) / 2, upper).otherwise(nearest)
+    return nearest

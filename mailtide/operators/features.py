@@ -22,6 +22,7 @@ from mailtide.settings import DEFAULTS, FEATURES, Training
 LABELS = ("opened", "clicked")
 # What is known of a mail before its hour is chosen.
 DRAFT_FEATURES = tuple(name for name in FEATURES if name != "hour_of_day")
+FEW_VALUED_FEATURES = ("hour_of_day", "day_of_week", "has_links", "has_images", "timezone_offset")
 
 
 def filter_trainable_events(events: DataFrame) -> DataFrame:

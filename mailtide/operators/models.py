@@ -1,21 +1,24 @@
-"""The open and click models: fitting, scoring, saving and loading."""
+"""The open and click models: fitting, saving, loading and scoring."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.operators.features import LABELS
+from mailtide.operators.cells import weighted_cells
+from mailtide.operators.features import FEW_VALUED_FEATURES, LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
+from mailtide.operators.trees import BoostedTrees, read_trees, tree_probabilities
 from mailtide.session import in_parallel, shuffle_width
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
-from mailtide.sources.scratch import work_folder
+from mailtide.sources.scratch import checkpoint, stage
 
 # The label that each model predicts.
 MODEL_LABELS = dict(zip(("open", "click"), LABELS))
@@ -23,8 +26,8 @@ DECISION_THRESHOLD = 0.5
 
 # Boosting runs a Spark job per tree level. Smaller tasks than this would be mostly overhead, and
 # larger ones would make cached blocks that are slow to rebuild after an executor is lost.
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 2_000_000
+MIN_CELLS_PER_TASK = 15_000
+MAX_CELLS_PER_TASK = 2_000_000
 
 
 class TooFewRows(ValueError):
@@ -33,103 +36,115 @@ class TooFewRows(ValueError):
 
 @dataclass(frozen=True)
 class ResponseModels:
-    """Both classifiers, with the feature list, split and scaling that they were fitted with."""
+    """Both saved classifiers, with the feature list, split and scaling that they were fitted with.
 
+    The folder at ``path`` holds each classifier in MLlib's own format, and ``inputs.json``.
+    """
+
+    path: str
     training: Training
     scaling: list[FeatureScale]
-    classifiers: dict[str, GBTClassificationModel]
+    classifiers: dict[str, BoostedTrees]
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ResponseModels:
+        """Read what ``fit_response_models`` saved."""
+        inputs = files.read_json(spark, f"{path}/inputs.json")
+        scaling = [FeatureScale(**scale) for scale in inputs["scaling"]]
+
+        def read(name: str) -> BoostedTrees:
+            return read_trees(spark, f"{path}/{name}", inputs["tree_weights"][name], len(scaling))
+
+        classifiers = dict(zip(MODEL_LABELS, in_parallel(spark, read, MODEL_LABELS)))
+        return cls(path, override(Training(), inputs["training"]), scaling, classifiers)
 
     def predict_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``open_probability`` and ``click_probability`` to rows that hold the features."""
-        scored = rows.withColumn("_features", assemble_features(self.scaling))
-        for name, classifier in self.classifiers.items():
-            scored = (
-                classifier.transform(scored)
-                .withColumn(f"{name}_probability", vector_to_array(F.col("_classes"))[1])
-                .drop("_classes")
-            )
-        return scored.drop("_features")
+        columns = {index: scale.standardized() for index, scale in enumerate(self.scaling)}
+        scored = rows.withColumn("_scores", tree_probabilities(self.classifiers, columns, [{}]))
+        added = {f"{name}_probability": F.col(f"_scores.{name}")[0] for name in MODEL_LABELS}
+        return scored.withColumns(added).drop("_scores")
 
     def predict_labels(self, rows: DataFrame) -> DataFrame:
         """Add both probabilities, and 0/1 ``predicted_open`` and ``predicted_click``."""
         labels = {
             f"predicted_{name}": (F.col(f"{name}_probability") > DECISION_THRESHOLD).cast("int")
-            for name in self.classifiers
+            for name in MODEL_LABELS
         }
         return self.predict_probabilities(rows).withColumns(labels)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write everything that scoring needs to a new folder."""
-
-        def save_classifier(name: str) -> None:
-            self.classifiers[name].write().session(spark).save(f"{path}/{name}")
-
-        in_parallel(spark, save_classifier, self.classifiers)
-        inputs = {"training": asdict(self.training), "scaling": list(map(asdict, self.scaling))}
-        files.create_json(spark, f"{path}/inputs.json", inputs)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> ResponseModels:
-        """Read what ``save`` wrote."""
-
-        def load_classifier(name: str) -> GBTClassificationModel:
-            return GBTClassificationModel.read().session(spark).load(f"{path}/{name}")
-
-        inputs = files.read_json(spark, f"{path}/inputs.json")
-        return cls(
-            override(Training(), inputs["training"]),
-            [FeatureScale(**scale) for scale in inputs["scaling"]],
-            dict(zip(MODEL_LABELS, in_parallel(spark, load_classifier, MODEL_LABELS))),
+    def predict_by_hour(self, mails: DataFrame, hours: Sequence[int]) -> DataFrame:
+        """Add the arrays ``open_by_hour`` and ``click_by_hour`` to rows that lack only the hour.
+
+        Scoring a mail costs far more than reading it, so mails are first spread over the cluster.
+        """
+        columns, scenarios = {}, [{} for _ in hours]
+        for index, scale in enumerate(self.scaling):
+            if scale.feature == "hour_of_day":
+                scenarios = [{index: scale.apply(hour)} for hour in hours]
+            else:
+                columns[index] = scale.standardized()
+        return (
+            mails.repartition(shuffle_width(mails.sparkSession), *mails.columns)
+            .withColumn("_scores", tree_probabilities(self.classifiers, columns, scenarios))
+            .withColumns({f"{name}_by_hour": F.col(f"_scores.{name}") for name in MODEL_LABELS})
+            .drop("_scores")
         )
 
 
-def assemble_features(scaling: list[FeatureScale]) -> Column:
-    """The standardised features as one vector, in the order of the scales."""
-    return array_to_vector(F.array(*(scale.standardized() for scale in scaling)))
+def assemble_features(scaling: Sequence[FeatureScale]) -> Column:
+    """The standardised features as the vector ``features``, in the order of the scales."""
+    return array_to_vector(F.array(*(scale.standardized() for scale in scaling))).alias("features")
 
 
-def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training) -> ResponseModels:
-    """Fit the scaling and both gradient-boosted classifiers on the rows not marked ``is_test``.
+def fit_response_models(
+    split: DataFrame, path: str, training: Training = DEFAULTS.training
+) -> ResponseModels:
+    """Fit the scaling and both gradient-boosted classifiers, and save them to a new folder.
 
-    ``split`` is read three times, so stage it first. The two fits run side by side on one
-    checkpointed set of vectors, and MLlib checkpoints its progress to the same shared folder.
+    Rows marked ``is_test`` affect nothing that is fitted. ``split`` is read several times, so
+    stage it first. The two fits run side by side, and checkpoint to the shared folder as they go.
     """
     spark = split.sparkSession
     total_rows = split.count()
     if total_rows < training.min_rows:
         raise TooFewRows(f"Training needs {training.min_rows} rows and has {total_rows}")
 
-    fitted_rows = split.where(~F.col("is_test"))
+    fitted_rows = split.where(~F.col("is_test")).select(*training.features, *LABELS)
     scaling = fit_scaling(fitted_rows, training.features)
-    work_folder(spark)
-    # A fixed arrangement makes the trees independent of how the input files are laid out.
-    vectors = (
-        fitted_rows.repartition(_training_tasks(spark, total_rows), "event_id")
-        .sortWithinPartitions("event_id")
-        .select(assemble_features(scaling).alias("_features"), *LABELS)
-        .checkpoint()
-    )
-
-    def fit(label: str) -> GBTClassificationModel:
-        return _classifier(label, training).fit(vectors)
-
-    classifiers = in_parallel(spark, fit, MODEL_LABELS.values())
-    return ResponseModels(training, scaling, dict(zip(MODEL_LABELS, classifiers)))
-
-
-def _classifier(label: str, training: Training) -> GBTClassifier:
-    classifier = GBTClassifier(
-        featuresCol="_features",
-        labelCol=label,
-        predictionCol="",
-        maxIter=training.trees,
-        maxDepth=training.depth,
-        stepSize=training.learning_rate,
-        seed=training.seed,
-    )
-    return classifier.setRawPredictionCol("").setProbabilityCol("_classes")
-
-
-def _training_tasks(spark: SparkSession, rows: int) -> int:
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), shuffle_width(spark))
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+    vectors = _weighted_vectors(fitted_rows, scaling, training)
+
+    def fit(name: str) -> list[float]:
+        classifier = GBTClassifier(
+            labelCol=MODEL_LABELS[name],
+            weightCol="weight",
+            maxIter=training.trees,
+            maxDepth=training.depth,
+            maxBins=max(training.bins, 32),
+            stepSize=training.learning_rate,
+            seed=training.seed,
+        ).fit(vectors)
+        classifier.write().session(spark).save(f"{path}/{name}")
+        return classifier.treeWeights
+
+    inputs = {
+        "training": asdict(training),
+        "scaling": [asdict(scale) for scale in scaling],
+        "tree_weights": dict(zip(MODEL_LABELS, in_parallel(spark, fit, MODEL_LABELS))),
+    }
+    files.create_json(spark, f"{path}/inputs.json", inputs)
+    return ResponseModels.load(spark, path)
+
+
+def _weighted_vectors(
+    rows: DataFrame, scaling: Sequence[FeatureScale], training: Training
+) -> DataFrame:
+    """The cells to fit on, in an arrangement that doesn't depend on how the input is laid out."""
+    open_ended = [name for name in training.features if name not in FEW_VALUED_FEATURES]
+    cells = stage(weighted_cells(rows, open_ended, training.bins))
+    count = cells.count()
+    cores_per_model = rows.sparkSession.sparkContext.defaultParallelism // len(MODEL_LABELS)
+    worthwhile = min(math.ceil(count / MIN_CELLS_PER_TASK), cores_per_model)
+    tasks = max(worthwhile, math.ceil(count / MAX_CELLS_PER_TASK))
+    arranged = cells.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return checkpoint(arranged.select(assemble_features(scaling), *LABELS, "weight"))

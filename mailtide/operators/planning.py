@@ -15,66 +15,62 @@ from pyspark.sql import functions as F
 from mailtide.functions.columns import constant
 from mailtide.functions.numbers import combined_score, exceeds
 from mailtide.operators.features import DRAFT_FEATURES
-from mailtide.operators.ranking import top_row_per_key
-from mailtide.session import shuffle_width
 from mailtide.settings import DEFAULTS, SendPolicy
 
-# Adds open_probability and click_probability to rows of features, as fitted models do.
-Scorer = Callable[[DataFrame], DataFrame]
+# Given mails' features and some hours, adds open_by_hour and click_by_hour: arrays with the
+# probability at each of those hours. ResponseModels.predict_by_hour is one.
+Scorer = Callable[[DataFrame, Sequence[int]], DataFrame]
 # Gives the open and click probability at an hour, as expressions over the other feature columns.
 ScoringRule = Callable[[Column], tuple[Column, Column]]
 
-MAIL_KEY = ("draft_id", "recipient_id")
+CURVES = ("open_by_hour", "click_by_hour")
 PROBABILITIES = ("open_probability", "click_probability")
 REJECTION_REASON = "Low engagement probability"
 
 
 def candidate_hours(
-    features: DataFrame, policy: SendPolicy = DEFAULTS.policy, keys: Sequence[str] = MAIL_KEY
+    mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy
 ) -> DataFrame:
-    """Each mail once per allowed ``hour_of_day``.
+    """Each mail once per allowed ``hour_of_day``, with both probabilities there."""
+    hourly = F.arrays_zip(constant(policy.hours, "array<int>"), *CURVES)
+    scored = scorer(mails, policy.hours)
+    return scored.select(*mails.columns, F.inline(hourly).alias("hour_of_day", *PROBABILITIES))
 
-    Scoring costs far more than reading, so mails are first spread evenly over the cluster. That is
-    the only shuffle: all hours of a mail stay in one task, where the best is picked.
-    """
-    spread = features.repartition(shuffle_width(features.sparkSession), *keys)
-    return spread.withColumn("hour_of_day", F.explode(constant(policy.hours, "array<int>")))
 
+def best_hour(mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy) -> DataFrame:
+    """Swap each mail's features for its top-scoring hour and both probabilities there.
 
-def best_hour(
-    features: DataFrame,
-    scorer: Scorer,
-    policy: SendPolicy = DEFAULTS.policy,
-    keys: Sequence[str] = MAIL_KEY,
-) -> DataFrame:
-    """Swap each mail's features for its top-scoring hour, earliest on ties, and the odds there."""
-    scored = scorer(candidate_hours(features, policy, keys)).select(
-        *_other_than_features(features), F.col("hour_of_day").alias("optimal_hour"), *PROBABILITIES
+    Hours are compared within the row, so nothing is multiplied or regrouped. The earliest wins a
+    tie, and an hour whose score is null or NaN never wins.
+    """
+    hours = sorted(policy.hours)
+    scores = F.zip_with(*CURVES, lambda p, q: F.nanvl(combined_score(p, q, policy), F.lit(None)))
+    arrays = (constant(hours, "array<int>"), *CURVES)
+    return (
+        scorer(mails, hours)
+        .withColumn("_scores", scores)
+        .withColumn("_best", F.array_position("_scores", F.array_max("_scores")).cast("int"))
+        .select(
+            *(name for name in mails.columns if name not in DRAFT_FEATURES),
+            *(
+                F.element_at(array, F.col("_best")).alias(name)
+                for name, array in zip(("optimal_hour", *PROBABILITIES), arrays)
+            ),
+        )
     )
-    score = _rankable(combined_score(*PROBABILITIES, policy))
-    return top_row_per_key(scored, keys, score, -F.col("optimal_hour"))
 
 
-def best_hour_by_rule(
-    features: DataFrame, rule: ScoringRule, policy: SendPolicy = DEFAULTS.policy
-) -> DataFrame:
-    """``best_hour`` for a scoring rule. Hours are compared within the row, with no shuffle."""
-
-    def candidate(hour: Column) -> Column:
-        opens, clicks = (probability.cast("double") for probability in rule(hour))
-        return F.struct(
-            _rankable(combined_score(opens, clicks, policy)).alias("score"),
-            (-hour).alias("earliness"),
-            opens.alias("open_probability"),
-            clicks.alias("click_probability"),
-        )
+def rule_scorer(rule: ScoringRule) -> Scorer:
+    """A scorer that applies a rule in place of models."""
 
-    best = F.array_max(F.transform(constant(policy.hours, "array<int>"), candidate))
-    return features.withColumn("_best", best).select(
-        *_other_than_features(features),
-        (-F.col("_best.earliness")).alias("optimal_hour"),
-        *(f"_best.{name}" for name in PROBABILITIES),
-    )
+    def score(mails: DataFrame, hours: Sequence[int]) -> DataFrame:
+        def curve(which: int) -> Column:
+            at_hours = F.transform(constant(hours, "array<int>"), lambda hour: rule(hour)[which])
+            return at_hours.cast("array<double>")
+
+        return mails.withColumns({name: curve(which) for which, name in enumerate(CURVES)})
+
+    return score
 
 
 def local_morning_rule(hour: Column) -> tuple[Column, Column]:
@@ -102,14 +98,9 @@ def send_gate(timed: DataFrame, policy: SendPolicy = DEFAULTS.policy) -> DataFra
     return decided.withColumn("reason", F.when(~F.col("sent"), REJECTION_REASON))
 
 
-def plan_sends(
-    features: DataFrame,
-    scorer: Scorer,
-    policy: SendPolicy = DEFAULTS.policy,
-    keys: Sequence[str] = MAIL_KEY,
-) -> DataFrame:
-    """The plan for mails identified by ``keys``: each one's best hour and the decision there."""
-    return send_gate(best_hour(features, scorer, policy, keys), policy)
+def plan_sends(mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy) -> DataFrame:
+    """The plan for some mails: each one's best hour, and the decision there."""
+    return send_gate(best_hour(mails, scorer, policy), policy)
 
 
 def send_summary(plan: DataFrame, by: Sequence[str] = ("draft_id",)) -> DataFrame:
@@ -166,12 +157,12 @@ def threshold_sweep(
 
 
 def response_curves(
-    features: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy
+    mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy
 ) -> DataFrame:
     """Mean probabilities per draft, time zone and hour, with each zone's best hour marked."""
     zone = ("draft_id", "timezone_offset")
     curves = (
-        scorer(candidate_hours(features, policy))
+        candidate_hours(mails, scorer, policy)
         .groupBy(*zone, "hour_of_day")
         .agg(
             F.count("*").alias("recipients"),
@@ -184,14 +175,5 @@ def response_curves(
     return curves.withColumn("score", score).withColumn("is_best", is_best)
 
 
-def _other_than_features(rows: DataFrame) -> list[str]:
-    return [name for name in rows.columns if name not in DRAFT_FEATURES]
-
-
-def _rankable(score: Column) -> Column:
-    """Spark ranks NaN highest, but an hour without a score must lose, as null does."""
-    return F.nanvl(score, F.lit(None))
-
-
 def _members(plan: DataFrame) -> Column:
     return F.col("members") if "members" in plan.columns else F.lit(1)

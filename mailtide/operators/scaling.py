@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailtide.functions.numbers import finite_or_zero
+
 
 @dataclass(frozen=True)
 class FeatureScale:
@@ -18,10 +19,13 @@ class FeatureScale:
     mean: float
     deviation: float
 
+    def apply(self, value: Column | float) -> Column | float:
+        """The z-score of a value. A constant feature is divided by 1."""
+        return (value - self.mean) / (self.deviation or 1.0)
+
     def standardized(self) -> Column:
-        """The feature's z-score, named ``z_<feature>``. A constant feature is divided by 1."""
-        z_score = (_finite(self.feature) - self.mean) / (self.deviation or 1.0)
-        return z_score.alias(f"z_{self.feature}")
+        """The z-score of the feature's column, named ``z_<feature>``."""
+        return self.apply(finite_or_zero(self.feature)).alias(f"z_{self.feature}")
 
 
 def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -31,7 +35,7 @@ def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     statistics = []
     for feature in features:
-        value = _finite(feature)
+        value = finite_or_zero(feature)
         # Float error can give a constant a tiny deviation, which dividing would blow up.
         varies = F.min(value) < F.max(value)
         statistics.append(
@@ -63,9 +67,3 @@ def fit_scaling(rows: DataFrame, features: Sequence[str]) -> list[FeatureScale]:
 def standardize(rows: DataFrame, scaling: Sequence[FeatureScale]) -> DataFrame:
     """Add a ``z_<feature>`` column for each scale. The rows don't affect the scaling."""
     return rows.select("*", *(scale.standardized() for scale in scaling))
-
-
-def _finite(feature: str) -> Column:
-    """An infinite value counts as missing, or a single one would spoil every row's score."""
-    value = F.col(feature).cast("double")
-    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)

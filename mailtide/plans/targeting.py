@@ -43,7 +43,7 @@ def predict_optimal_time(
 ) -> DataFrame:
     """Pick the best hour for each draft and audience member, with the saved models."""
     store = Store(spark, data_dir, settings.store_dir)
-    scorer = saved_models(store, settings).predict_probabilities
+    scorer = saved_models(store, settings).predict_by_hour
     return planning.best_hour(_draft_features(store, settings), scorer, settings.policy)
 
 
@@ -52,7 +52,7 @@ def hourly_response_curves(
 ) -> DataFrame:
     """Predict each draft's response over the day per time zone, and pick one hour for each zone."""
     store = Store(spark, data_dir, settings.store_dir)
-    scorer = saved_models(store, settings).predict_probabilities
+    scorer = saved_models(store, settings).predict_by_hour
     return planning.response_curves(_draft_features(store, settings), scorer, settings.policy)
 
 
@@ -64,7 +64,7 @@ def draft_segment_forecast(
     untargeted = store.read(CAMPAIGN_DRAFTS).withColumn("target_segment", F.lit(audience.EVERYONE))
     segmented = store.read(RECIPIENTS).where(F.col("segment").isNotNull())
     mails = features.scoring_features(untargeted, segmented, settings.as_of, keep=["segment"])
-    scorer = saved_models(store, settings).predict_probabilities
+    scorer = saved_models(store, settings).predict_by_hour
     plan = planning.plan_sends(mails, scorer, settings.policy)
     return planning.expected_responses(plan, by=["draft_id", "segment"])
 
@@ -81,8 +81,8 @@ def send_gate_backtest(
         moment(settings.as_of),
         MAIL,
     )
-    scorer = saved_models(store, settings).predict_probabilities
-    plan = planning.plan_sends(mails, scorer, settings.policy, keys=MAIL)
+    scorer = saved_models(store, settings).predict_by_hour
+    plan = planning.plan_sends(mails, scorer, settings.policy)
     return plan.select(*MAIL, *features.LABELS, *PROBABILITIES, F.col("sent").alias("would_send"))
 
 
@@ -97,8 +97,7 @@ def custom_scorer_send_plan(
     Both thresholds come from ``settings.policy``.
     """
     mails = _draft_features(Store(spark, data_dir, settings.store_dir), settings)
-    timed = planning.best_hour_by_rule(mails, rule, settings.policy)
-    return planning.send_gate(timed, settings.policy)
+    return planning.plan_sends(mails, planning.rule_scorer(rule), settings.policy)
 
 
 def observed_send_plan(
@@ -140,7 +139,7 @@ def send_threshold_sweep(
 def plan_from_models(store: Store, drafts: DataFrame, settings: Settings) -> DataFrame:
     """The plan for some drafts by the saved models, with each recipient's email."""
     mails = features.scoring_features(drafts, store.read(RECIPIENTS), settings.as_of, ["email"])
-    scorer = saved_models(store, settings).predict_probabilities
+    scorer = saved_models(store, settings).predict_by_hour
     return planning.plan_sends(mails, scorer, settings.policy)
 
 

@@ -100,8 +100,9 @@ def train_with_configured_features(
     }
 
     def fit_variant(name: str) -> DataFrame:
-        _, path, metrics = fit_and_save(store, split, variants[name])
-        (written,) = store.commit(append(metrics, MODEL_METRICS), marks={f"models/{name}": path})
+        models, metrics = fit_and_save(store, split, variants[name])
+        marks = {f"models/{name}": models.path}
+        (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
         return written.select(
             F.lit(name).alias("feature_set"),
             "model",
@@ -159,20 +160,18 @@ def staged_split(store: Store, training: Training) -> DataFrame:
 
 def fit_and_save(
     store: Store, split: DataFrame, training: Training
-) -> tuple[ResponseModels, str, DataFrame]:
-    """Fit both models and save them. Returns them, their folder and their ``MODEL_METRICS``."""
-    models = fit_response_models(split, training)
-    path = store.new_folder("models")
-    models.save(store.spark, path)
-    metrics = evaluation.model_metrics(models, split).withColumn("models_path", F.lit(path))
-    return models, path, metrics
+) -> tuple[ResponseModels, DataFrame]:
+    """Fit both models and save them in the store. Returns them and their ``MODEL_METRICS``."""
+    models = fit_response_models(split, store.new_folder("models"), training)
+    metrics = evaluation.model_metrics(models, split)
+    return models, metrics.withColumn("models_path", F.lit(models.path))
 
 
 def train(store: Store, settings: Settings, marks: Mapping[str, Any] | None = None) -> DataFrame:
     """Fit both models on a store's tables and put them in service. Returns their figures."""
     split = staged_split(store, settings.training)
-    _, path, metrics = fit_and_save(store, split, settings.training)
-    marks = {MODELS_IN_SERVICE: path, **(marks or {})}
+    models, metrics = fit_and_save(store, split, settings.training)
+    marks = {MODELS_IN_SERVICE: models.path, **(marks or {})}
     (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
     return written.drop("models_path")
 

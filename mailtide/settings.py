@@ -35,12 +35,16 @@ def _require(condition: bool, problem: str) -> None:
 
 @dataclass(frozen=True)
 class Training:
-    """How the open and click models are fitted."""
+    """How the open and click models are fitted.
+
+    ``bins`` is how many ranges of a length, counter, recency or score the trees can tell apart.
+    """
 
     features: tuple[str, ...] = FEATURES
     trees: int = 100
     depth: int = 5
     learning_rate: float = 0.1
+    bins: int = 16
     test_fraction: float = 0.2
     min_rows: int = 100
     seed: int = 42

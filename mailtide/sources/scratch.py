@@ -40,3 +40,9 @@ def stage(rows: DataFrame) -> DataFrame:
     path = f"{files.make_temporary_folder(spark, work_folder(spark))}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows whose partitions and order must stay as they are."""
+    work_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -71,7 +71,7 @@ def stream_send_decisions(
         arrivals = recipients.dropDuplicates(["recipient_id"])
         mails = features.scoring_features(drafts, arrivals, settings.as_of)
         undecided = mails.join(store.read(SEND_DECISIONS), list(SEND_DECISIONS.key), "anti")
-        plan = planning.plan_sends(undecided, models.predict_probabilities, settings.policy)
+        plan = planning.plan_sends(undecided, models.predict_by_hour, settings.policy)
         return [append(plan, SEND_DECISIONS)]
 
     recipients = read_stream(store, RECIPIENTS, settings.streaming)
