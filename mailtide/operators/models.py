@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -15,7 +14,7 @@ from mailtide.operators.cells import weighted_cells
 from mailtide.operators.features import FEW_VALUED_FEATURES, LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
 from mailtide.operators.trees import BoostedTrees, read_trees, tree_probabilities
-from mailtide.session import in_parallel, shuffle_width
+from mailtide.session import in_parallel, shuffle_width, tasks_per_pass
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
 from mailtide.sources.scratch import checkpoint, stage
@@ -24,11 +23,6 @@ from mailtide.sources.scratch import checkpoint, stage
 MODEL_LABELS = dict(zip(("open", "click"), LABELS))
 DECISION_THRESHOLD = 0.5
 
-# Boosting runs a Spark job per tree level. Smaller tasks than this would be mostly overhead, and
-# larger ones would make cached blocks that are slow to rebuild after an executor is lost.
-MIN_CELLS_PER_TASK = 15_000
-MAX_CELLS_PER_TASK = 2_000_000
-
 
 class TooFewRows(ValueError):
     """There is too little history to train on."""
@@ -142,9 +136,6 @@ def _weighted_vectors(
     """The cells to fit on, in an arrangement that doesn't depend on how the input is laid out."""
     open_ended = [name for name in training.features if name not in FEW_VALUED_FEATURES]
     cells = stage(weighted_cells(rows, open_ended, training.bins))
-    count = cells.count()
-    cores_per_model = rows.sparkSession.sparkContext.defaultParallelism // len(MODEL_LABELS)
-    worthwhile = min(math.ceil(count / MIN_CELLS_PER_TASK), cores_per_model)
-    tasks = max(worthwhile, math.ceil(count / MAX_CELLS_PER_TASK))
+    tasks = tasks_per_pass(rows.sparkSession, cells.count())
     arranged = cells.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     return checkpoint(arranged.select(assemble_features(scaling), *LABELS, "weight"))

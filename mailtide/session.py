@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -18,9 +19,15 @@ RECOMMENDED_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Iterative fits run hundreds of short Spark jobs. Smaller tasks than this would be mostly overhead,
+# and larger ones would make cached blocks that are slow to rebuild after an executor is lost.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 1_000_000
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
@@ -38,6 +45,13 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def tasks_per_pass(spark: SparkSession, rows: int) -> int:
+    """How many tasks an iterative fit should have. Fits share the cluster, so half of it is enough."""
+    half_the_cores = spark.sparkContext.defaultParallelism // 2
+    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), half_the_cores)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
