@@ -5,6 +5,7 @@ import os
 import pytest
 
 from mailtide.session import build_session
+from mailtide.settings import Clustering, Settings, Streaming, Training
 from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
 
@@ -51,3 +52,14 @@ def without_broadcast(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def lasting(tmp_path):
+    """Settings with a store that lasts from run to run, one file per micro-batch and small fits."""
+    return Settings(
+        store_dir=str(tmp_path / "store"),
+        streaming=Streaming(files_per_batch=1),
+        training=Training(trees=2),
+        clustering=Clustering(starts=2),
+    )

@@ -102,14 +102,16 @@ def physical_plan(rows):
 
 
 @contextmanager
-def stopped_after(commits):
-    """Expect a job to be stopped when it has written its next rows but not yet published them."""
+def stopped_after(commits, published=False):
+    """Let a job make some commits, then stop it just before its next is published, or just after."""
     publish, allowed = Store._publish, iter(range(commits))
 
     def publish_or_stop(store, manifest):
-        if next(allowed, None) is None:
+        is_allowed = next(allowed, None) is not None
+        if is_allowed or published:
+            publish(store, manifest)
+        if not is_allowed:
             raise InterruptedError("stopped by the test")
-        publish(store, manifest)
 
     with mock.patch.object(Store, "_publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped by the test"):
