@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.operators.cells import weighted_cells
 from mailtide.operators.features import FEW_VALUED_FEATURES, LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
-from mailtide.operators.trees import BoostedTrees, read_trees, tree_probabilities
+from mailtide.operators.trees import BoostedTrees, Tree, export_trees, tree_probabilities
 from mailtide.session import in_parallel, shuffle_width, tasks_per_pass
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
@@ -22,6 +24,8 @@ from mailtide.sources.scratch import checkpoint, stage
 # The label that each model predicts.
 MODEL_LABELS = dict(zip(("open", "click"), LABELS))
 DECISION_THRESHOLD = 0.5
+# An added tree sees recent rows only, and mustn't learn from a handful of them.
+MIN_ROWS_PER_ADDED_LEAF = 50
 
 
 class TooFewRows(ValueError):
@@ -30,27 +34,32 @@ class TooFewRows(ValueError):
 
 @dataclass(frozen=True)
 class ResponseModels:
-    """Both saved classifiers, with the feature list, split and scaling that they were fitted with.
+    """The trees of both models, with the feature list, split and scaling that they rest on."""
 
-    The folder at ``path`` holds each classifier in MLlib's own format, and ``inputs.json``.
-    """
-
-    path: str
     training: Training
     scaling: list[FeatureScale]
-    classifiers: dict[str, BoostedTrees]
+    trees: dict[str, list[Tree]]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write everything that scoring needs to one new JSON file."""
+        files.create_json(spark, path, asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ResponseModels:
-        """Read what ``fit_response_models`` saved."""
-        inputs = files.read_json(spark, f"{path}/inputs.json")
-        scaling = [FeatureScale(**scale) for scale in inputs["scaling"]]
+        """Read what ``save`` wrote."""
+        saved = files.read_json(spark, path)
+        scaling = [FeatureScale(**scale) for scale in saved["scaling"]]
+        return cls(override(Training(), saved["training"]), scaling, saved["trees"])
 
-        def read(name: str) -> BoostedTrees:
-            return read_trees(spark, f"{path}/{name}", inputs["tree_weights"][name], len(scaling))
+    @property
+    def added_trees(self) -> int:
+        """How many trees each model has gained since it was fitted in full."""
+        return len(self.trees["open"]) - self.training.trees
 
-        classifiers = dict(zip(MODEL_LABELS, in_parallel(spark, read, MODEL_LABELS)))
-        return cls(path, override(Training(), inputs["training"]), scaling, classifiers)
+    @cached_property
+    def classifiers(self) -> dict[str, BoostedTrees]:
+        """Each model's trees, laid out for scoring."""
+        return {name: BoostedTrees(trees, len(self.scaling)) for name, trees in self.trees.items()}
 
     def predict_probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``open_probability`` and ``click_probability`` to rows that hold the features."""
@@ -91,24 +100,17 @@ def assemble_features(scaling: Sequence[FeatureScale]) -> Column:
     return array_to_vector(F.array(*(scale.standardized() for scale in scaling))).alias("features")
 
 
-def fit_response_models(
-    split: DataFrame, path: str, training: Training = DEFAULTS.training
-) -> ResponseModels:
-    """Fit the scaling and both gradient-boosted classifiers, and save them to a new folder.
+def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training) -> ResponseModels:
+    """Fit the scaling and both gradient-boosted classifiers.
 
     Rows marked ``is_test`` affect nothing that is fitted. ``split`` is read several times, so
     stage it first. The two fits run side by side, and checkpoint to the shared folder as they go.
     """
-    spark = split.sparkSession
-    total_rows = split.count()
-    if total_rows < training.min_rows:
-        raise TooFewRows(f"Training needs {training.min_rows} rows and has {total_rows}")
-
-    fitted_rows = split.where(~F.col("is_test")).select(*training.features, *LABELS)
+    fitted_rows = _fitted_rows(split, training)
     scaling = fit_scaling(fitted_rows, training.features)
     vectors = _weighted_vectors(fitted_rows, scaling, training)
 
-    def fit(name: str) -> list[float]:
+    def fit(name: str) -> list[Tree]:
         classifier = GBTClassifier(
             labelCol=MODEL_LABELS[name],
             weightCol="weight",
@@ -118,16 +120,45 @@ def fit_response_models(
             stepSize=training.learning_rate,
             seed=training.seed,
         ).fit(vectors)
-        classifier.write().session(spark).save(f"{path}/{name}")
-        return classifier.treeWeights
-
-    inputs = {
-        "training": asdict(training),
-        "scaling": [asdict(scale) for scale in scaling],
-        "tree_weights": dict(zip(MODEL_LABELS, in_parallel(spark, fit, MODEL_LABELS))),
-    }
-    files.create_json(spark, f"{path}/inputs.json", inputs)
-    return ResponseModels.load(spark, path)
+        return export_trees(classifier, classifier.treeWeights)
+
+    trees = in_parallel(split.sparkSession, fit, MODEL_LABELS)
+    return ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
+
+
+def boost_further(models: ResponseModels, split: DataFrame) -> ResponseModels:
+    """Take one more boosting step on newer rows, which adds a tree to each model.
+
+    That follows changes in behaviour for a small part of the cost of a full fit. The scaling stays,
+    and rows marked ``is_test`` are left out as before.
+    """
+    training = models.training
+    # The negative gradient of the log loss as GBTClassifier defines it.
+    gradients = (
+        (4 * (F.col(label) - F.col(f"{name}_probability"))).alias(name)
+        for name, label in MODEL_LABELS.items()
+    )
+    scored = models.predict_probabilities(_fitted_rows(split, training))
+    vectors = checkpoint(scored.select(assemble_features(models.scaling), *gradients))
+
+    def extend(name: str) -> list[Tree]:
+        correction = DecisionTreeRegressor(
+            labelCol=name,
+            maxDepth=training.depth,
+            minInstancesPerNode=MIN_ROWS_PER_ADDED_LEAF,
+            seed=training.seed,
+        ).fit(vectors)
+        return models.trees[name] + export_trees(correction, [training.learning_rate])
+
+    trees = in_parallel(split.sparkSession, extend, MODEL_LABELS)
+    return replace(models, trees=dict(zip(MODEL_LABELS, trees)))
+
+
+def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
+    total_rows = split.count()
+    if total_rows < training.min_rows:
+        raise TooFewRows(f"Training needs {training.min_rows} rows and has {total_rows}")
+    return split.where(~F.col("is_test")).select(*training.features, *LABELS)
 
 
 def _weighted_vectors(

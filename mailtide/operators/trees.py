@@ -1,4 +1,4 @@
-"""Applying saved MLlib boosted trees to Arrow batches.
+"""Applying MLlib's boosted trees to Arrow batches.
 
 Planning scores every mail at 24 hours, and ``model.transform`` would walk every tree 24 times for
 rows that differ in one feature. Here each feature value selects a bit mask of the leaves that it
@@ -8,42 +8,59 @@ each hour then costs one more AND. The probabilities are those that MLlib gives.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, Row, SparkSession
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # This code travels with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# A leaf's addition to the margin, or [feature index, threshold, tree if at most that, tree if above].
+Tree = float | list
+
 LEAVES_PER_WORD = 32
 # Few enough rows for their masks to stay in the processor's cache.
 ROWS_AT_ONCE = 512
 
 
-class BoostedTrees:
-    """One classifier's leaves. A leaf takes the rows with ``lower < value <= upper`` throughout."""
+def export_trees(
+    model: GBTClassificationModel | DecisionTreeRegressionModel, weights: Sequence[float]
+) -> list[Tree]:
+    """A fitted model's trees as plain lists, with each tree's weight multiplied into its leaves.
 
-    def __init__(self, nodes: Sequence[Row], weights: Sequence[float], feature_count: int) -> None:
-        by_id = {(node.tree, node.id): node for node in nodes}
+    PySpark shows a tree's nodes only in its description, which lists them parent first.
+    """
+    node_pattern = r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)"
+    nodes = iter(re.findall(node_pattern, model.toDebugString))
 
-        def leaves(node: Row, lower: np.ndarray, upper: np.ndarray) -> Iterator[tuple]:
-            if node.left < 0:
-                yield weights[node.tree] * node.prediction, lower, upper
-                return
-            raised, lowered = lower.copy(), upper.copy()
-            raised[node.feature] = lowered[node.feature] = node.threshold
-            yield from leaves(by_id[node.tree, node.left], lower, lowered)
-            yield from leaves(by_id[node.tree, node.right], raised, upper)
+    def next_tree(weight: float) -> Tree:
+        feature, threshold, prediction = next(nodes)
+        if prediction:
+            return weight * float(prediction)
+        return [int(feature), float(threshold), next_tree(weight), next_tree(weight)]
 
+    trees = [next_tree(weight) for weight in weights]
+    if next(nodes, None):
+        raise ValueError("The model has splits that aren't numeric, or more trees than weights")
+    return trees
+
+
+class BoostedTrees:
+    """One classifier's leaves. A leaf takes the rows with ``lower < value <= upper`` throughout."""
+
+    def __init__(self, trees: Sequence[Tree], feature_count: int) -> None:
         # A word holds leaves of one tree only, so a complete row leaves at most one bit set in it.
         unbounded, slots = np.full(feature_count, np.inf), []
-        for tree in range(len(weights)):
-            slots += leaves(by_id[tree, 0], -unbounded, unbounded)
+        for tree in trees:
+            slots += _leaves(tree, -unbounded, unbounded)
             slots += [(0.0, unbounded, -unbounded)] * (-len(slots) % LEAVES_PER_WORD)
         margins, lowers, uppers = map(np.array, zip(*slots))
 
@@ -69,24 +86,6 @@ class BoostedTrees:
         return 1 / (1 + np.exp(-2 * margin))
 
 
-def read_trees(
-    spark: SparkSession, path: str, weights: Sequence[float], feature_count: int
-) -> BoostedTrees:
-    """Read the nodes of a saved ``GBTClassificationModel``, whose features are all numeric."""
-    schema = """treeID int, nodeData struct<id: int, prediction: double, leftChild: int,
-        rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
-    nodes = spark.read.schema(schema).parquet(f"{path}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    return BoostedTrees(nodes.collect(), weights, feature_count)
-
-
 def tree_probabilities(
     classifiers: Mapping[str, BoostedTrees],
     columns: Mapping[int, Column],
@@ -116,3 +115,14 @@ def tree_probabilities(
         return pa.StructArray.from_arrays(scores, names=list(classifiers))
 
     return boosted_trees(F.array(*columns.values()).cast("array<double>"))
+
+
+def _leaves(tree: Tree, lower: np.ndarray, upper: np.ndarray) -> Iterator[tuple]:
+    if not isinstance(tree, list):
+        yield tree, lower, upper
+        return
+    feature, threshold, at_most, above = tree
+    raised, lowered = lower.copy(), upper.copy()
+    raised[feature] = lowered[feature] = threshold
+    yield from _leaves(at_most, lower, lowered)
+    yield from _leaves(above, raised, upper)

@@ -29,7 +29,7 @@ from mailtide.sources.tables import (
     Table,
 )
 
-# The held-out figures of every pair of models saved in the store, by the folder that it is in.
+# The held-out figures of every pair of models saved in the store, by the file that it is in.
 MODEL_METRICS = Table(
     "model_metrics",
     """model string, total_rows bigint, positives bigint, test_rows bigint, accuracy double,
@@ -37,7 +37,7 @@ MODEL_METRICS = Table(
 )
 FEATURE_SCALING = Table("feature_scaling", "feature string, mean double, deviation double")
 
-# The mark that holds the folder of the models that scoring jobs use.
+# The mark that holds the file of the models that scoring jobs use.
 MODELS_IN_SERVICE = "models"
 
 # A short feature list that needs nothing but the clock and the engagement score.
@@ -100,9 +100,8 @@ def train_with_configured_features(
     }
 
     def fit_variant(name: str) -> DataFrame:
-        models, metrics = fit_and_save(store, split, variants[name])
-        marks = {f"models/{name}": models.path}
-        (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
+        path, metrics = save_models(store, fit_response_models(split, variants[name]), split)
+        (written,) = store.commit(append(metrics, MODEL_METRICS), marks={f"models/{name}": path})
         return written.select(
             F.lit(name).alias("feature_set"),
             "model",
@@ -158,26 +157,24 @@ def staged_split(store: Store, training: Training) -> DataFrame:
     return stage(features.train_test_split(logged_rows(store), training))
 
 
-def fit_and_save(
-    store: Store, split: DataFrame, training: Training
-) -> tuple[ResponseModels, DataFrame]:
-    """Fit both models and save them in the store. Returns them and their ``MODEL_METRICS``."""
-    models = fit_response_models(split, store.new_folder("models"), training)
-    metrics = evaluation.model_metrics(models, split)
-    return models, metrics.withColumn("models_path", F.lit(models.path))
+def save_models(store: Store, models: ResponseModels, split: DataFrame) -> tuple[str, DataFrame]:
+    """Save models in the store. Returns their file, and their ``MODEL_METRICS`` on ``split``."""
+    path = f"{store.new_path('models')}.json"
+    models.save(store.spark, path)
+    return path, evaluation.model_metrics(models, split).withColumn("models_path", F.lit(path))
 
 
 def train(store: Store, settings: Settings, marks: Mapping[str, Any] | None = None) -> DataFrame:
     """Fit both models on a store's tables and put them in service. Returns their figures."""
     split = staged_split(store, settings.training)
-    models, metrics = fit_and_save(store, split, settings.training)
-    marks = {MODELS_IN_SERVICE: models.path, **(marks or {})}
+    path, metrics = save_models(store, fit_response_models(split, settings.training), split)
+    marks = {MODELS_IN_SERVICE: path, **(marks or {})}
     (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
     return written.drop("models_path")
 
 
 def models_in_service(store: Store, settings: Settings) -> str:
-    """The folder of the models that scoring jobs use. If there are none, they are trained now."""
+    """The file of the models that scoring jobs use. If there are none, they are trained now."""
     keeper = _model_store(store, settings)
     if not keeper.mark(MODELS_IN_SERVICE):
         train(keeper, settings)
@@ -185,7 +182,7 @@ def models_in_service(store: Store, settings: Settings) -> str:
 
 
 def saved_models(store: Store, settings: Settings) -> ResponseModels:
-    """The models in service, read from their files."""
+    """The models in service, read from their file."""
     return ResponseModels.load(store.spark, models_in_service(store, settings))
 
 

@@ -113,16 +113,15 @@ class Streaming:
 
 
 @dataclass(frozen=True)
-class CatchUp:
-    """How a backlog of days is worked off.
+class Retraining:
+    """How the daily cycle keeps the models current.
 
-    Only the newest day's models stay in service, so only they get the full ``Training`` ensemble.
-    The days before it get the shorter one given here.
+    Every ``refit_days`` they are fitted afresh on the whole log; 1 does that daily. On the days
+    between, boosting goes on with the events of the last ``recent_days``.
     """
 
-    trees: int = 10
-    learning_rate: float = 0.5
-    days_at_once: int = 4
+    refit_days: int = 35
+    recent_days: int = 28
 
 
 @dataclass(frozen=True)
@@ -140,10 +139,10 @@ class Settings:
     top_hours: int = 5
     response_hours: int = 72
     training: Training = Training()
+    retraining: Retraining = Retraining()
     clustering: Clustering = Clustering()
     policy: SendPolicy = SendPolicy()
     streaming: Streaming = Streaming()
-    catch_up: CatchUp = CatchUp()
 
     def __post_init__(self) -> None:
         _require(self.as_of.tzinfo is None, "as_of is on the tables' clock and takes no time zone")

@@ -63,7 +63,7 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
     pending = target.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(json.dumps(value, indent=1).encode())
+        stream.write(json.dumps(value).encode())
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):

@@ -74,13 +74,7 @@ class Store:
     takes any number of readers, and one writing job at a time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str | None,
-        root: str | None = None,
-        version: int | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str | None, root: str | None = None) -> None:
         self.spark = spark
         self.data_dir = data_dir and files.qualify(spark, data_dir)
         self.version = 0
@@ -88,7 +82,7 @@ class Store:
         self._publishing = threading.Lock()
         if root:
             self.root = files.qualify(spark, root)
-            self.version = self._newest_version() if version is None else version
+            self.version = self._newest_version()
         if self.version:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
 
@@ -99,10 +93,6 @@ class Store:
         log.info("No store_dir is set; writing to %s", root)
         return root
 
-    def at(self, version: int) -> Store:
-        """The store as it was after that many commits."""
-        return Store(self.spark, self.data_dir, self.root, version)
-
     def has(self, table: Table) -> bool:
         """Whether the table has been written here or lies in the data folder."""
         parts = self._parts(table)
@@ -150,15 +140,12 @@ class Store:
         """The value last committed under that name."""
         return self._manifest["marks"].get(name, default)
 
-    def commit(
-        self, *changes: Change, marks: Mapping[str, Any] | None = None, tag: str | None = None
-    ) -> list[DataFrame]:
+    def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> list[DataFrame]:
         """Write the changes, then publish them together with the marks.
 
-        ``tag`` names one more mark, which holds this commit's version for use with ``at``. Returns
-        each change's rows as written, with all their columns.
+        Returns each change's rows as written, with all their columns.
         """
-        jobs = [(change, self.new_folder(change.tables[0].name)) for change in changes]
+        jobs = [(change, self.new_path(change.tables[0].name)) for change in changes]
         written = in_parallel(self.spark, lambda job: self._write(*job), jobs)
         with self._publishing:
             tables = dict(self._manifest["tables"])
@@ -168,10 +155,7 @@ class Store:
                     older = [] if change.mode == "replace" else older
                     is_upsert = change.mode == "upsert" and bool(older)
                     tables[table.name] = [*older, {"path": path, "upsert": is_upsert}]
-            all_marks = {**self._manifest["marks"], **(marks or {})}
-            if tag:
-                all_marks[tag] = self.version + 1
-            self._publish({"tables": tables, "marks": all_marks})
+            self._publish({"tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
         for table in {table for change in changes for table in change.tables}:
             if sum(part["upsert"] for part in self._parts(table)) >= MAX_UPSERTS:
                 self.compact(table)
@@ -188,7 +172,7 @@ class Store:
         if missing:
             self.commit(*(replace(table.empty(self.spark), table) for table in missing))
 
-    def new_folder(self, name: str) -> str:
+    def new_path(self, name: str) -> str:
         """An unused path in the store, for output that a later commit will point to."""
         return files.unique_path(f"{self.root}/{name}", f"v{self.version + 1}")
 

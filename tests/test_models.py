@@ -6,7 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -15,11 +15,14 @@ from mailtide.operators.evaluation import model_metrics
 from mailtide.operators.features import DRAFT_FEATURES, train_test_split
 from mailtide.operators.models import (
     MODEL_LABELS,
+    ResponseModels,
     TooFewRows,
     assemble_features,
+    boost_further,
     fit_response_models,
 )
 from mailtide.operators.scaling import fit_scaling, standardize
+from mailtide.operators.trees import export_trees
 from mailtide.plans import training
 from mailtide.settings import FEATURES, Settings, Training
 from mailtide.sources.scratch import stage
@@ -45,8 +48,8 @@ def planted(spark):
 
 
 @pytest.fixture(scope="module")
-def models(planted, tmp_path_factory):
-    return fit_response_models(planted, str(tmp_path_factory.mktemp("models")), SMALL)
+def models(planted):
+    return fit_response_models(planted, SMALL)
 
 
 def mails_of(rows):
@@ -60,21 +63,25 @@ def test_the_planted_hours_are_found(planted, models):
 
 
 @pytest.mark.parametrize("depth", [0, 5, 8])
-def test_probabilities_are_those_of_mllib(planted, tmp_path, depth):
-    coin_flips = {
-        label: (F.xxhash64("event_id", F.lit(label)) > 0).cast("int")
-        for label in MODEL_LABELS.values()
-    }
-    rows = planted.withColumns(coin_flips)
-    fitted = fit_response_models(rows, str(tmp_path), replace(SMALL, depth=depth))
-    found = fitted.predict_probabilities(rows)
-    vectors = rows.select("event_id", assemble_features(fitted.scaling))
-    for name in MODEL_LABELS:
-        expected = GBTClassificationModel.load(f"{tmp_path}/{name}").transform(vectors)
-        probability = vector_to_array(F.col("probability"))[1].alias(f"{name}_probability")
-        assert_same_rows(
-            found.select("event_id", f"{name}_probability"), expected.select("event_id", probability)
-        )
+def test_reloaded_models_give_the_probabilities_of_mllib(spark, planted, models, tmp_path, depth):
+    coin_flip = (F.xxhash64("event_id") > 0).cast("int").alias("label")
+    vectors = planted.select("event_id", assemble_features(models.scaling), coin_flip)
+    classifier = GBTClassifier(maxIter=4, maxDepth=depth).fit(vectors)
+    probability = vector_to_array(F.col("probability"))[1].alias("open_probability")
+    expected = classifier.transform(vectors).select("event_id", probability)
+
+    trees = {**models.trees, "open": export_trees(classifier, classifier.treeWeights)}
+    replace(models, trees=trees).save(spark, f"{tmp_path}/models.json")
+    found = ResponseModels.load(spark, f"{tmp_path}/models.json").predict_probabilities(planted)
+    assert_same_rows(found.select(expected.columns), expected)
+
+
+def test_boosting_further_takes_the_step_that_mllib_would_have(planted):
+    by_hour = replace(SMALL, features=("hour_of_day",))
+    extended = boost_further(fit_response_models(planted, replace(by_hour, trees=2)), planted)
+    longer = fit_response_models(planted, replace(by_hour, trees=3))
+    assert (extended.added_trees, longer.added_trees) == (1, 0)
+    assert_same_rows(extended.predict_labels(planted), longer.predict_labels(planted))
 
 
 def test_scoring_all_hours_at_once_equals_scoring_each(planted, models):
@@ -87,12 +94,12 @@ def test_scoring_all_hours_at_once_equals_scoring_each(planted, models):
     assert_same_rows(at_once.drop(*DRAFT_FEATURES), expected.drop(*DRAFT_FEATURES))
 
 
-def test_held_out_rows_and_file_layout_do_not_affect_the_fit(planted, models, tmp_path):
+def test_held_out_rows_and_file_layout_do_not_affect_the_fit(planted, models):
     spoilt = {
         name: F.when(F.col("is_test"), 1).otherwise(F.col(name))
         for name in (*FEATURES, *MODEL_LABELS.values())
     }
-    refitted = fit_response_models(planted.withColumns(spoilt).repartition(3), str(tmp_path), SMALL)
+    refitted = fit_response_models(planted.withColumns(spoilt).repartition(3), SMALL)
     assert [vars(scale) for scale in refitted.scaling] == [
         pytest.approx(vars(scale)) for scale in models.scaling
     ]
@@ -100,19 +107,18 @@ def test_held_out_rows_and_file_layout_do_not_affect_the_fit(planted, models, tm
 
 
 @pytest.mark.parametrize(("feature", "hour"), [("hour_of_day", 9), ("body_length", 0)])
-def test_models_score_with_their_own_feature_list(planted, tmp_path, feature, hour):
-    fitted = fit_response_models(planted, str(tmp_path), replace(SMALL, features=(feature,)))
+def test_models_score_with_their_own_feature_list(planted, feature, hour):
+    fitted = fit_response_models(planted, replace(SMALL, features=(feature,)))
     assert fitted.training.features == (feature,)
     best = planning.best_hour(mails_of(planted), fitted.predict_by_hour)
     assert {row["optimal_hour"] for row in records(best)} == {hour}
 
 
-def test_a_hundred_rows_suffice_even_with_one_class_and_infinite_values(planted, tmp_path):
+def test_a_hundred_rows_suffice_even_with_one_class_and_infinite_values(planted):
     rows = planted.withColumns({"clicked": F.lit(0), "user_engagement_score": F.lit(math.inf)})
     with pytest.raises(TooFewRows):
-        fit_response_models(rows.where("event_id < 99"), str(tmp_path), SMALL)
-    assert not list(tmp_path.iterdir())
-    fitted = fit_response_models(rows.where("event_id < 100"), str(tmp_path), SMALL)
+        fit_response_models(rows.where("event_id < 99"), SMALL)
+    fitted = fit_response_models(rows.where("event_id < 100"), SMALL)
     for row in records(model_metrics(fitted, rows)):
         assert math.isfinite(row["log_loss"]) and math.isfinite(row["baseline_log_loss"])
 

@@ -33,7 +33,6 @@ def test_changes_are_laid_over_the_given_table_without_touching_it(spark, tmp_pa
     reopen().commit(upsert(notes(spark, (4, None), (3, "second")), NOTES))
 
     assert tuples(reopen().read(NOTES)) == [(1, "first"), (2, "given"), (3, "second"), (4, None)]
-    assert tuples(reopen().at(1).read(NOTES)) == [(1, "given"), (2, "given"), (3, "added")]
     assert {path: path.read_bytes() for path in (tmp_path / "data").rglob("*/*.parquet")} == given
 
 
@@ -81,8 +80,8 @@ def test_upserts_are_folded_in_once_there_are_many(spark, reopen, monkeypatch):
 
 def test_every_version_is_found_as_the_newest_in_its_turn(reopen):
     for number in range(1, 19):
-        reopen().commit(marks={"number": number}, tag="version")
-        assert reopen().mark("number") == reopen().mark("version") == number
+        reopen().commit(marks={"number": number})
+        assert reopen().mark("number") == reopen().version == number
 
 
 def test_the_highest_id_follows_every_kind_of_change(spark, tmp_path, reopen):
