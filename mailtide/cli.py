@@ -1,4 +1,4 @@
-"""The command line: run any job by name."""
+"""The command line: run any job, or read any table, by name."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.plans import (
     cycle,
@@ -22,10 +22,15 @@ from mailtide.plans import (
     upkeep,
 )
 from mailtide.session import build_session
-from mailtide.settings import override
+from mailtide.settings import Settings, override
 from mailtide.sources import files
+from mailtide.sources.store import Store
+from mailtide.sources.tables import Table
 from mailtide.streaming import ingest, monitors, scoring
 
+Job = Callable[[SparkSession, str, Settings], DataFrame]
+
+READ_TABLE = "read_table"
 JOB_MODULES = (
     cycle,
     daily,
@@ -42,7 +47,7 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs() -> dict[str, Job]:
     """Every function that takes a session, a data folder and settings, by name."""
     return {
         name: function
@@ -52,42 +57,57 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def find_tables() -> dict[str, Table]:
+    """Every table that a job reads or writes, by name."""
+    members = (member for module in JOB_MODULES for member in vars(module).values())
+    return {member.name: member for member in members if isinstance(member, Table)}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name, and write or show its result."""
-    jobs = find_jobs()
-    options = _parser(jobs).parse_args(arguments)
+    """Run the command that the arguments name, and write or show its result."""
+    options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("mailtide").setLevel(logging.INFO)
     spark = build_session(options.master)
 
-    job = jobs[options.job]
+    if options.command == READ_TABLE:
+        store = Store(spark, options.data_dir, options.store_dir)
+        result = store.read(find_tables()[options.table])
+    else:
+        job = find_jobs()[options.command]
+        result = job(spark, options.data_dir, _settings(spark, job, options))
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
+def _settings(spark: SparkSession, job: Job, options: argparse.Namespace) -> Settings:
+    """The job's own defaults, overridden by the settings file and then by the options."""
     values = files.read_json(spark, options.settings) if options.settings else {}
     if options.store_dir:
         values["store_dir"] = options.store_dir
     if options.as_of:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         values["as_of"] = now if options.as_of == "now" else options.as_of
-    settings = override(inspect.signature(job).parameters["settings"].default, values)
-
-    result = job(spark, options.data_dir, settings)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    return override(inspect.signature(job).parameters["settings"].default, values)
 
 
-def _parser(jobs: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("data_dir", help="folder that holds the tables, as <name>.parquet")
     shared.add_argument("--store-dir", help="folder that keeps changes and models between runs")
-    shared.add_argument("--settings", help="JSON file with settings that override the defaults")
-    shared.add_argument("--as-of", help="the run's value of now: an ISO time, or 'now' for UTC")
-    shared.add_argument("--output", help="new folder for the result; otherwise a few rows are shown")
+    shared.add_argument("--output", help="new folder for the result; without it, rows are shown")
     shared.add_argument("--master", help="Spark master, when not started by spark-submit")
 
     parser = argparse.ArgumentParser(prog="mailtide", description="Run an email campaign job.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs.items():
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, job in find_jobs().items():
         purpose = inspect.getdoc(job)
-        commands.add_parser(name, parents=[shared], help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0]
+        command = commands.add_parser(name, parents=[shared], help=summary, description=purpose)
+        command.add_argument("--settings", help="JSON file whose settings override the defaults")
+        command.add_argument("--as-of", help="the run's now: an ISO time, or 'now' for UTC")
+    reader = commands.add_parser(READ_TABLE, parents=[shared], help="Show or export a table.")
+    reader.add_argument("--table", required=True, choices=sorted(find_tables()))
     return parser

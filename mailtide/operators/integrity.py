@@ -16,11 +16,10 @@ from mailtide.operators.joins import balanced_join
 
 def integrity_audit(events: DataFrame, campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
     """One row per ``check_name``, with the rows ``checked`` and those that ``failed``."""
-    known_zone = F.col("timezone").isin(*TIMEZONE_OFFSETS)
     checks = [
         _event_checks(events, campaigns, recipients),
         _repeat_check(events),
-        _tally(recipients, {"recipient_unmapped_timezone": F.count_if(_fails(known_zone))}),
+        _timezone_check(recipients),
         _target_check(campaigns, recipients),
     ]
     return reduce(DataFrame.unionByName, checks)
@@ -42,26 +41,38 @@ def column_profile(rows: DataFrame, table_name: str) -> DataFrame:
 
 
 def _event_checks(events: DataFrame, campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
-    failures = {}
-    linked = events
-    for name, table in (("recipient", recipients), ("campaign", campaigns)):
-        key, found = f"{name}_id", f"has_{name}"
-        known = table.select(key, F.lit(True).alias(found))
-        linked = balanced_join(linked, known, key, "left", spread_by="event_id", probe=events)
-        failures[f"event_null_{name}"] = F.isnull(key)
-        failures[f"event_unknown_{name}"] = F.isnotnull(key) & F.isnull(found)
-    is_tracked = is_type(*TRACKED_TYPES)
-    failures |= {
-        "event_null_time": F.isnull("event_time"),
-        "event_other_type": _fails(is_tracked),
-        "event_untrainable": _fails(is_tracked & F.col("has_recipient") & F.col("has_campaign")),
+    """Events are summed up per recipient and kind of fault before recipients are looked up."""
+    known_campaigns = campaigns.select("campaign_id", F.lit(True).alias("has_campaign"))
+    known_recipients = recipients.select("recipient_id", F.lit(True).alias("has_recipient"))
+    faults = {
+        "event_null_campaign": F.isnull("campaign_id"),
+        "event_unknown_campaign": F.isnotnull("campaign_id") & F.isnull("has_campaign"),
+        "event_other_type": _fails(is_type(*TRACKED_TYPES)),
     }
-    return _tally(linked, {name: F.count_if(failed) for name, failed in failures.items()})
+    groups = (
+        balanced_join(events, known_campaigns, "campaign_id", "left", spread_by="event_id")
+        .withColumns({**faults, "event_null_time": F.isnull("event_time")})
+        .groupBy("recipient_id", *faults, "event_null_time")
+        .count()
+        .join(known_recipients, "recipient_id", "left")
+    )
+    failures = {
+        **{name: F.col(name) for name in (*faults, "event_null_time")},
+        "event_null_recipient": F.isnull("recipient_id"),
+        "event_unknown_recipient": F.isnotnull("recipient_id") & F.isnull("has_recipient"),
+        "event_untrainable": F.greatest(*faults, F.isnull("has_recipient")),
+    }
+    return _tally(groups, {name: F.when(fails, F.col("count")) for name, fails in failures.items()})
 
 
 def _repeat_check(events: DataFrame) -> DataFrame:
     copies = events.groupBy("recipient_id", "campaign_id", "event_type", "event_time").count()
-    return _tally(copies, {"event_repeat": F.sum(F.col("count") - 1)}, F.sum("count"))
+    return _tally(copies, {"event_repeat": F.col("count") - 1})
+
+
+def _timezone_check(recipients: DataFrame) -> DataFrame:
+    unmapped = F.when(_fails(F.col("timezone").isin(*TIMEZONE_OFFSETS)), F.col("count"))
+    return _tally(recipients.groupBy("timezone").count(), {"recipient_unmapped_timezone": unmapped})
 
 
 def _target_check(campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
@@ -69,19 +80,16 @@ def _target_check(campaigns: DataFrame, recipients: DataFrame) -> DataFrame:
     targets = campaigns.groupBy("target_segment").count()
     matched = targets.join(segments, F.col("target_segment") == F.col("segment"), "left")
     is_unmatched = (F.col("target_segment") != EVERYONE) & F.isnull("segment")
-    unmatched = F.sum(F.when(is_unmatched, F.col("count")))
-    return _tally(matched, {"campaign_unmatched_target": unmatched}, F.sum("count"))
+    return _tally(matched, {"campaign_unmatched_target": F.when(is_unmatched, F.col("count"))})
 
 
 def _fails(condition: Column) -> Column:
     return ~F.coalesce(condition, F.lit(False))
 
 
-def _tally(
-    rows: DataFrame, failures: Mapping[str, Column], checked: Column | None = None
-) -> DataFrame:
-    """Compute all the aggregates in one pass, and give each a row of its own."""
-    total = F.zeroifnull(F.count("*") if checked is None else checked).alias("checked")
-    counts = (F.zeroifnull(count).alias(name) for name, count in failures.items())
-    tallies = rows.agg(total, *counts).unpivot("checked", None, "check_name", "failed")
-    return tallies.select("check_name", "checked", "failed")
+def _tally(groups: DataFrame, failures: Mapping[str, Column]) -> DataFrame:
+    """Add up the groups' ``count`` and each check's failures in one pass, a row per check."""
+    totals = {"checked": F.col("count"), **failures}
+    tallies = groups.agg(*(F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()))
+    checks = tallies.unpivot("checked", None, "check_name", "failed")
+    return checks.select("check_name", "checked", "failed")

@@ -30,21 +30,22 @@ def journey_events(events: DataFrame) -> DataFrame:
     return filter_trainable_events(events).dropna(subset=[*MAIL, "event_time"])
 
 
-def first_responses(events: DataFrame, within_hours: int | None = None) -> DataFrame:
+def first_responses(
+    events: DataFrame, within_hours: int | None = None, row_id: str = "event_id"
+) -> DataFrame:
     """Per mail: ``sent_time``, ``first_open_time``, ``first_click_time``, ``last_click_time``.
 
     Responses count from the send on, and up to ``within_hours`` after it if that is given.
+    ``row_id`` tells a mail's events apart, so that a busy mail can be split over tasks.
     """
-    steps = journey_events(events).select(*MAIL, "event_type", "event_time")
+    steps = journey_events(events)
     sends = steps.where(is_type(SENT)).groupBy(MAIL).agg(F.min("event_time").alias("sent_time"))
     responses = steps.where(is_type(OPEN, CLICK))
     counts = F.col("event_time") >= F.col("sent_time")
     if within_hours is not None:
         counts &= F.col("event_time") <= times.add_hours("sent_time", within_hours)
     return (
-        balanced_join(
-            responses.distinct(), sends, MAIL, "right", spread_by="event_time", probe=responses
-        )
+        balanced_join(responses, sends, MAIL, "right", spread_by=row_id)
         .groupBy(*MAIL, "sent_time")
         .agg(
             F.min(F.when(counts, time_of(OPEN))).alias("first_open_time"),
@@ -75,13 +76,13 @@ def campaign_funnel(events: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def send_outcomes(events: DataFrame, within_hours: int = DEFAULTS.response_hours) -> DataFrame:
-    """Each mail's ``outcome`` in the hours after its send: ``click``, ``open`` or just ``sent``."""
+    """From distinct events, each mail's ``outcome``: ``click``, ``open`` or just ``sent``."""
     outcome = (
         F.when(F.col("first_click_time").isNotNull(), CLICK)
         .when(F.col("first_open_time").isNotNull(), OPEN)
         .otherwise(SENT)
     )
-    responses = first_responses(events, within_hours).drop("last_click_time")
+    responses = first_responses(events, within_hours, row_id="event_time").drop("last_click_time")
     return responses.withColumn("outcome", outcome)
 
 

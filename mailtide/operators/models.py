@@ -16,7 +16,7 @@ from mailtide.operators.cells import weighted_cells
 from mailtide.operators.features import FEW_VALUED_FEATURES, LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
 from mailtide.operators.trees import BoostedTrees, Tree, export_trees, tree_probabilities
-from mailtide.session import in_parallel, shuffle_width, tasks_per_pass
+from mailtide.session import in_parallel, tasks_per_pass
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
 from mailtide.sources.scratch import checkpoint, stage
@@ -88,7 +88,7 @@ class ResponseModels:
             else:
                 columns[index] = scale.standardized()
         return (
-            mails.repartition(shuffle_width(mails.sparkSession), *mails.columns)
+            mails.repartition(*mails.columns)
             .withColumn("_scores", tree_probabilities(self.classifiers, columns, scenarios))
             .withColumns({f"{name}_by_hour": F.col(f"_scores.{name}") for name in MODEL_LABELS})
             .drop("_scores")

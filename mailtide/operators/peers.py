@@ -79,11 +79,11 @@ def plan_by_group(
     Peers all get the same decision, so summaries and forecasts needn't list them one by one.
     """
     groups = recipients.groupBy("segment", "timezone").agg(F.count("*").alias("members"))
-    timed = groups.select("*", _peer_group()).join(
-        peer_best_hours(recipients, events, policy), "peer_group", "left"
+    audience = select_audience(
+        drafts.select("draft_id", "target_segment"), groups.select("*", _peer_group()), "peer_group"
     )
-    audience = select_audience(drafts.select("draft_id", "target_segment"), timed, "peer_group")
-    return send_gate(audience.select("draft_id", "members", "optimal_hour", *PROBABILITIES), policy)
+    timed = audience.join(peer_best_hours(recipients, events, policy), "peer_group", "left")
+    return send_gate(timed.select("draft_id", "members", "optimal_hour", *PROBABILITIES), policy)
 
 
 def _peer_group() -> Column:

@@ -61,14 +61,15 @@ def best_hour(mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.po
 
 
 def rule_scorer(rule: ScoringRule) -> Scorer:
-    """A scorer that applies a rule in place of models."""
+    """A scorer that applies a rule in place of models.
 
-    def score(mails: DataFrame, hours: Sequence[int]) -> DataFrame:
-        def curve(which: int) -> Column:
-            at_hours = F.transform(constant(hours, "array<int>"), lambda hour: rule(hour)[which])
-            return at_hours.cast("array<double>")
+    The rule is spelt out once per hour, since Spark would interpret a lambda and not compile it.
+    """
 
-        return mails.withColumns({name: curve(which) for which, name in enumerate(CURVES)})
+    def score(mails: DataFrame, hours: Sequence[int]) -> DataFrame:
+        curves = zip(*(rule(F.lit(hour)) for hour in hours))
+        arrays = (F.array(*(value.cast("double") for value in curve)) for curve in curves)
+        return mails.withColumns(dict(zip(CURVES, arrays)))
 
     return score
 

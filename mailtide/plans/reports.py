@@ -107,6 +107,19 @@ def hourly_engagement(
     return engagement.hourly_engagement(store.read(EMAIL_EVENTS))
 
 
+def top_send_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the hours of the day with the most opens."""
+    return engagement.top_send_hours(hourly_engagement(spark, data_dir, settings), settings.top_hours)
+
+
+def segment_engagement(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count each segment's opens, clicks and active recipients."""
+    store = Store(spark, data_dir, settings.store_dir)
+    return engagement.segment_engagement(store.read(EMAIL_EVENTS), store.read(RECIPIENTS))
+
+
 def local_time_engagement(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

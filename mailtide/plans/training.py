@@ -194,10 +194,9 @@ def _model_store(store: Store, settings: Settings) -> Store:
     """
     if settings.store_dir:
         return store
-    spark = store.spark
-    inputs = [files.signature(spark, path) for table in STORED_TABLES for path in store.paths(table)]
-    root = f"{work_folder(spark)}/models-{digest(inputs, settings.training)}"
-    return Store(spark, store.data_dir, root)
+    spark, data_dir = store.spark, store.data_dir
+    inputs = [files.signature(spark, f"{data_dir}/{table.file_name}") for table in STORED_TABLES]
+    return Store(spark, data_dir, f"{work_folder(spark)}/models-{digest(inputs, settings.training)}")
 
 
 def _feed_rows(store: Store) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small files and listings, on whichever file system Spark is configured to reach."""
+"""Files and folders, on whichever file system Spark is configured to reach."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -38,13 +38,25 @@ def unique_path(folder: str, prefix: str) -> str:
     return f"{folder}/{prefix}-{uuid.uuid4().hex}"
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder in ``parent`` that lasts until the application ends."""
-    path = unique_path(parent, "temporary")
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
-    return path
+class TemporaryFolder:
+    """A new folder in ``parent``, which lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = unique_path(parent, "temporary")
+        self._file_system, self._created = _locate(spark, self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made."""
+        self._file_system.delete(self._created, True)
+        self._file_system.cancelDeleteOnExit(self._created)
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to a new folder, and return them as read from there."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

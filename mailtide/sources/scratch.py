@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from mailtide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("staged_in_scope")
+
 
 def work_folder(spark: SparkSession) -> str:
     """This application's folder inside the shared one that ``spark.checkpoint.dir`` names.
@@ -37,9 +42,22 @@ def stage(rows: DataFrame) -> DataFrame:
     result also has a known size for join planning, and later steps read only the columns they need.
     """
     spark = rows.sparkSession
-    path = f"{files.make_temporary_folder(spark, work_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.TemporaryFolder(spark, work_folder(spark))
+    _staged_in_scope.get([]).append(folder)
+    return files.write_parquet(rows, f"{folder.path}/rows")
+
+
+@contextmanager
+def staging_scope() -> Iterator[None]:
+    """Remove what is staged inside the block when it ends, so that long loops don't pile it up."""
+    folders: list[files.TemporaryFolder] = []
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

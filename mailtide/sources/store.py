@@ -44,6 +44,7 @@ class Change:
     mode: Literal["append", "replace", "upsert"]
     rows: DataFrame
     tables: tuple[Table, ...]
+    written_to: str | None = None
 
     def __post_init__(self) -> None:
         for table in self.tables:
@@ -140,26 +141,36 @@ class Store:
         """The value last committed under that name."""
         return self._manifest["marks"].get(name, default)
 
+    def write(self, change: Change) -> Change:
+        """Write a change's rows, unseen until it is committed.
+
+        The change that comes back reads them from their files, so other changes for the same
+        commit can be derived from them without computing them twice.
+        """
+        if change.written_to:
+            return change
+        path = self.new_path(change.tables[0].name)
+        return Change(change.mode, files.write_parquet(change.rows, path), change.tables, path)
+
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> list[DataFrame]:
         """Write the changes, then publish them together with the marks.
 
         Returns each change's rows as written, with all their columns.
         """
-        jobs = [(change, self.new_path(change.tables[0].name)) for change in changes]
-        written = in_parallel(self.spark, lambda job: self._write(*job), jobs)
+        written = in_parallel(self.spark, self.write, changes)
         with self._publishing:
             tables = dict(self._manifest["tables"])
-            for change, path in jobs:
+            for change in written:
                 for table in change.tables:
                     older = tables.get(table.name, self._parts(table))
                     older = [] if change.mode == "replace" else older
                     is_upsert = change.mode == "upsert" and bool(older)
-                    tables[table.name] = [*older, {"path": path, "upsert": is_upsert}]
+                    tables[table.name] = [*older, {"path": change.written_to, "upsert": is_upsert}]
             self._publish({"tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
         for table in {table for change in changes for table in change.tables}:
             if sum(part["upsert"] for part in self._parts(table)) >= MAX_UPSERTS:
                 self.compact(table)
-        return written
+        return [change.rows for change in written]
 
     def compact(self, table: Table) -> None:
         """Rewrite a table as one folder, in key order so that scans can skip by key."""
@@ -188,10 +199,6 @@ class Store:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*(part["path"] for part in parts))
 
-    def _write(self, change: Change, path: str) -> DataFrame:
-        change.rows.write.parquet(path)
-        return self.spark.read.schema(change.rows.schema).parquet(path)
-
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 

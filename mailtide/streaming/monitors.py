@@ -121,24 +121,28 @@ def stream_send_outcomes(
     """
     store = Store(spark, data_dir, settings.store_dir)
 
-    def match(messages: DataFrame) -> list[Change]:
-        sends = messages.where(is_type(SENT))
-        window_end = add_hours("event_time", settings.response_hours)
-        in_reach = store.read(SEEN_RESPONSES).where(
-            within_span("event_time", sends, "event_time", window_end)
-        )
-        earlier_responses = balanced_join(
-            in_reach, sends.select(MAIL).distinct(), MAIL, spread_by="event_time"
-        )
-        touched = store.read(SEND_OUTCOMES).join(messages.select(MAIL).distinct(), MAIL, "semi")
-        evidence = messages.unionByName(earlier_responses).unionByName(
-            journeys.outcome_events(touched)
-        )
-        outcomes = journeys.send_outcomes(stage(evidence), settings.response_hours)
-        responses = messages.where(is_type(OPEN, CLICK)).distinct()
-        return [upsert(outcomes, SEND_OUTCOMES), append(responses, SEEN_RESPONSES)]
+    def match(batch: DataFrame) -> list[Change]:
+        messages = stage(batch.distinct())
+        evidence = messages
+        if store.has(SEND_OUTCOMES):
+            earlier = _earlier_evidence(store, messages, settings.response_hours)
+            evidence = stage(messages.unionByName(earlier).distinct())
+        return [
+            upsert(journeys.send_outcomes(evidence, settings.response_hours), SEND_OUTCOMES),
+            append(messages.where(is_type(OPEN, CLICK)), SEEN_RESPONSES),
+        ]
 
     feed = journeys.journey_events(read_stream(store, EVENT_FEED, settings.streaming))
     feed = feed.select(SEEN_RESPONSES.columns)
     run_stream(store, "send_outcomes", feed, match, settings.streaming)
     return store.read(SEND_OUTCOMES)
+
+
+def _earlier_evidence(store: Store, messages: DataFrame, within_hours: int) -> DataFrame:
+    """The events behind the outcomes that messages touch, and responses in reach of their sends."""
+    touched = store.read(SEND_OUTCOMES).join(messages.select(MAIL).distinct(), MAIL, "left_semi")
+    sends = messages.where(is_type(SENT))
+    in_reach = within_span("event_time", sends, "event_time", add_hours("event_time", within_hours))
+    responses = store.read(SEEN_RESPONSES).where(in_reach)
+    matched = balanced_join(responses, sends.select(MAIL).distinct(), MAIL, spread_by="event_time")
+    return matched.unionByName(journeys.outcome_events(touched))

@@ -7,16 +7,24 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from mailtide.settings import Streaming
+from mailtide.sources import files
+from mailtide.sources.scratch import staging_scope
 from mailtide.sources.store import Change, Store
 from mailtide.sources.tables import Table
 
+# By default, Spark skips a file that was last modified a week before the newest that it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def read_stream(store: Store, table: Table, streaming: Streaming) -> DataFrame:
     """The files of a table in the data folder as they arrive, with its declared schema."""
+    if not files.exists(store.spark, f"{store.data_dir}/{table.file_name}"):
+        raise FileNotFoundError(f"{store.data_dir} has no {table.file_name}")
+    reader = store.spark.readStream.schema(table.schema).options(
+        maxFilesPerTrigger=streaming.files_per_batch, maxFileAge=ANY_FILE_AGE
+    )
     # The file source insists on a folder or a pattern, and a table may be a single file.
-    pattern = f"{store.data_dir}/{{{table.file_name}}}"
-    reader = store.spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", streaming.files_per_batch).parquet(pattern)
+    return reader.parquet(f"{store.data_dir}/{{{table.file_name}}}")
 
 
 def run_stream(
@@ -36,7 +44,8 @@ def run_stream(
 
     def apply(batch: DataFrame, number: int) -> None:
         if number > store.mark(last_batch, -1):
-            store.commit(*changes_for(batch), marks={last_batch: number})
+            with staging_scope():
+                store.commit(*changes_for(batch), marks={last_batch: number})
         else:
             # A stateful stream only saves its state when the batch is computed.
             batch.write.format("noop").mode("append").save()

@@ -42,10 +42,11 @@ def frame(spark, schema, rows):
 
 
 def add_file(folder, table, rows):
-    """Add one Parquet file to a table in a data folder."""
-    target = Path(folder, table.file_name)
-    target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), target / f"{uuid.uuid4().hex}.parquet")
+    """Add one Parquet file to a table in a data folder, and return its path."""
+    path = Path(folder, table.file_name, f"{uuid.uuid4().hex}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), path)
+    return path
 
 
 def write_tables(folder, **rows):

@@ -53,4 +53,8 @@ def test_a_job_runs_with_a_settings_file_and_writes_its_result(spark, small_tabl
     options = [f"--settings={settings}", f"--output={output}", f"--store-dir={store}", "--as-of=now"]
     cli.main(["analyze_campaign_performance", small_tables, *options])
     assert tuples(spark.read.parquet(str(output)).select("place")) == [(1,), (2,)]
-    assert (store / "campaign_performance").is_dir()
+
+    series = tmp_path / "series"
+    options = ["--table=open_rate_by_date", f"--output={series}", f"--store-dir={store}"]
+    cli.main(["read_table", small_tables, *options])
+    assert spark.read.parquet(str(series)).count() == 2

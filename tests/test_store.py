@@ -6,8 +6,10 @@ from unittest import mock
 
 import pytest
 
+from mailtide.session import in_parallel
+from mailtide.sources import files
 from mailtide.sources import store as store_module
-from mailtide.sources.scratch import stage, work_folder
+from mailtide.sources.scratch import stage, staging_scope, work_folder
 from mailtide.sources.store import Store, append, replace, upsert
 from mailtide.sources.tables import Table
 from tests.support import add_file, frame, stopped_after, tuples
@@ -113,6 +115,15 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert paths and all(path.startswith(shared) for path in paths)
 
 
+def test_a_scope_removes_only_what_was_staged_inside_it(spark):
+    outside = stage(spark.range(3))
+    with staging_scope():
+        (inside,) = in_parallel(spark, stage, [spark.range(3)])
+        assert inside.count() == 3
+    assert outside.count() == 3
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = mock.Mock()
     cluster.conf.get.return_value = None

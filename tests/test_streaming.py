@@ -1,5 +1,6 @@
 """Streams must end with the same rows whatever the order, the batches and the stops."""
 
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 
@@ -23,13 +24,16 @@ from tests.support import (
 
 
 def run_in_pieces(spark, job, table, folder, settings):
-    """Deliver a table in three shuffled files, with a stop just before and just after a commit."""
+    """Deliver a table in three shuffled files, with a stop just before and just after a commit.
+
+    The later files are dated years back, as they would be if restored from an archive.
+    """
     rows = awkward_rows()
     first, *later = (rows[table.name][start::3] for start in range(3))
     data_dir = write_tables(folder / "data", **{**rows, table.name: first})
     early = job(spark, data_dir, settings).toArrow()
     for piece in later:
-        add_file(data_dir, table, piece)
+        os.utime(add_file(data_dir, table, piece), (10**9, 10**9))
     with stopped_after(commits=0):
         job(spark, data_dir, settings)
     with stopped_after(commits=0, published=True):
@@ -130,3 +134,8 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, awkward_tables, lastin
     published = Store(spark, awkward_tables, lasting.store_dir).read(monitors.TOP_SEND_HOURS)
     assert_same_rows(published, query(awkward_tables, reports_sql.TOP_SEND_HOURS))
     assert not spark.streams.active
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        monitors.stream_campaign_windows(spark, str(tmp_path))
