@@ -18,8 +18,8 @@ from mailtide.functions.columns import ColumnOrName, column
 # Hours ahead of the stored clock for each known time zone label, without daylight saving.
 TIMEZONE_OFFSETS = {"EST": -5, "PST": -8, "GMT": 0, "CET": 1, "JST": 9, "AEST": 10}
 
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 86400
+MICROS_PER_HOUR = 3600e6
+MICROS_PER_DAY = 86400e6
 
 
 def moment(value: datetime) -> Column:
@@ -64,18 +64,20 @@ def add_hours(time: ColumnOrName, hours: Column | int) -> Column:
     return column(time) + F.make_dt_interval(hours=F.lit(hours))
 
 
-def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return (column(end) - column(start)).cast("decimal(18,6)").cast("double")
+def _micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """A whole number, so that dividing it into hours or days is the only inexact step."""
+    seconds = (column(end) - column(start)).cast("decimal(18,6)")
+    return F.rint(seconds.cast("double") * 1e6)
 
 
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed fractional hours from ``start`` to ``end``."""
-    return _seconds_between(start, end) / SECONDS_PER_HOUR
+    return _micros_between(start, end) / MICROS_PER_HOUR
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName, whole: bool = False) -> Column:
     """Signed 24-hour days from ``start`` to ``end``: fractional, or floored if ``whole``."""
-    days = _seconds_between(start, end) / SECONDS_PER_DAY
+    days = _micros_between(start, end) / MICROS_PER_DAY
     return F.floor(days).cast("int") if whole else days
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailtide.operators.imports import CONTACT_FORMATS, accepted_lines
+from mailtide.operators.joins import narrowed_to
 from mailtide.operators.ranking import number_rows, top_row_per_key
 from mailtide.sources.scratch import stage
 
@@ -21,9 +22,10 @@ def match_contacts(lines: DataFrame, recipients: DataFrame) -> DataFrame:
     """
     contacts = accepted_lines(lines, CONTACT_FORMATS).fillna(0, ZERO_IF_BLANK)
     has_email = F.col("email").isNotNull()
+    stored = narrowed_to(recipients.select("email", "recipient_id"), lines, "email")
     return (
         top_row_per_key(contacts.where(has_email), ["email"], "line_no")
-        .join(recipients.select("email", "recipient_id"), "email", "left")
+        .join(stored, "email", "left")
         .unionByName(contacts.where(~has_email), allowMissingColumns=True)
         .withColumn("segment", F.lit(None).cast("string"))
     )
@@ -33,14 +35,15 @@ def drop_superseded(matched: DataFrame, applied: DataFrame) -> DataFrame:
     """Drop lines that are older than the one already applied to their recipient.
 
     ``applied`` holds the ``line_no`` and ``stored_id`` for each ``recipient_id`` merged so far.
-    ``stored_id`` is carried over: it is null for recipients that an earlier line inserted.
+    ``stored_id`` is carried over: it is null for recipients that an earlier line inserted. Should
+    several stored recipients share an email, its line goes to the one with the lowest id.
     """
     earlier = applied.select("recipient_id", "stored_id", F.col("line_no").alias("applied_line"))
     is_first = F.col("applied_line").isNull()
     is_stored = F.col("recipient_id").isNotNull()
     return (
-        matched.where(is_stored)
-        .join(earlier, "recipient_id", "left")
+        top_row_per_key(matched.where(is_stored), ["line_no"], -F.col("recipient_id"))
+        .join(narrowed_to(earlier, matched, "recipient_id"), "recipient_id", "left")
         .where(is_first | (F.col("line_no") > F.col("applied_line")))
         .withColumn("stored_id", F.coalesce("stored_id", F.when(is_first, F.col("recipient_id"))))
         .drop("applied_line")

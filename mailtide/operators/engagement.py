@@ -22,7 +22,7 @@ from mailtide.functions.events import (
 from mailtide.functions.numbers import combined_score, rate
 from mailtide.operators.audience import is_addressed
 from mailtide.operators.features import filter_trainable_events, message_features
-from mailtide.operators.joins import balanced_join
+from mailtide.operators.joins import balanced_join, narrowed_to
 from mailtide.operators.ranking import top_places
 from mailtide.settings import DEFAULTS, SendPolicy
 
@@ -118,11 +118,15 @@ def segment_engagement(events: DataFrame, recipients: DataFrame) -> DataFrame:
     return with_response_rates(counts, "recipients")
 
 
-def member_activity(events: DataFrame, recipients: DataFrame, active: DataFrame) -> DataFrame:
-    """Each segment member's responses in new events; ``is_newly_active`` if not in ``active``."""
-    known = active.select("recipient_id", F.lit(False).alias("is_newly_active"))
-    members = recipient_responses(events).join(segment_members(recipients), "recipient_id")
-    return members.join(known, "recipient_id", "left").fillna(True, ["is_newly_active"])
+def member_activity(responses: DataFrame, recipients: DataFrame, active: DataFrame) -> DataFrame:
+    """The ``recipient_responses`` of segment members; ``is_newly_active`` if not in ``active``."""
+    known = narrowed_to(active, responses, "recipient_id").withColumn("is_known", F.lit(True))
+    return (
+        responses.join(segment_members(recipients), "recipient_id")
+        .join(known, "recipient_id", "left")
+        .withColumn("is_newly_active", F.isnull("is_known"))
+        .drop("is_known")
+    )
 
 
 def add_member_activity(totals: DataFrame, activity: DataFrame) -> DataFrame:

@@ -32,8 +32,8 @@ def filter_trainable_events(events: DataFrame) -> DataFrame:
 
 def event_labels(events: DataFrame) -> DataFrame:
     """Add 0/1 ``opened`` and ``clicked`` from each event's own type; a click is not an open."""
-    labels = zip(LABELS, (OPEN, CLICK))
-    return events.withColumns({name: F.when(is_type(kind), 1).otherwise(0) for name, kind in labels})
+    flags = (F.when(is_type(kind), 1).otherwise(0) for kind in (OPEN, CLICK))
+    return events.withColumns(dict(zip(LABELS, flags)))
 
 
 def fill_missing_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when a few keys hold much of the data."""
+"""Joins that stay fast when a few keys hold much of the data, or one side dwarfs the other."""
 
 from __future__ import annotations
 
@@ -58,6 +58,18 @@ def balanced_join(
     return split.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def narrowed_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The ``stored`` rows, less some or all of those whose key isn't in ``batch``.
+
+    An outer or anti join of a small batch to a large table can broadcast neither, and would shuffle
+    the whole table. Broadcasting just the batch's keys first turns that into a scan.
+    """
+    keys = batch.select(*_names(on))
+    if _fits_broadcast(stored) or not _fits_broadcast(keys):
+        return stored
+    return stored.join(keys, _names(on), "left_semi")
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hash of each key that would fill half a shuffle task, with the pieces to split it in."""
     hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)

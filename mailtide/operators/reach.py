@@ -50,10 +50,11 @@ def rolling_openers(events: DataFrame, windows: Sequence[int] = (1, 7, 30)) -> D
         merged = F.hll_union_agg(F.when(F.col("age") < days, F.col("openers")))
         return F.hll_sketch_estimate(merged).alias(f"openers_{days}d")
 
+    own_opens = F.sum(F.when(F.col("age") == 0, F.col("opens"))).alias("opens")
     return (
         daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))))
         .groupBy(F.date_add("day", "age").alias("event_day"))
-        .agg(F.sum(F.when(F.col("age") == 0, F.col("opens"))).alias("opens"), *map(openers, windows))
+        .agg(own_opens, *map(openers, windows))
         .where(F.col("opens").isNotNull())
     )
 

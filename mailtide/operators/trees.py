@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 # This code travels with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A leaf's addition to the margin, or [feature index, threshold, tree if at most that, tree if above].
+# A leaf's addition to the margin, or [feature index, threshold, tree if at most, tree if above].
 Tree = float | list
 
 LEAVES_PER_WORD = 32

@@ -23,6 +23,7 @@ _CAMPAIGN_TYPES = {
     "total_clicks": "BIGINT",
     "conversion_rate": "DOUBLE",
 }
+_EXPORT_TYPES = {"recipient_imports": _CONTACT_TYPES, "campaign_imports": _CAMPAIGN_TYPES}
 
 
 def _parsed(name: str, kind: str) -> str:
@@ -43,7 +44,7 @@ def _accepted(table: str, types: dict[str, str]) -> str:
 MALFORMED_VALUES = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS source_table, line_no, '{name}' AS column_name, {name} AS raw_value
     FROM {table} WHERE {_malformed(name, kind)}"""
-    for table, types in (("recipient_imports", _CONTACT_TYPES), ("campaign_imports", _CAMPAIGN_TYPES))
+    for table, types in _EXPORT_TYPES.items()
     for name, kind in types.items()
 )
 

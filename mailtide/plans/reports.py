@@ -109,7 +109,8 @@ def hourly_engagement(
 
 def top_send_hours(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rank the hours of the day with the most opens."""
-    return engagement.top_send_hours(hourly_engagement(spark, data_dir, settings), settings.top_hours)
+    hourly = hourly_engagement(spark, data_dir, settings)
+    return engagement.top_send_hours(hourly, settings.top_hours)
 
 
 def segment_engagement(

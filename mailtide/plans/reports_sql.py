@@ -139,9 +139,8 @@ WITH hourly AS (
     FROM email_events WHERE event_type IN ('open', 'click') AND event_time IS NOT NULL
     GROUP BY 1, 2
 ), best AS (
-    SELECT * FROM hourly QUALIFY
-        row_number() OVER (PARTITION BY recipient_id ORDER BY 7 * opens + 3 * clicks DESC, best_hour)
-        = 1
+    SELECT * FROM hourly QUALIFY row_number() OVER (
+        PARTITION BY recipient_id ORDER BY 7 * opens + 3 * clicks DESC, best_hour) = 1
 )
 SELECT recipient_id, best_hour, coalesce(opens, 0) AS opens, coalesce(clicks, 0) AS clicks,
     coalesce(0.7e0 * best.opens + 0.3e0 * best.clicks, 0) AS score

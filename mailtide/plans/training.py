@@ -122,8 +122,8 @@ def holdout_predictions(
     """Give every trainable event its probabilities and predicted labels, marking the held-out."""
     store = Store(spark, data_dir, settings.store_dir)
     models = saved_models(store, settings)
-    predicted = models.predict_labels(features.train_test_split(logged_rows(store), models.training))
-    return predicted.drop(*FEATURES)
+    split = features.train_test_split(logged_rows(store), models.training)
+    return models.predict_labels(split).drop(*FEATURES)
 
 
 def model_calibration(
@@ -196,7 +196,8 @@ def _model_store(store: Store, settings: Settings) -> Store:
         return store
     spark, data_dir = store.spark, store.data_dir
     inputs = [files.signature(spark, f"{data_dir}/{table.file_name}") for table in STORED_TABLES]
-    return Store(spark, data_dir, f"{work_folder(spark)}/models-{digest(inputs, settings.training)}")
+    root = f"{work_folder(spark)}/models-{digest(inputs, settings.training)}"
+    return Store(spark, data_dir, root)
 
 
 def _feed_rows(store: Store) -> DataFrame:

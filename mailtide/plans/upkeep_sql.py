@@ -13,6 +13,7 @@ COLUMN_PROFILE = "\nUNION ALL ".join(
 
 _KNOWN_RECIPIENT = "recipient_id IN (SELECT recipient_id FROM recipients)"
 _KNOWN_CAMPAIGN = "campaign_id IN (SELECT campaign_id FROM campaigns)"
+_TRAINABLE = f"{TRACKED} AND {_KNOWN_RECIPIENT} AND {_KNOWN_CAMPAIGN}"
 _FAILURES = {
     "email_events": {
         "event_null_recipient": "recipient_id IS NULL",
@@ -21,7 +22,7 @@ _FAILURES = {
         "event_unknown_recipient": f"recipient_id IS NOT NULL AND NOT {_KNOWN_RECIPIENT}",
         "event_unknown_campaign": f"campaign_id IS NOT NULL AND NOT {_KNOWN_CAMPAIGN}",
         "event_other_type": f"({TRACKED}) IS NOT TRUE",
-        "event_untrainable": f"({TRACKED} AND {_KNOWN_RECIPIENT} AND {_KNOWN_CAMPAIGN}) IS NOT TRUE",
+        "event_untrainable": f"({_TRAINABLE}) IS NOT TRUE",
         "event_repeat": """row_number() OVER (
             PARTITION BY recipient_id, campaign_id, event_type, event_time) > 1""",
     },

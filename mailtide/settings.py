@@ -50,6 +50,7 @@ class Training:
     seed: int = 42
 
     def __post_init__(self) -> None:
+        object.__setattr__(self, "features", tuple(self.features))
         unknown = [name for name in self.features if name not in FEATURES]
         _require(not unknown, f"Unknown features {unknown}; choose from {list(FEATURES)}")
         _require(len(self.features) > 0, "At least one feature is needed")
@@ -71,10 +72,8 @@ class Clustering:
     seed: int = 42
 
     def __post_init__(self) -> None:
-        _require(
-            min(self.segments, self.starts, self.max_iterations) >= 1,
-            "segments, starts and max_iterations must be at least 1",
-        )
+        _require(self.segments >= 2, "segments must be at least 2")
+        _require(self.starts >= 1, "starts must be at least 1")
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailtide.functions.events import CLICK, OPEN, SENT, is_type
 from mailtide.functions.times import add_hours
@@ -98,9 +97,8 @@ def stream_segment_engagement(
         store.commit(replace(zeros, SEGMENT_ENGAGEMENT))
 
     def add_up(events: DataFrame) -> list[Change]:
-        activity = stage(
-            engagement.member_activity(events, recipients, store.read(ACTIVE_RECIPIENTS))
-        )
+        responses, active = engagement.recipient_responses(events), store.read(ACTIVE_RECIPIENTS)
+        activity = stage(engagement.member_activity(responses, recipients, active))
         totals = engagement.add_member_activity(store.read(SEGMENT_ENGAGEMENT), activity)
         newly_active = activity.where("is_newly_active").select("recipient_id")
         return [replace(totals, SEGMENT_ENGAGEMENT), append(newly_active, ACTIVE_RECIPIENTS)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.operators import features, planning
 from mailtide.operators.feed import unseen_messages
+from mailtide.operators.joins import narrowed_to
 from mailtide.operators.models import ResponseModels
 from mailtide.plans.training import models_in_service
 from mailtide.settings import DEFAULTS, Settings
@@ -70,7 +71,8 @@ def stream_send_decisions(
     def decide(recipients: DataFrame) -> list[Change]:
         arrivals = recipients.dropDuplicates(["recipient_id"])
         mails = features.scoring_features(drafts, arrivals, settings.as_of)
-        undecided = mails.join(store.read(SEND_DECISIONS), list(SEND_DECISIONS.key), "anti")
+        decided = narrowed_to(store.read(SEND_DECISIONS), recipients, "recipient_id")
+        undecided = mails.join(decided, list(SEND_DECISIONS.key), "left_anti")
         plan = planning.plan_sends(undecided, models.predict_by_hour, settings.policy)
         return [append(plan, SEND_DECISIONS)]
 

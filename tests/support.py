@@ -104,7 +104,7 @@ def physical_plan(rows):
 
 @contextmanager
 def stopped_after(commits, published=False):
-    """Let a job make some commits, then stop it just before its next is published, or just after."""
+    """Let a job make some commits, then stop it just before or after its next is published."""
     publish, allowed = Store._publish, iter(range(commits))
 
     def publish_or_stop(store, manifest):

@@ -97,7 +97,8 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     store = Store(spark, data_dir, settings.store_dir)
     assert store.version == 4, "the first training, then one commit per day"
     messages = query(data_dir, loading_sql.LOADED_MESSAGES)
-    assert_same_rows(store.read(loading.LOADED_MESSAGES).drop("event_id"), messages.drop("event_id"))
+    loaded = store.read(loading.LOADED_MESSAGES)
+    assert_same_rows(loaded.drop("event_id"), messages.drop("event_id"))
     event_ids = store.read(EMAIL_EVENTS).select("event_id").distinct()
     assert event_ids.count() == len(rows["email_events"]) + messages.num_rows
     counters = query(data_dir, upkeep_sql.REFRESHED_RECIPIENT_COUNTERS).drop(

@@ -93,7 +93,9 @@ def test_calendar_parts_ignore_the_session_zone(spark):
     }
 
 
-@pytest.mark.parametrize(("whole", "expected"), [(False, [-0.5, 1.25, None]), (True, [-1, 1, None])])
+@pytest.mark.parametrize(
+    ("whole", "expected"), [(False, [-0.5, 1.25, None]), (True, [-1, 1, None])]
+)
 def test_days_are_signed_and_floored_on_request(spark, whole, expected):
     days = times.days_between(times.moment(datetime(2023, 3, 12)), "t", whole)
     ends = datetime(2023, 3, 11, 12), datetime(2023, 3, 13, 6), None

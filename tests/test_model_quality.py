@@ -123,8 +123,10 @@ def test_response_curves_follow_each_zones_day(spark, sample_tables):
     groups = """
         SELECT draft_id, timezone_offset, recipients FROM curves GROUP BY ALL
         HAVING count(DISTINCT hour_of_day) = 24
-            AND list(hour_of_day) FILTER (is_best) = [first(hour_of_day ORDER BY -score, hour_of_day)]
-            AND max(abs(0.7 * avg_open_probability + 0.3 * avg_click_probability - score)) < 1e-12"""
+            AND list(hour_of_day) FILTER (is_best)
+                = [first(hour_of_day ORDER BY -score, hour_of_day)]
+            AND max(abs(0.7 * avg_open_probability + 0.3 * avg_click_probability - score)) < 1e-12
+    """
     audiences = f"""
         SELECT draft_id, {OFFSET} AS timezone_offset, count(*) AS recipients
         FROM ({targeting_sql.AUDIENCE}) JOIN recipients USING (recipient_id) GROUP BY ALL"""
@@ -167,7 +169,8 @@ def test_forecasts_tell_engaged_segments_from_idle_ones(spark, sample_tables, be
         FROM (SELECT *, open_probability AS p, click_probability AS q, {GATE} AS sent FROM planned)
         JOIN recipients USING (recipient_id) WHERE segment IS NOT NULL GROUP BY ALL"""
     expected = query(sample_tables, on_target, planned=best_hours)
-    assert_same_rows(forecast.join(expected, ["draft_id", "segment"], join_type="left semi"), expected)
+    found = forecast.join(expected, ["draft_id", "segment"], join_type="left semi")
+    assert_same_rows(found, expected)
     means = forecast.to_pandas().pivot(index="draft_id", columns="segment").avg_open_probability
     assert len(means) == value(sample_tables, "SELECT count(*) FROM campaign_drafts")
     assert (means.segment_0 - means.segment_3).min(skipna=False) >= 0.1

@@ -88,8 +88,8 @@ def test_scoring_all_hours_at_once_equals_scoring_each(planted, models):
     mails = mails_of(planted)
     at_once = planning.candidate_hours(mails, models.predict_by_hour)
     each = mails.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    assert physical_plan(at_once).count("ArrowEvalPython") == 1
-    assert physical_plan(planning.plan_sends(mails, models.predict_by_hour)).count("EvalPython") == 1
+    for scored_once in (at_once, planning.plan_sends(mails, models.predict_by_hour)):
+        assert physical_plan(scored_once).count("ArrowEvalPython") == 1
     expected = models.predict_probabilities(each)
     assert_same_rows(at_once.drop(*DRAFT_FEATURES), expected.drop(*DRAFT_FEATURES))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtide.operators.cells import quantile_levels, weighted_cells
-from mailtide.operators.joins import balanced_join
+from mailtide.operators.joins import balanced_join, narrowed_to
 from mailtide.operators.ranking import number_rows
 from mailtide.plans import reports, targeting, training
 from tests.support import assert_same_rows, physical_plan
@@ -53,6 +53,14 @@ def test_a_small_lookup_is_broadcast_without_splitting(spark):
     assert "_piece" not in physical_plan(joined)
 
 
+def test_a_large_table_is_narrowed_to_a_small_batch_without_a_shuffle(spark):
+    stored, batch = spark.range(5_000_000), spark.range(4_999_998, 5_000_003)
+    narrowed = narrowed_to(stored, batch, "id")
+    assert not re.search(r"\bExchange ", physical_plan(narrowed))
+    assert narrowed.count() == 2
+    assert narrowed_to(stored, stored, "id") is stored
+
+
 def test_rows_are_numbered_in_order_across_many_tasks(spark, uncoalesced):
     numbered = number_rows(skewed_facts(spark), "number", after=2**40, order_by=["key", "id"])
     numbers = numbered.orderBy("key", "id").toArrow()["number"].to_pylist()
@@ -66,7 +74,8 @@ def test_identical_rows_and_empty_partitions_are_numbered_too(spark):
 
 
 def test_cells_keep_every_row_but_do_not_grow_with_them(spark):
-    rows = spark.range(ROWS).selectExpr("exp(id / 2000) AS wide", "sin(id) AS signed", "id % 2 AS y")
+    columns = "exp(id / 2000) AS wide", "sin(id) AS signed", "id % 2 AS y"
+    rows = spark.range(ROWS).selectExpr(*columns)
     cells = weighted_cells(rows, ["wide", "signed"], bins=8).toArrow().to_pandas()
     assert len(cells) == 8 * 8 * 2
     assert cells.groupby("y").weight.sum().tolist() == [ROWS / 2, ROWS / 2]

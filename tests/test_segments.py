@@ -10,15 +10,7 @@ from mailtide.plans import segmenting, segmenting_sql
 from mailtide.settings import Clustering, Settings
 from mailtide.sources.store import Store
 from mailtide.sources.tables import RECIPIENTS
-from tests.support import (
-    assert_same_rows,
-    frame,
-    query,
-    records,
-    stopped_after,
-    tuples,
-    write_tables,
-)
+from tests.support import assert_same_rows, frame, query, stopped_after, tuples, write_tables
 
 LABELS = [f"segment_{number}" for number in range(4)]
 
@@ -83,13 +75,13 @@ def test_refining_follows_lloyds_iteration_step_for_step(spark, sample_tables):
 
 def test_the_sweep_comes_close_to_an_independent_run(spark, sample_tables):
     points = points_of(sample_tables)
-    found = records(segmenting.segment_count_sweep(spark, sample_tables))
-    assert [row["n_clusters"] for row in found] == list(range(2, 9))
-    for row in found:
-        assert row["recipients"] == len(points)
-        assert row["total_spread"] == pytest.approx((points**2).sum())
-        assert row["within_spread"] == pytest.approx(lowest_cost(points, row["n_clusters"]), rel=0.1)
-        assert 0 < row["smallest_segment"] <= len(points) / row["n_clusters"] <= row["largest_segment"]
+    found = tuples(segmenting.segment_count_sweep(spark, sample_tables))
+    assert [count for count, *_ in found] == list(range(2, 9))
+    for count, recipients, total_spread, within_spread, smallest, largest in found:
+        assert recipients == len(points)
+        assert total_spread == pytest.approx(((points - points.mean(axis=0)) ** 2).sum())
+        assert within_spread == pytest.approx(lowest_cost(points, count), rel=0.1)
+        assert 0 < smallest <= recipients / count <= largest
 
 
 def test_the_sweep_ends_at_the_number_of_distinct_recipients(spark, tmp_path):

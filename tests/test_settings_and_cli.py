@@ -50,8 +50,8 @@ def test_help_lists_every_job(capsys):
 def test_a_job_runs_with_a_settings_file_and_writes_its_result(spark, small_tables, tmp_path):
     settings, output, store = (tmp_path / name for name in ("settings.json", "result", "store"))
     settings.write_text(json.dumps({"latest_campaigns": 2}))
-    options = [f"--settings={settings}", f"--output={output}", f"--store-dir={store}", "--as-of=now"]
-    cli.main(["analyze_campaign_performance", small_tables, *options])
+    options = [f"--settings={settings}", f"--output={output}", f"--store-dir={store}"]
+    cli.main(["analyze_campaign_performance", small_tables, "--as-of=now", *options])
     assert tuples(spark.read.parquet(str(output)).select("place")) == [(1,), (2,)]
 
     series = tmp_path / "series"

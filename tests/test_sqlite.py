@@ -19,11 +19,12 @@ SQLITE_TYPES = {"bigint": "INTEGER", "double": "REAL", "string": "TEXT", "timest
 def write_database(path, rows):
     with closing(sqlite3.connect(path)) as database, database:
         for table in STORED_TABLES:
-            columns = ", ".join(f"{name} {SQLITE_TYPES[kind]}" for name, kind in table.types.items())
-            database.execute(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({table.key[0]}))")
+            columns = [f"{name} {SQLITE_TYPES[kind]}" for name, kind in table.types.items()]
+            database.execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
+            insert = f"INSERT INTO {table.name} VALUES ({', '.join('?' * len(columns))})"
             for row in tuples(arrow_table(table, rows.get(table.name, []))):
                 cells = [str(cell) if isinstance(cell, datetime) else cell for cell in row]
-                database.execute(f"INSERT INTO {table.name} VALUES ({','.join('?' * len(row))})", cells)
+                database.execute(insert, cells)
     return str(path)
 
 

@@ -94,6 +94,14 @@ def test_the_highest_contact_line_wins_whenever_it_arrives(spark, tmp_path, last
     assert_same_rows(store.read(loading.REJECTED_CONTACTS), query(data_dir, quarantined))
 
 
+def test_a_line_goes_to_the_lowest_id_with_its_email(spark, tmp_path):
+    stored = [{"recipient_id": number, "email": "twice"} for number in (8, 3)]
+    lines = [{"line_no": 1, "email": "twice"}]
+    data_dir = write_tables(tmp_path, recipients=stored, recipient_imports=lines)
+    merged = ingest.stream_load_recipients(spark, data_dir)
+    assert tuples(merged.select("line_no", "recipient_id", "stored_id")) == [(1, 3, 3)]
+
+
 def test_a_late_send_moves_the_window_of_its_responses(spark, tmp_path, lasting):
     data_dir = write_tables(tmp_path / "data")
     start, numbers = datetime(2024, 1, 1), iter(range(100))
