@@ -1,4 +1,4 @@
-"""The command line: run any job, or read any table, by name."""
+"""The command line: run any job, or read any table of a store, by name."""
 
 from __future__ import annotations
 
@@ -25,7 +25,6 @@ from mailtide.session import build_session
 from mailtide.settings import Settings, override
 from mailtide.sources import files
 from mailtide.sources.store import Store
-from mailtide.sources.tables import Table
 from mailtide.streaming import ingest, monitors, scoring
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
@@ -57,12 +56,6 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def find_tables() -> dict[str, Table]:
-    """Every table that a job reads or writes, by name."""
-    members = (member for module in JOB_MODULES for member in vars(module).values())
-    return {member.name: member for member in members if isinstance(member, Table)}
-
-
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and write or show its result."""
     options = _parser().parse_args(arguments)
@@ -71,8 +64,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master)
 
     if options.command == READ_TABLE:
-        store = Store(spark, options.data_dir, options.store_dir)
-        result = store.read(find_tables()[options.table])
+        result = _read_table(Store(spark, options.data_dir, options.store_dir), options.table)
     else:
         job = find_jobs()[options.command]
         result = job(spark, options.data_dir, _settings(spark, job, options))
@@ -82,6 +74,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show()
 
 
+def _read_table(store: Store, name: str) -> DataFrame:
+    tables = {table.name: table for table in store.written_tables()}
+    if name not in tables:
+        raise SystemExit(f"The store has no table {name}, only {sorted(tables)}")
+    return store.read(tables[name])
+
+
 def _settings(spark: SparkSession, job: Job, options: argparse.Namespace) -> Settings:
     """The job's own defaults, overridden by the settings file and then by the options."""
     values = files.read_json(spark, options.settings) if options.settings else {}
@@ -109,5 +108,5 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--settings", help="JSON file whose settings override the defaults")
         command.add_argument("--as-of", help="the run's now: an ISO time, or 'now' for UTC")
     reader = commands.add_parser(READ_TABLE, parents=[shared], help="Show or export a table.")
-    reader.add_argument("--table", required=True, choices=sorted(find_tables()))
+    reader.add_argument("--table", required=True, help="name of a table that a job has written")
     return parser

@@ -99,21 +99,25 @@ def train_with_configured_features(
         "configured": settings.training,
     }
 
-    def fit_variant(name: str) -> DataFrame:
-        path, metrics = save_models(store, fit_response_models(split, variants[name]), split)
+    def fit(training: Training) -> tuple[str, DataFrame]:
+        return save_models(store, fit_response_models(split, training), split)
+
+    figures = []
+    for name, (path, metrics) in zip(variants, in_parallel(spark, fit, variants.values())):
         (written,) = store.commit(append(metrics, MODEL_METRICS), marks={f"models/{name}": path})
-        return written.select(
-            F.lit(name).alias("feature_set"),
-            "model",
-            F.lit(len(variants[name].features)).alias("feature_count"),
-            "total_rows",
-            "test_rows",
-            "accuracy",
-            "log_loss",
-            "baseline_log_loss",
+        figures.append(
+            written.select(
+                F.lit(name).alias("feature_set"),
+                "model",
+                F.lit(len(variants[name].features)).alias("feature_count"),
+                "total_rows",
+                "test_rows",
+                "accuracy",
+                "log_loss",
+                "baseline_log_loss",
+            )
         )
-
-    return reduce(DataFrame.unionByName, in_parallel(spark, fit_variant, variants))
+    return reduce(DataFrame.unionByName, figures)
 
 
 def holdout_predictions(

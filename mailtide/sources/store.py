@@ -12,7 +12,6 @@ out as a pointer to its files, so appending to the event log doesn't copy it.
 from __future__ import annotations
 
 import logging
-import threading
 from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -32,6 +31,9 @@ log = logging.getLogger(__name__)
 # Reads lay upserted rows over the older ones; after this many upserts the table is rewritten.
 MAX_UPSERTS = 16
 
+# One folder of a table: its path, whether it is an upsert, and its highest id once that is known.
+Part = dict[str, Any]
+
 
 @dataclass(frozen=True)
 class Change:
@@ -80,7 +82,7 @@ class Store:
         self.data_dir = data_dir and files.qualify(spark, data_dir)
         self.version = 0
         self._manifest: dict[str, dict[str, Any]] = {"tables": {}, "marks": {}}
-        self._publishing = threading.Lock()
+        self._given_parts: dict[str, Part] = {}
         if root:
             self.root = files.qualify(spark, root)
             self.version = self._newest_version()
@@ -94,6 +96,11 @@ class Store:
         log.info("No store_dir is set; writing to %s", root)
         return root
 
+    def written_tables(self) -> list[Table]:
+        """The tables that have been written to this store."""
+        entries = self._manifest["tables"].items()
+        return [Table(name, entry["schema"], tuple(entry["key"])) for name, entry in entries]
+
     def has(self, table: Table) -> bool:
         """Whether the table has been written here or lies in the data folder."""
         parts = self._parts(table)
@@ -124,16 +131,14 @@ class Store:
     def highest_id(self, table: Table) -> int:
         """The highest value of the table's id column, 0 if it has no rows.
 
-        What is found is kept with the next commit, so each folder is scanned only once.
+        What is found is kept with the table's next change, so each folder is scanned only once.
         """
         parts = self._parts(table)
         unscanned = [part for part in parts if "highest_id" not in part]
         if unscanned:
             highest = self._scan(table, unscanned).agg(F.max(table.key[0])).first()[0]
-            with self._publishing:
-                for part in unscanned:
-                    part["highest_id"] = highest
-                self._manifest["tables"].setdefault(table.name, parts)
+            for part in unscanned:
+                part["highest_id"] = highest
         known = [part["highest_id"] for part in parts if part["highest_id"] is not None]
         return max(known, default=0)
 
@@ -158,24 +163,26 @@ class Store:
         Returns each change's rows as written, with all their columns.
         """
         written = in_parallel(self.spark, self.write, changes)
-        with self._publishing:
-            tables = dict(self._manifest["tables"])
-            for change in written:
-                for table in change.tables:
-                    older = tables.get(table.name, self._parts(table))
-                    older = [] if change.mode == "replace" else older
-                    is_upsert = change.mode == "upsert" and bool(older)
-                    tables[table.name] = [*older, {"path": change.written_to, "upsert": is_upsert}]
-            self._publish({"tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
+        tables = dict(self._manifest["tables"])
+        for change in written:
+            for table in change.tables:
+                older = [] if change.mode == "replace" else self._parts(table, tables)
+                is_upsert = change.mode == "upsert" and bool(older)
+                parts = [*older, {"path": change.written_to, "upsert": is_upsert}]
+                tables[table.name] = {"schema": table.schema, "key": table.key, "parts": parts}
+        self._publish({"tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
         for table in {table for change in changes for table in change.tables}:
             if sum(part["upsert"] for part in self._parts(table)) >= MAX_UPSERTS:
                 self.compact(table)
         return [change.rows for change in written]
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one folder, in key order so that scans can skip by key."""
-        rows = self.read(table)
-        self.commit(replace(rows.orderBy(*table.key) if table.key else rows, table))
+    def compact(self, *tables: Table) -> None:
+        """Rewrite each table as one folder, in key order so that scans can skip by key."""
+
+        def in_order(table: Table) -> DataFrame:
+            return self.read(table).orderBy(*table.key) if table.key else self.read(table)
+
+        self.commit(*(replace(in_order(table), table) for table in tables))
 
     def create_missing(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that don't exist. Others are left alone."""
@@ -187,14 +194,16 @@ class Store:
         """An unused path in the store, for output that a later commit will point to."""
         return files.unique_path(f"{self.root}/{name}", f"v{self.version + 1}")
 
-    def _parts(self, table: Table) -> list[dict[str, Any]]:
-        if table.name in self._manifest["tables"]:
-            return self._manifest["tables"][table.name]
+    def _parts(self, table: Table, tables: Mapping[str, Any] | None = None) -> list[Part]:
+        entry = (tables or self._manifest["tables"]).get(table.name)
+        if entry:
+            return entry["parts"]
         if table.given and self.data_dir:
-            return [{"path": f"{self.data_dir}/{table.file_name}", "upsert": False}]
+            part = {"path": f"{self.data_dir}/{table.file_name}", "upsert": False}
+            return [self._given_parts.setdefault(table.name, part)]
         return []
 
-    def _scan(self, table: Table, parts: list[dict[str, Any]]) -> DataFrame:
+    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         if not parts:
             return table.empty(self.spark)
         return self.spark.read.schema(table.schema).parquet(*(part["path"] for part in parts))

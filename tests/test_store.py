@@ -91,7 +91,7 @@ def test_the_highest_id_follows_every_kind_of_change(spark, tmp_path, reopen):
     assert store.highest_id(NOTES) == 2
     store.commit(append(notes(spark, (2**40, "added")), NOTES))
     manifest = json.loads(next((tmp_path / "store" / "_manifests").glob("*.json")).read_text())
-    assert [part.get("highest_id") for part in manifest["tables"]["notes"]] == [2, None]
+    assert [part.get("highest_id") for part in manifest["tables"]["notes"]["parts"]] == [2, None]
     assert reopen().highest_id(NOTES) == 2**40
     store.commit(replace(notes(spark, (-5, "negative")), NOTES))
     assert store.highest_id(NOTES) == -5
