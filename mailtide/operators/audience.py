@@ -33,6 +33,12 @@ def select_audience(
     return balanced_join(reachable, addressed, "_target", spread_by=recipient_key).drop("_target")
 
 
+def addressed_to_everyone(messages: DataFrame) -> DataFrame:
+    """The messages with their own targets set aside."""
+    # Given a plain literal, Spark would fold the join key away and plan a nested loop.
+    return messages.withColumn("target_segment", F.explode(F.array(F.lit(EVERYONE))))
+
+
 def with_audience(messages: DataFrame, recipients: DataFrame) -> DataFrame:
     """The messages that address at least one recipient."""
     reached = _by_target(recipients).select("_target").distinct()

@@ -43,7 +43,7 @@ def segment(store: Store, settings: Settings, marks: Mapping[str, Any] | None =
     if recipients.count() < settings.clustering.segments:
         return SEGMENT_CHANGES.empty(store.spark)
     relabelled = segments.cluster_recipients(recipients, settings.as_of, settings.clustering)
-    labels = store.write(replace(relabelled, RECIPIENTS, SEGMENT_CHANGES))
+    (labels,) = store.write(replace(relabelled, RECIPIENTS, SEGMENT_CHANGES))
     profiles = segments.segment_profile(labels.rows, settings.as_of)
     store.commit(labels, replace(profiles, SEGMENT_PROFILES), marks=marks)
     return store.read(SEGMENT_CHANGES)

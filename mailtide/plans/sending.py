@@ -109,7 +109,7 @@ def _keep_plans(store: Store, settings: Settings, planner: Planner) -> None:
     unplanned = store.read(CAMPAIGN_DRAFTS).join(store.read(PLANNED_DRAFTS), "draft_id", "anti")
     drafts = stage(with_audience(unplanned, store.read(RECIPIENTS)))
     if not drafts.isEmpty():
-        plan = store.write(append(planner(store, drafts, settings), SEND_PLANS))
+        (plan,) = store.write(append(planner(store, drafts, settings), SEND_PLANS))
         summarised = drafts.join(send_summary(plan.rows), "draft_id")
         store.commit(plan, append(summarised, PLANNED_DRAFTS))
 

@@ -61,7 +61,7 @@ def draft_segment_forecast(
 ) -> DataFrame:
     """Forecast with the saved models how every draft would do in every segment."""
     store = Store(spark, data_dir, settings.store_dir)
-    untargeted = store.read(CAMPAIGN_DRAFTS).withColumn("target_segment", F.lit(audience.EVERYONE))
+    untargeted = audience.addressed_to_everyone(store.read(CAMPAIGN_DRAFTS))
     segmented = store.read(RECIPIENTS).where(F.col("segment").isNotNull())
     mails = features.scoring_features(untargeted, segmented, settings.as_of, keep=["segment"])
     scorer = saved_models(store, settings).predict_by_hour

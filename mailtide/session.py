@@ -52,7 +52,7 @@ def tasks_per_pass(spark: SparkSession, rows: int) -> int:
     """How many tasks an iterative fit should have, given that two or more share the cluster."""
     half_the_cores = spark.sparkContext.defaultParallelism // 2
     worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), half_the_cores)
-    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 1)
+    return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
 
 
 def in_parallel(

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located) and file_system.getFileStatus(located).isFile()
+
+
 def signature(spark: SparkSession, path: str) -> tuple[str, int, int]:
     """The path, total size and modification time of a file or folder, to notice changes by."""
     file_system, located = _locate(spark, path)

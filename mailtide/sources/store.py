@@ -146,23 +146,27 @@ class Store:
         """The value last committed under that name."""
         return self._manifest["marks"].get(name, default)
 
-    def write(self, change: Change) -> Change:
-        """Write a change's rows, unseen until it is committed.
+    def write(self, *changes: Change) -> list[Change]:
+        """Write the rows of changes side by side, unseen until they are committed.
 
-        The change that comes back reads them from their files, so other changes for the same
-        commit can be derived from them without computing them twice.
+        The changes that come back read their rows from the files, so others for the same commit
+        can be derived from them without computing them twice.
         """
-        if change.written_to:
-            return change
-        path = self.new_path(change.tables[0].name)
-        return Change(change.mode, files.write_parquet(change.rows, path), change.tables, path)
+
+        def write_to(change: Change, path: str) -> Change:
+            if change.written_to:
+                return change
+            return Change(change.mode, files.write_parquet(change.rows, path), change.tables, path)
+
+        jobs = [(change, self.new_path(change.tables[0].name)) for change in changes]
+        return in_parallel(self.spark, lambda job: write_to(*job), jobs)
 
     def commit(self, *changes: Change, marks: Mapping[str, Any] | None = None) -> list[DataFrame]:
         """Write the changes, then publish them together with the marks.
 
         Returns each change's rows as written, with all their columns.
         """
-        written = in_parallel(self.spark, self.write, changes)
+        written = self.write(*changes)
         tables = dict(self._manifest["tables"])
         for change in written:
             for table in change.tables:
@@ -204,9 +208,14 @@ class Store:
         return []
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return table.empty(self.spark)
-        return self.spark.read.schema(table.schema).parquet(*(part["path"] for part in parts))
+        """The first part is read apart, as a given table may be laid out in partition folders."""
+        paths = [part["path"] for part in parts]
+        scans = [
+            self.spark.read.schema(table.schema).parquet(*group).select(table.columns)
+            for group in (paths[:1], paths[1:])
+            if group
+        ]
+        return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"

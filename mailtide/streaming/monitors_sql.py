@@ -1,9 +1,11 @@
-"""What the monitors of the feed hold once all of it has arrived, in DuckDB SQL.
-
-The other streams end with the same rows as a batch job, and share its SQL.
-"""
+"""What the monitors hold once everything has arrived, in DuckDB SQL."""
 
 from mailtide.functions.expressions_sql import MESSAGES, RESPONSES, SENDS
+from mailtide.plans import reports_sql
+
+TOP_SEND_HOURS = reports_sql.TOP_SEND_HOURS
+
+SEGMENT_ENGAGEMENT = reports_sql.SEGMENT_ENGAGEMENT
 
 CAMPAIGN_WINDOWS = f"""
 SELECT campaign_id, date_trunc('hour', event_time) AS window_start, {SENDS}, {RESPONSES},

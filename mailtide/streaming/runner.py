@@ -18,13 +18,14 @@ ANY_FILE_AGE = "36500d"
 
 def read_stream(store: Store, table: Table, streaming: Streaming) -> DataFrame:
     """The files of a table in the data folder as they arrive, with its declared schema."""
-    if not files.exists(store.spark, f"{store.data_dir}/{table.file_name}"):
-        raise FileNotFoundError(f"{store.data_dir} has no {table.file_name}")
+    path = f"{store.data_dir}/{table.file_name}"
+    if files.is_file(store.spark, path):
+        # The file source takes a folder or a pattern, but not the name of a single file.
+        path = f"{store.data_dir}/{{{table.file_name}}}"
     reader = store.spark.readStream.schema(table.schema).options(
         maxFilesPerTrigger=streaming.files_per_batch, maxFileAge=ANY_FILE_AGE
     )
-    # The file source insists on a folder or a pattern, and a table may be a single file.
-    return reader.parquet(f"{store.data_dir}/{{{table.file_name}}}")
+    return reader.parquet(path).select(table.columns)
 
 
 def run_stream(

@@ -7,7 +7,7 @@ import pytest
 from mailtide.functions.expressions_sql import OFFSET
 from mailtide.plans import sending, targeting, targeting_sql, training, training_sql
 from mailtide.streaming import scoring
-from tests.support import assert_same_rows, query, records, value
+from tests.support import assert_same_rows, physical_plan, query, records, value
 
 LABELS = {"open": "opened", "click": "clicked"}
 GATE = "open_probability > 0.1 AND click_probability > 0.02"
@@ -159,7 +159,9 @@ def test_the_gate_keeps_the_mails_that_get_opened(spark, sample_tables):
 
 
 def test_forecasts_tell_engaged_segments_from_idle_ones(spark, sample_tables, best_hours):
-    forecast = targeting.draft_segment_forecast(spark, sample_tables).toArrow()
+    forecast = targeting.draft_segment_forecast(spark, sample_tables)
+    assert "NestedLoop" not in physical_plan(forecast)
+    forecast = forecast.toArrow()
     on_target = f"""
         SELECT draft_id, segment, count(*) AS total_recipients,
             count(*) FILTER (sent) AS emails_sent, avg(p) AS avg_open_probability,

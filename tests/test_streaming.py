@@ -145,5 +145,19 @@ def test_a_polling_stream_runs_until_it_is_stopped(spark, awkward_tables, lastin
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         monitors.stream_campaign_windows(spark, str(tmp_path))
+
+
+def test_given_tables_may_lie_in_partition_folders(spark, awkward_tables, tmp_path, lasting):
+    data_dir = str(tmp_path / "data")
+    for table in (EMAIL_EVENTS, EVENT_FEED):
+        given = Store(spark, awkward_tables).read(table)
+        rows = given.selectExpr("*", "month(event_time) AS month")
+        rows.write.partitionBy("month", "ip_address").parquet(f"{data_dir}/{table.file_name}")
+    ingest.stream_load_events(spark, data_dir, lasting)
+    everything = f"""
+        FROM email_events UNION ALL SELECT * EXCLUDE (feed_seq) FROM ({loading_sql.LOADED_MESSAGES})
+    """
+    logged = Store(spark, data_dir, lasting.store_dir).read(EMAIL_EVENTS)
+    assert_same_rows(logged, query(awkward_tables, everything))
