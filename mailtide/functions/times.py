@@ -18,8 +18,8 @@ from mailtide.functions.columns import ColumnOrName, column
 # Hours ahead of the stored clock for each known time zone label, without daylight saving.
 TIMEZONE_OFFSETS = {"EST": -5, "PST": -8, "GMT": 0, "CET": 1, "JST": 9, "AEST": 10}
 
-MICROS_PER_HOUR = 3600e6
-MICROS_PER_DAY = 86400e6
+SECONDS_PER_HOUR = 3600
+SECONDS_PER_DAY = 86400
 
 
 def moment(value: datetime) -> Column:
@@ -64,24 +64,29 @@ def add_hours(time: ColumnOrName, hours: Column | int) -> Column:
     return column(time) + F.make_dt_interval(hours=F.lit(hours))
 
 
-def _micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """A whole number, so that dividing it into hours or days is the only inexact step."""
-    seconds = (column(end) - column(start)).cast("decimal(18,6)")
-    return F.rint(seconds.cast("double") * 1e6)
-
-
 def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Signed fractional hours from ``start`` to ``end``."""
-    return _micros_between(start, end) / MICROS_PER_HOUR
+    return _in_units(_seconds_between(start, end), SECONDS_PER_HOUR)
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName, whole: bool = False) -> Column:
     """Signed 24-hour days from ``start`` to ``end``: fractional, or floored if ``whole``."""
-    days = _micros_between(start, end) / MICROS_PER_DAY
-    return F.floor(days).cast("int") if whole else days
+    seconds = _seconds_between(start, end)
+    if whole:
+        return F.floor(seconds / SECONDS_PER_DAY).cast("int")
+    return _in_units(seconds, SECONDS_PER_DAY)
 
 
 def timezone_offset(label: ColumnOrName) -> Column:
     """The hours for an exactly spelt time zone label; 0 for any other text and for null."""
     offsets = F.create_map(*map(F.lit, chain.from_iterable(TIMEZONE_OFFSETS.items())))
     return F.coalesce(F.try_element_at(offsets, column(label)), F.lit(0))
+
+
+def _seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    return (column(end) - column(start)).cast("decimal(18,6)")
+
+
+def _in_units(seconds: Column, unit: int) -> Column:
+    """Going through whole microseconds leaves the division as the only inexact step."""
+    return F.rint(seconds.cast("double") * 1e6) / (unit * 1e6)

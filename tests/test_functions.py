@@ -102,6 +102,12 @@ def test_days_are_signed_and_floored_on_request(spark, whole, expected):
     assert evaluate(spark, days, "t timestamp_ntz", *ends) == expected
 
 
+def test_whole_days_are_exact_over_any_span(spark):
+    days = times.days_between(times.moment(datetime.min), "t", whole=True)
+    expected = (datetime.max - datetime.min).days
+    assert evaluate(spark, days, "t timestamp_ntz", datetime.max) == [expected]
+
+
 @pytest.mark.parametrize(
     ("text_format", "good", "bad"),
     [

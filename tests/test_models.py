@@ -115,7 +115,8 @@ def test_models_score_with_their_own_feature_list(planted, feature, hour):
 
 
 def test_a_hundred_rows_suffice_even_with_one_class_and_infinite_values(planted):
-    rows = planted.withColumns({"clicked": F.lit(0), "user_engagement_score": F.lit(math.inf)})
+    score = F.when(F.col("opened") == 1, math.inf).when(F.col("clicked") == 1, 1e308).otherwise(0.5)
+    rows = planted.withColumns({"clicked": F.lit(0), "user_engagement_score": score})
     with pytest.raises(TooFewRows):
         fit_response_models(rows.where("event_id < 99"), SMALL)
     fitted = fit_response_models(rows.where("event_id < 100"), SMALL)
