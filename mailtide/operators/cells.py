@@ -11,21 +11,35 @@ The fitted trees therefore apply to unsnapped features as they are.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtide.functions.numbers import finite_or_zero
+from mailtide.functions.columns import constant
+from mailtide.functions.numbers import PRACTICALLY_INFINITE, finite_or_zero
 
 
 def weighted_cells(rows: DataFrame, open_ended: Sequence[str], bins: int) -> DataFrame:
     """The distinct rows once the ``open_ended`` columns are snapped, each with its ``weight``."""
     levels = quantile_levels(rows, open_ended, bins)
-    snapped = rows.withColumns({name: _nearest(name, found) for name, found in levels.items()})
-    return snapped.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    binned = rows
+    for name, found in levels.items():
+        # The last bucket stays empty; it is there because Bucketizer wants at least two.
+        halfway = [(lower + upper) / 2 for lower, upper in pairwise(found)]
+        splits = [-math.inf, *halfway, PRACTICALLY_INFINITE, math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol=name)
+        binned = bucketizer.transform(binned.withColumn("_value", finite_or_zero(name)).drop(name))
+
+    def level_of_bin(name: str) -> Column:
+        return constant(levels[name], "array<double>")[F.col(name).cast("int")]
+
+    cells = binned.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    return cells.withColumns({name: level_of_bin(name) for name in levels})
 
 
 def quantile_levels(rows: DataFrame, names: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -48,13 +62,7 @@ def quantile_levels(rows: DataFrame, names: Sequence[str], bins: int) -> dict[st
         tops = [bar.top for bar in bars if bar["index"] == index]
         reached = list(accumulate(bar.rows for bar in bars if bar["index"] == index))
         ranks = ((share + 0.5) / bins * reached[-1] for share in range(bins))
-        levels[name] = sorted({tops[bisect_left(reached, rank)] for rank in ranks})
+        found = sorted({tops[bisect_left(reached, rank)] for rank in ranks})
+        # Raised by a hair, so that no value lies exactly half-way and falls either side by chance.
+        levels[name] = [level + 1e-9 * (abs(level) + 1) for level in found]
     return levels
-
-
-def _nearest(name: str, levels: Sequence[float]) -> Column:
-    value = finite_or_zero(name)
-    nearest = F.lit(levels[0])
-    for lower, upper in pairwise(levels):
-        nearest = F.when(value > (lower + upper) / 2, upper).otherwise(nearest)
-    return nearest

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from mailtide.operators import campaigns, engagement, journeys, reach
 from mailtide.settings import DEFAULTS, Settings
-from mailtide.sources.scratch import stage
 from mailtide.sources.store import Change, Store, replace
 from mailtide.sources.tables import CAMPAIGNS, EMAIL_EVENTS, RECIPIENTS, Table
 
@@ -43,12 +42,13 @@ def analyze_campaign_performance(
 
 def performance_tables(store: Store, settings: Settings) -> list[Change]:
     """The report on the latest campaigns, and its series by target, by date and by size."""
-    report = stage(_latest_campaigns(store, settings))
-    by_target = campaigns.rates_by_target_segment(report)
+    latest = _latest_campaigns(store, settings)
+    (report,) = store.write(replace(latest, CAMPAIGN_PERFORMANCE, OPEN_RATE_BY_SIZE))
+    by_target = campaigns.rates_by_target_segment(report.rows)
     return [
-        replace(report, CAMPAIGN_PERFORMANCE, OPEN_RATE_BY_SIZE),
+        report,
         replace(by_target, OPEN_RATE_BY_TARGET, CLICK_RATE_BY_TARGET),
-        replace(campaigns.open_rate_by_date(report), OPEN_RATE_BY_DATE),
+        replace(campaigns.open_rate_by_date(report.rows), OPEN_RATE_BY_DATE),
     ]
 
 

@@ -98,6 +98,18 @@ def resume_interrupted_send(
     return progress
 
 
+def add_draft(
+    store: Store, campaign_name: str, subject: str, body: str, target_segment: str | None = None
+) -> int:
+    """Queue one message for the next planning or sending job, and return its ``draft_id``."""
+    store.create_missing(CAMPAIGN_DRAFTS)
+    draft_id = store.highest_id(CAMPAIGN_DRAFTS) + 1
+    row = (draft_id, campaign_name, subject, body, target_segment)
+    draft = store.spark.createDataFrame([row], CAMPAIGN_DRAFTS.schema)
+    store.commit(append(draft, CAMPAIGN_DRAFTS))
+    return draft_id
+
+
 def send_drafts(store: Store, settings: Settings, planner: Planner) -> None:
     """Plan, register and log every waiting draft. One without an audience leaves no trace."""
     _keep_plans(store, settings, planner)

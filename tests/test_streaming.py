@@ -155,7 +155,8 @@ def test_given_tables_may_lie_in_partition_folders(spark, awkward_tables, tmp_pa
         given = Store(spark, awkward_tables).read(table)
         rows = given.selectExpr("*", "month(event_time) AS month")
         rows.write.partitionBy("month", "ip_address").parquet(f"{data_dir}/{table.file_name}")
-    ingest.stream_load_events(spark, data_dir, lasting)
+    in_one_batch = replace(lasting, streaming=Streaming())
+    ingest.stream_load_events(spark, data_dir, in_one_batch)
     everything = f"""
         FROM email_events UNION ALL SELECT * EXCLUDE (feed_seq) FROM ({loading_sql.LOADED_MESSAGES})
     """
