@@ -76,12 +76,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def create_json(spark: SparkSession, path: str, value: Any) -> None:
-    """Create a JSON file that appears whole or not at all. An existing file is an error."""
+    """Create a JSON file, as ``create`` does."""
+    create(spark, path, json.dumps(value).encode())
+
+
+def create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
     file_system, target = _locate(spark, path)
     pending = target.suffix(f".{uuid.uuid4().hex}.pending")
     stream = file_system.create(pending, False)
     try:
-        stream.write(json.dumps(value).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(pending, target):
