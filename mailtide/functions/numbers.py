@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mailtide.functions.columns import ColumnOrName, column
 from mailtide.settings import DEFAULTS, SendPolicy
 
-# From about here on, sums of squares can overflow a double.
-PRACTICALLY_INFINITE = 1e140
-
 
 def finite_or_zero(value: ColumnOrName) -> Column:
     """The value as a double, or 0 for null, NaN and infinity, which would spoil any statistic."""
     number = column(value).cast("double")
-    return F.when(F.abs(number) < PRACTICALLY_INFINITE, number).otherwise(0.0)
+    return F.when(F.abs(number) < math.inf, number).otherwise(0.0)
 
 
 def round_half_even(value: ColumnOrName, places: int) -> Column:

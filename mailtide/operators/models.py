@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.operators.cells import weighted_cells
-from mailtide.operators.features import FEW_VALUED_FEATURES, LABELS
+from mailtide.operators.features import LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
-from mailtide.operators.trees import BoostedTrees, Tree, export_trees, tree_probabilities
+from mailtide.operators.trees import BoostedTrees, Tree, tree_probabilities
 from mailtide.session import in_parallel, tasks_per_pass
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
-from mailtide.sources.scratch import checkpoint, stage
+from mailtide.sources.scratch import work_folder
+
+log = logging.getLogger(__name__)
 
 # The label that each model predicts.
 MODEL_LABELS = dict(zip(("open", "click"), LABELS))
 DECISION_THRESHOLD = 0.5
-# An added tree sees recent rows only, and mustn't learn from a handful of them.
-MIN_ROWS_PER_ADDED_LEAF = 50
 
 
 class TooFewRows(ValueError):
@@ -51,11 +50,6 @@ class ResponseModels:
         scaling = [FeatureScale(**scale) for scale in saved["scaling"]]
         return cls(override(Training(), saved["training"]), scaling, saved["trees"])
 
-    @property
-    def added_trees(self) -> int:
-        """How many trees each model has gained since it was fitted in full."""
-        return len(self.trees["open"]) - self.training.trees
-
     @cached_property
     def classifiers(self) -> dict[str, BoostedTrees]:
         """Each model's trees, laid out for scoring."""
@@ -77,10 +71,7 @@ class ResponseModels:
         return self.predict_probabilities(rows).withColumns(labels)
 
     def predict_by_hour(self, mails: DataFrame, hours: Sequence[int]) -> DataFrame:
-        """Add the arrays ``open_by_hour`` and ``click_by_hour`` to rows that lack only the hour.
-
-        Scoring a mail costs far more than reading it, so mails are first spread over the cluster.
-        """
+        """Add arrays ``open_by_hour`` and ``click_by_hour`` to rows that lack only the hour."""
         columns, scenarios = {}, [{} for _ in hours]
         for index, scale in enumerate(self.scaling):
             if scale.feature == "hour_of_day":
@@ -88,8 +79,7 @@ class ResponseModels:
             else:
                 columns[index] = scale.standardized()
         return (
-            mails.repartition(*mails.columns)
-            .withColumn("_scores", tree_probabilities(self.classifiers, columns, scenarios))
+            mails.withColumn("_scores", tree_probabilities(self.classifiers, columns, scenarios))
             .withColumns({f"{name}_by_hour": F.col(f"_scores.{name}") for name in MODEL_LABELS})
             .drop("_scores")
         )
@@ -108,65 +98,60 @@ def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training
     """
     fitted_rows = _fitted_rows(split, training)
     scaling = fit_scaling(fitted_rows, training.features)
-    vectors = _weighted_vectors(fitted_rows, scaling, training)
+    vectors = fitted_rows.select(assemble_features(scaling), *LABELS)
 
     def fit(name: str) -> list[Tree]:
         classifier = GBTClassifier(
             labelCol=MODEL_LABELS[name],
-            weightCol="weight",
             maxIter=training.trees,
             maxDepth=training.depth,
-            maxBins=max(training.bins, 32),
+            maxBins=training.bins,
             stepSize=training.learning_rate,
             seed=training.seed,
-        ).fit(vectors)
-        return export_trees(classifier, classifier.treeWeights)
+        )
+        return export_trees(split.sparkSession, classifier.fit(vectors))
 
     trees = in_parallel(split.sparkSession, fit, MODEL_LABELS)
     return ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
 
 
-def boost_further(models: ResponseModels, split: DataFrame) -> ResponseModels:
-    """Take one more boosting step on newer rows, which adds a tree to each model.
+def export_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
+    """A fitted model's trees, from the node table that MLlib saves, with weighted leaves."""
+    folder = files.TemporaryFolder(spark, work_folder(spark))
+    try:
+        model.save(f"{folder.path}/model")
+        saved = spark.read.parquet(f"{folder.path}/model/data").select("treeID", "nodeData.*")
+        nodes = {(node.treeID, node.id): node for node in saved.collect()}
+    finally:
+        folder.remove()
 
-    That follows changes in behaviour for a small part of the cost of a full fit. The scaling stays,
-    and rows marked ``is_test`` are left out as before.
-    """
-    training = models.training
-    # The negative gradient of the log loss as GBTClassifier defines it.
-    gradients = (
-        (4 * (F.col(label) - F.col(f"{name}_probability"))).alias(name)
-        for name, label in MODEL_LABELS.items()
-    )
-    scored = models.predict_probabilities(_fitted_rows(split, training))
-    vectors = checkpoint(scored.select(assemble_features(models.scaling), *gradients))
-
-    def extend(name: str) -> list[Tree]:
-        correction = DecisionTreeRegressor(
-            labelCol=name,
-            maxDepth=training.depth,
-            minInstancesPerNode=MIN_ROWS_PER_ADDED_LEAF,
-            seed=training.seed,
-        ).fit(vectors)
-        return models.trees[name] + export_trees(correction, [training.learning_rate])
+    def subtree(tree: int, weight: float, number: int) -> Tree:
+        node = nodes[tree, number]
+        if node.leftChild < 0:
+            return weight * node.prediction
+        (threshold,) = node.split.leftCategoriesOrThreshold
+        children = (subtree(tree, weight, child) for child in (node.leftChild, node.rightChild))
+        return [node.split.featureIndex, threshold, *children]
 
-    trees = in_parallel(split.sparkSession, extend, MODEL_LABELS)
-    return replace(models, trees=dict(zip(MODEL_LABELS, trees)))
+    return [subtree(tree, weight, 0) for tree, weight in enumerate(model.treeWeights)]
 
 
 def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
-    total_rows = split.count()
+    """The rows to fit on, in as many partitions as suit the hundreds of passes over them."""
+    is_fitted = ~F.col("is_test")
+    total_rows, fitted_rows, *positives = split.agg(
+        F.count("*"),
+        F.count_if(is_fitted),
+        *(F.count_if(is_fitted & (F.col(label) == 1)) for label in LABELS),
+    ).first()
     if total_rows < training.min_rows:
         raise TooFewRows(f"Training needs {training.min_rows} rows and has {total_rows}")
-    return split.where(~F.col("is_test")).select(*training.features, *LABELS)
-
-
-def _weighted_vectors(
-    rows: DataFrame, scaling: Sequence[FeatureScale], training: Training
-) -> DataFrame:
-    """The cells to fit on, in an arrangement that doesn't depend on how the input is laid out."""
-    open_ended = [name for name in training.features if name not in FEW_VALUED_FEATURES]
-    cells = stage(weighted_cells(rows, open_ended, training.bins))
-    tasks = tasks_per_pass(rows.sparkSession, cells.count())
-    arranged = cells.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
-    return checkpoint(arranged.select(assemble_features(scaling), *LABELS, "weight"))
+    for label, count in zip(LABELS, positives):
+        if count in (0, fitted_rows):
+            log.warning("%s has one class only, so its model will score all mails alike", label)
+
+    rows = split.where(is_fitted).select(*training.features, *LABELS)
+    tasks = tasks_per_pass(split.sparkSession, fitted_rows)
+    if rows.rdd.getNumPartitions() < tasks:
+        return rows.repartition(tasks, *rows.columns)
+    return rows.coalesce(tasks)

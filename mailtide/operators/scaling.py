@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.numbers import finite_or_zero
 
+# Sums of squares of values beyond HUGE could overflow, so they are taken in a larger unit. That is
+# a power of two, by which dividing loses no digits.
+HUGE, LARGER_UNIT = 2.0**450, 2.0**600
+
 
 @dataclass(frozen=True)
 class FeatureScale:
@@ -21,7 +25,8 @@ class FeatureScale:
 
     def apply(self, value: Column | float) -> Column | float:
         """The z-score of a value. A constant feature is divided by 1."""
-        return (value - self.mean) / (self.deviation or 1.0)
+        unit = LARGER_UNIT if self.deviation > HUGE else 1.0
+        return (value / unit - self.mean / unit) / (self.deviation / unit or 1.0)
 
     def standardized(self) -> Column:
         """The z-score of the feature's column, named ``z_<feature>``."""
@@ -38,11 +43,16 @@ def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         value = finite_or_zero(feature)
         # Float error can give a constant a tiny deviation, which dividing would blow up.
         varies = F.min(value) < F.max(value)
+        is_huge = F.max(F.abs(value)) > HUGE
+        mean, deviation = (
+            F.when(is_huge, measure(value / LARGER_UNIT) * LARGER_UNIT).otherwise(measure(value))
+            for measure in (F.avg, F.stddev_pop)
+        )
         statistics.append(
             F.struct(
                 F.lit(feature).alias("feature"),
-                F.when(varies, F.avg(value)).otherwise(F.min(value)).alias("mean"),
-                F.when(varies, F.stddev_pop(value)).otherwise(0.0).alias("deviation"),
+                F.when(varies, mean).otherwise(F.min(value)).alias("mean"),
+                F.when(varies, deviation).otherwise(0.0).alias("deviation"),
             )
         )
     fitted = rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))

@@ -8,15 +8,12 @@ each hour then costs one more AND. The probabilities are those that MLlib gives.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,28 +28,6 @@ LEAVES_PER_WORD = 32
 ROWS_AT_ONCE = 512
 
 
-def export_trees(
-    model: GBTClassificationModel | DecisionTreeRegressionModel, weights: Sequence[float]
-) -> list[Tree]:
-    """A fitted model's trees as plain lists, with each tree's weight multiplied into its leaves.
-
-    PySpark shows a tree's nodes only in its description, which lists them parent first.
-    """
-    node_pattern = r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)"
-    nodes = iter(re.findall(node_pattern, model.toDebugString))
-
-    def next_tree(weight: float) -> Tree:
-        feature, threshold, prediction = next(nodes)
-        if prediction:
-            return weight * float(prediction)
-        return [int(feature), float(threshold), next_tree(weight), next_tree(weight)]
-
-    trees = [next_tree(weight) for weight in weights]
-    if next(nodes, None):
-        raise ValueError("The model has splits that aren't numeric, or more trees than weights")
-    return trees
-
-
 class BoostedTrees:
     """One classifier's leaves. A leaf takes the rows with ``lower < value <= upper`` throughout."""
 

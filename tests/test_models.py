@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from mailtide.operators import planning
@@ -18,11 +18,10 @@ from mailtide.operators.models import (
     ResponseModels,
     TooFewRows,
     assemble_features,
-    boost_further,
+    export_trees,
     fit_response_models,
 )
 from mailtide.operators.scaling import fit_scaling, standardize
-from mailtide.operators.trees import export_trees
 from mailtide.plans import training
 from mailtide.settings import FEATURES, Settings, Training
 from mailtide.sources.scratch import stage
@@ -70,18 +69,24 @@ def test_reloaded_models_give_the_probabilities_of_mllib(spark, planted, models,
     probability = vector_to_array(F.col("probability"))[1].alias("open_probability")
     expected = classifier.transform(vectors).select("event_id", probability)
 
-    trees = {**models.trees, "open": export_trees(classifier, classifier.treeWeights)}
+    trees = {**models.trees, "open": export_trees(spark, classifier)}
     replace(models, trees=trees).save(spark, f"{tmp_path}/models.json")
     found = ResponseModels.load(spark, f"{tmp_path}/models.json").predict_probabilities(planted)
     assert_same_rows(found.select(expected.columns), expected)
 
 
-def test_boosting_further_takes_the_step_that_mllib_would_have(planted):
-    by_hour = replace(SMALL, features=("hour_of_day",))
-    extended = boost_further(fit_response_models(planted, replace(by_hour, trees=2)), planted)
-    longer = fit_response_models(planted, replace(by_hour, trees=3))
-    assert (extended.added_trees, longer.added_trees) == (1, 0)
-    assert_same_rows(extended.predict_labels(planted), longer.predict_labels(planted))
+def test_a_signal_in_the_top_fortieth_of_a_feature_is_learnt_as_by_plain_mllib(planted):
+    is_top = F.col("event_id") >= 2340
+    rows = planted.withColumns({"previous_opens": F.col("event_id"), "opened": is_top.cast("int")})
+    fitted = fit_response_models(rows, replace(SMALL, features=("previous_opens",)))
+    scored = fitted.predict_probabilities(rows.where(is_top))
+    (found,) = scored.agg(F.avg("open_probability")).first()
+
+    vectors = rows.withColumn("features", array_to_vector(F.array("previous_opens")))
+    plain = GBTClassifier(labelCol="opened", maxIter=SMALL.trees).fit(vectors.where("NOT is_test"))
+    mean = F.avg(vector_to_array(F.col("probability"))[1])
+    (expected,) = plain.transform(vectors.where(is_top)).agg(mean).first()
+    assert found == pytest.approx(expected) and found > 0.7
 
 
 def test_scoring_all_hours_at_once_equals_scoring_each(planted, models):
@@ -114,12 +119,13 @@ def test_models_score_with_their_own_feature_list(planted, feature, hour):
     assert {row["optimal_hour"] for row in records(best)} == {hour}
 
 
-def test_a_hundred_rows_suffice_even_with_one_class_and_infinite_values(planted):
+def test_a_hundred_rows_suffice_even_with_one_class_and_infinite_values(planted, caplog):
     score = F.when(F.col("opened") == 1, math.inf).when(F.col("clicked") == 1, 1e308).otherwise(0.5)
     rows = planted.withColumns({"clicked": F.lit(0), "user_engagement_score": score})
     with pytest.raises(TooFewRows):
         fit_response_models(rows.where("event_id < 99"), SMALL)
     fitted = fit_response_models(rows.where("event_id < 100"), SMALL)
+    assert "clicked has one class only" in caplog.text and "opened has" not in caplog.text
     for row in records(model_metrics(fitted, rows)):
         assert math.isfinite(row["log_loss"]) and math.isfinite(row["baseline_log_loss"])
 
@@ -155,3 +161,10 @@ def test_scaling_uses_the_population_deviation_and_leaves_constants_unscaled(spa
     scaling = fit_scaling(fitted_on, ["varying", "constant"])
     scaled = standardize(frame(spark, schema, [(1.0, 0.1), (6.0, 1.1)]), scaling)
     assert tuples(scaled.select("z_varying", "z_constant")) == [(-1, 0), (4, 1)]
+
+
+@pytest.mark.parametrize("huge", [1e140, 1e200, 1.7e308])
+def test_huge_values_get_the_outermost_z_scores(spark, huge):
+    rows = frame(spark, "score double", [(-huge,), (0.1,), (0.9,), (huge,)])
+    scaled = tuples(standardize(rows, fit_scaling(rows, ["score"])))
+    assert [z for _, z in scaled] == pytest.approx([-math.sqrt(2), 0, 0, math.sqrt(2)])
