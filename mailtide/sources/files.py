@@ -59,9 +59,9 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._created)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows to a new folder, and return them as read from there."""
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

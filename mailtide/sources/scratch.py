@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,7 +21,7 @@ def work_folder(spark: SparkSession) -> str:
     """This application's folder inside the shared one that ``spark.checkpoint.dir`` names.
 
     It is also where MLlib checkpoints. Only a session on a single machine may leave the setting
-    out, and then gets a local temporary folder.
+    out, and then gets a local temporary folder, which is removed when Python ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -31,11 +32,13 @@ def work_folder(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="mailtide-"))
+        folder = tempfile.TemporaryDirectory(prefix="mailtide-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
     return context.getCheckpointDir()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows once, write them to the work folder and read them from there.
 
     This cuts lineage, so a lost executor costs a re-read and no recomputation. Being Parquet, the
@@ -44,7 +47,7 @@ def stage(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = files.TemporaryFolder(spark, work_folder(spark))
     _staged_in_scope.get([]).append(folder)
-    return files.write_parquet(rows, f"{folder.path}/rows")
+    return files.write_parquet(rows, f"{folder.path}/rows", *partition_by)
 
 
 @contextmanager

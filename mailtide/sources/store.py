@@ -11,28 +11,30 @@ out as a pointer to its files, so appending to the event log doesn't copy it.
 
 from __future__ import annotations
 
+import copy
 import logging
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.session import in_parallel
 from mailtide.sources import files
-from mailtide.sources.scratch import work_folder
+from mailtide.sources.scratch import stage, work_folder
 from mailtide.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-# Reads lay upserted rows over the older ones; after this many upserts the table is rewritten.
-MAX_UPSERTS = 16
-
-# One folder of a table: its path, whether it is an upsert, and its highest id once that is known.
+# One folder of a table: its path, and its highest id once that is known. It holds either one
+# "partition", or rows of any partition but those that it is "without" since they were rewritten.
 Part = dict[str, Any]
+# Stores of another layout would be misread, and are refused.
+LAYOUT = 2
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,7 @@ def replace(rows: DataFrame, *tables: Table) -> Change:
 
 
 def upsert(rows: DataFrame, *tables: Table) -> Change:
-    """Add rows, one per key, in place of any with the same key. Other rows aren't rewritten."""
+    """Add rows, one per key, in place of any with that key, by rewriting their partitions."""
     return Change("upsert", rows, tables)
 
 
@@ -81,13 +83,15 @@ class Store:
         self.spark = spark
         self.data_dir = data_dir and files.qualify(spark, data_dir)
         self.version = 0
-        self._manifest: dict[str, dict[str, Any]] = {"tables": {}, "marks": {}}
+        self._manifest: dict[str, Any] = {"tables": {}, "marks": {}}
         self._given_parts: dict[str, Part] = {}
         if root:
             self.root = files.qualify(spark, root)
             self.version = self._newest_version()
         if self.version:
             self._manifest = files.read_json(spark, self._manifest_path(self.version))
+            if self._manifest.get("layout") != LAYOUT:
+                raise ValueError(f"{root} has an older layout; export its tables to a new store")
 
     @cached_property
     def root(self) -> str:
@@ -99,7 +103,21 @@ class Store:
     def written_tables(self) -> list[Table]:
         """The tables that have been written to this store."""
         entries = self._manifest["tables"].items()
-        return [Table(name, entry["schema"], tuple(entry["key"])) for name, entry in entries]
+        return [
+            Table(name, entry["schema"], tuple(entry["key"]), partition=entry["partition"])
+            for name, entry in entries
+        ]
+
+    def at(self, version: int) -> Store:
+        """The store as it was after an earlier commit."""
+        manifest = files.read_json(self.spark, self._manifest_path(version))
+        earlier = copy.copy(self)
+        earlier.version, earlier._manifest = version, manifest
+        return earlier
+
+    def given_path(self, table: Table) -> str:
+        """Where the table lies in the data folder."""
+        return f"{self.data_dir}/{table.file_name}"
 
     def has(self, table: Table) -> bool:
         """Whether the table has been written here or lies in the data folder."""
@@ -110,23 +128,18 @@ class Store:
         """The files and folders that the table is read from, oldest first."""
         return [part["path"] for part in self._parts(table)]
 
-    def read(self, table: Table) -> DataFrame:
+    def only_appended_since(self, table: Table, paths: list[str]) -> bool:
+        """Whether the table still begins with all the rows of what ``paths`` once returned."""
+        whole = [part["path"] for part in self._parts(table) if "without" not in part]
+        return whole[: len(paths)] == paths
+
+    def read(self, table: Table, skip_paths: int = 0) -> DataFrame:
         """The table with its declared schema. Later commits don't affect the result."""
-        parts = self._parts(table)
-        rows = self._scan(table, [part for part in parts if not part["upsert"]])
-        upserts = [
-            self._scan(table, [part]).withColumn("_order", F.lit(order))
-            for order, part in enumerate(parts)
-            if part["upsert"]
-        ]
-        if not upserts:
-            return rows
-        newer = reduce(DataFrame.unionByName, upserts)
-        if len(upserts) > 1:
-            versions = Window.partitionBy(*table.key).orderBy(F.desc("_order"))
-            newer = newer.withColumn("_order", F.row_number().over(versions)).where("_order = 1")
-        kept = rows.join(newer, list(table.key), "left_anti")
-        return kept.unionByName(newer.drop("_order")).select(table.columns)
+        return self._scan(table, self._parts(table)[skip_paths:])
+
+    def read_touched(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The partitions of the table that ``rows`` fall in."""
+        return self._scan_partitions(table, self._parts(table), _partitions_of(table, rows))
 
     def highest_id(self, table: Table) -> int:
         """The highest value of the table's id column, 0 if it has no rows.
@@ -156,6 +169,8 @@ class Store:
         def write_to(change: Change, path: str) -> Change:
             if change.written_to:
                 return change
+            if change.mode == "upsert":
+                return upsert(stage(change.rows), *change.tables)
             return Change(change.mode, files.write_parquet(change.rows, path), change.tables, path)
 
         jobs = [(change, self.new_path(change.tables[0].name)) for change in changes]
@@ -171,23 +186,16 @@ class Store:
         for change in written:
             for table in change.tables:
                 older = [] if change.mode == "replace" else self._parts(table, tables)
-                is_upsert = change.mode == "upsert" and bool(older)
-                parts = [*older, {"path": change.written_to, "upsert": is_upsert}]
-                tables[table.name] = {"schema": table.schema, "key": table.key, "parts": parts}
-        self._publish({"tables": tables, "marks": {**self._manifest["marks"], **(marks or {})}})
-        for table in {table for change in changes for table in change.tables}:
-            if sum(part["upsert"] for part in self._parts(table)) >= MAX_UPSERTS:
-                self.compact(table)
+                if change.mode == "upsert":
+                    parts = self._rewrite(table, older, change.rows)
+                else:
+                    parts = [*older, {"path": change.written_to}]
+                declared = {"schema": table.schema, "key": table.key, "partition": table.partition}
+                tables[table.name] = {**declared, "parts": parts}
+        marks = {**self._manifest["marks"], **(marks or {})}
+        self._publish({"layout": LAYOUT, "tables": tables, "marks": marks})
         return [change.rows for change in written]
 
-    def compact(self, *tables: Table) -> None:
-        """Rewrite each table as one folder, in key order so that scans can skip by key."""
-
-        def in_order(table: Table) -> DataFrame:
-            return self.read(table).orderBy(*table.key) if table.key else self.read(table)
-
-        self.commit(*(replace(in_order(table), table) for table in tables))
-
     def create_missing(self, *tables: Table) -> None:
         """Create, without rows, those of the tables that don't exist. Others are left alone."""
         missing = [table for table in tables if not self.has(table)]
@@ -203,20 +211,55 @@ class Store:
         if entry:
             return entry["parts"]
         if table.given and self.data_dir:
-            part = {"path": f"{self.data_dir}/{table.file_name}", "upsert": False}
+            part = {"path": self.given_path(table)}
             return [self._given_parts.setdefault(table.name, part)]
         return []
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         """The first part is read apart, as a given table may be laid out in partition folders."""
-        paths = [part["path"] for part in parts]
-        scans = [
-            self.spark.read.schema(table.schema).parquet(*group).select(table.columns)
-            for group in (paths[:1], paths[1:])
-            if group
-        ]
+        groups = defaultdict(list)
+        for index, part in enumerate(parts):
+            groups[index == 0, tuple(part.get("without", ()))].append(part["path"])
+        scans = []
+        for (_, without), paths in groups.items():
+            rows = self.spark.read.schema(table.schema).parquet(*paths).select(table.columns)
+            scans.append(rows.where(~table.partition_number.isin(*without)) if without else rows)
         return reduce(DataFrame.unionByName, scans) if scans else table.empty(self.spark)
 
+    def _scan_partitions(self, table: Table, parts: list[Part], wanted: set[int]) -> DataFrame:
+        def has_some(part: Part) -> bool:
+            if "partition" in part:
+                return part["partition"] in wanted
+            return not wanted.issubset(part.get("without", ()))
+
+        rows = self._scan(table, list(filter(has_some, parts)))
+        return rows.where(table.partition_number.isin(sorted(wanted)))
+
+    def _rewrite(self, table: Table, parts: list[Part], rows: DataFrame) -> list[Part]:
+        """Write anew the partitions that upserted rows fall in. Returns the table's parts then."""
+        touched = _partitions_of(table, rows)
+        if not touched:
+            return parts
+        path = self.new_path(table.name)
+        (
+            self._scan_partitions(table, parts, touched)
+            .join(rows, list(table.key), "left_anti")
+            .unionByName(rows.select(table.columns))
+            .withColumn("partition", table.partition_number)
+            .hint("rebalance", "partition")
+            .write.partitionBy("partition")
+            .parquet(path)
+        )
+        untouched = [
+            part
+            if "partition" in part
+            else {**part, "without": sorted(touched.union(part.get("without", ())))}
+            for part in parts
+            if part.get("partition") not in touched
+        ]
+        fresh = [{"path": f"{path}/partition={n}", "partition": n} for n in sorted(touched)]
+        return untouched + fresh
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_manifests/{version:010d}.json"
 
@@ -231,10 +274,14 @@ class Store:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=is_missing)
 
-    def _publish(self, manifest: dict[str, dict[str, Any]]) -> None:
+    def _publish(self, manifest: dict[str, Any]) -> None:
         try:
             files.create_json(self.spark, self._manifest_path(self.version + 1), manifest)
         except FileExistsError as error:
             raise RuntimeError(f"Another job has changed {self.root}; run again") from error
         self._manifest = manifest
         self.version += 1
+
+
+def _partitions_of(table: Table, rows: DataFrame) -> set[int]:
+    return {number for (number,) in rows.select(table.partition_number).distinct().collect()}

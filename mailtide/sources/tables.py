@@ -7,22 +7,34 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+IDS_PER_PARTITION = 1 << 18
+# Partition numbers wrap around, which bounds a table's list of folders however sparse its keys are.
+MAX_PARTITIONS = 4096
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its columns as ``name type`` pairs, and the columns that identify a row.
 
     A *given* table is looked for in the data folder, as ``<name>.parquet``. Any other is empty
-    until a job writes it.
+    until a job writes it. An upsert rewrites the partitions that it touches: by default ranges of
+    the id, or else what the SQL in ``partition`` numbers alike.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     given: bool = False
+    partition: str | None = None
+
+    @property
+    def partition_number(self) -> Column:
+        """The partition of each row, of at most ``MAX_PARTITIONS``."""
+        number = F.expr(self.partition or f"{self.key[0]} div {IDS_PER_PARTITION}")
+        return F.pmod(F.zeroifnull(number), F.lit(MAX_PARTITIONS))
 
     @property
     def types(self) -> dict[str, str]:

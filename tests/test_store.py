@@ -8,10 +8,9 @@ import pytest
 
 from mailtide.session import in_parallel
 from mailtide.sources import files
-from mailtide.sources import store as store_module
 from mailtide.sources.scratch import stage, staging_scope, work_folder
 from mailtide.sources.store import Store, append, replace, upsert
-from mailtide.sources.tables import Table
+from mailtide.sources.tables import IDS_PER_PARTITION, Table
 from tests.support import add_file, frame, stopped_after, tuples
 
 NOTES = Table("notes", "id bigint, note string", key=("id",), given=True)
@@ -72,12 +71,17 @@ def test_rows_must_have_the_declared_columns(spark):
         append(frame(spark, "id int, note string", [(3, "wrong type")]), NOTES)
 
 
-def test_upserts_are_folded_in_once_there_are_many(spark, reopen, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERTS", 3)
-    for number in range(3):
-        reopen().commit(upsert(notes(spark, (1, f"edit {number}")), NOTES))
-    assert len(reopen().paths(NOTES)) == 1
-    assert tuples(reopen().read(NOTES)) == [(1, "edit 2"), (2, "given")]
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, reopen):
+    far = 3 * IDS_PER_PARTITION
+    reopen().commit(upsert(notes(spark, (1, "edit"), (far, "far")), NOTES))
+    given, near_before, far_before = reopen().paths(NOTES)
+    reopen().commit(upsert(notes(spark, (2, "edit")), NOTES))
+    store = reopen()
+    assert store.paths(NOTES)[:2] == [given, far_before] and near_before not in store.paths(NOTES)
+    assert tuples(store.read(NOTES)) == [(1, "edit"), (2, "edit"), (far, "far")]
+    assert tuples(store.at(1).read(NOTES)) == [(1, "edit"), (2, "given"), (far, "far")]
+    (read,) = store.read_touched(NOTES, notes(spark, (far + 1, None))).inputFiles()
+    assert "partition=3" in read
 
 
 def test_every_version_is_found_as_the_newest_in_its_turn(reopen):
