@@ -16,13 +16,12 @@ from mailtide.functions import text, times
 from mailtide.functions.events import CLICK, OPEN, TRACKED_TYPES, is_type
 from mailtide.functions.numbers import uniform_hash
 from mailtide.operators.audience import select_audience
-from mailtide.operators.joins import balanced_join
+from mailtide.operators.joins import KeyProbe, balanced_join
 from mailtide.settings import DEFAULTS, FEATURES, Training
 
 LABELS = ("opened", "clicked")
 # What is known of a mail before its hour is chosen.
 DRAFT_FEATURES = tuple(name for name in FEATURES if name != "hour_of_day")
-FEW_VALUED_FEATURES = ("hour_of_day", "day_of_week", "has_links", "has_images", "timezone_offset")
 
 
 def filter_trainable_events(events: DataFrame) -> DataFrame:
@@ -56,15 +55,27 @@ def message_features(messages: DataFrame, *keep: str) -> DataFrame:
     return measured.select(*keep, *measures)
 
 
+def supplied_offset(recipients: DataFrame) -> Column:
+    """The recipients' own ``timezone_offset`` in hours; null where it is absent, null or NaN."""
+    supplied = F.col("timezone_offset") if "timezone_offset" in recipients.columns else F.lit(None)
+    return F.nanvl(supplied.cast("double"), F.lit(None))
+
+
 def recipient_features(recipients: DataFrame, *keep: str) -> DataFrame:
-    """What the features need of each recipient, beside the id and the ``keep`` columns."""
+    """What the features need of each recipient, beside the id and the ``keep`` columns.
+
+    Where the recipients bring a ``timezone_offset``, it wins over the one of their zone's label.
+    """
+    offset = times.timezone_offset("timezone")
+    if "timezone_offset" in recipients.columns:
+        offset = F.coalesce(supplied_offset(recipients), offset)
     return recipients.select(
         "recipient_id",
         *keep,
         F.col("total_opens").alias("previous_opens"),
         F.col("total_clicks").alias("previous_clicks"),
         F.col("engagement_score").alias("user_engagement_score"),
-        times.timezone_offset("timezone").alias("timezone_offset"),
+        offset.alias("timezone_offset"),
         "last_contact_date",
     )
 
@@ -75,23 +86,30 @@ def mail_features(
     recipients: DataFrame,
     time: Column,
     row_id: Sequence[str],
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ten features other than the hour, as they stand at ``time``.
 
-    ``mails`` name a campaign and a recipient, and are dropped unless both exist.
+    ``mails`` name a campaign and a recipient, and are dropped unless both exist. If they take a
+    shuffle to compute, give the table that they come from as the ``probe`` for busy keys.
     """
     lookups = {
         "campaign_id": message_features(campaigns, "campaign_id"),
-        "recipient_id": recipient_features(recipients),
+        "recipient_id": recipient_features(recipients.drop("timezone_offset")),
     }
+    busy = KeyProbe(mails if probe is None else probe, *lookups)
     joined = mails
     for key, lookup in lookups.items():
-        joined = balanced_join(joined, lookup, key, spread_by=row_id, probe=mails)
+        joined = balanced_join(joined, lookup, key, spread_by=row_id, probe=busy)
     return _complete_features(joined, time)
 
 
 def training_rows(
-    events: DataFrame, campaigns: DataFrame, recipients: DataFrame, row_id: str = "event_id"
+    events: DataFrame,
+    campaigns: DataFrame,
+    recipients: DataFrame,
+    row_id: str = "event_id",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """One row of eleven features and two labels per send, open and click, repeats included.
 
@@ -103,7 +121,7 @@ def training_rows(
         row_id, "campaign_id", "recipient_id", "event_type", "event_time"
     )
     rows = mail_features(
-        event_labels(trainable), campaigns, recipients, F.col("event_time"), [row_id]
+        event_labels(trainable), campaigns, recipients, F.col("event_time"), [row_id], probe
     )
     timed = rows.withColumn("hour_of_day", F.coalesce(times.hour_of_day("event_time"), F.lit(0)))
     return timed.select(row_id, *FEATURES, *LABELS)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailtide.functions.columns import constant
@@ -15,11 +16,37 @@ from mailtide.session import shuffle_width
 # Busy keys are found from a sample. It decides only where rows are joined, never which.
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
-# Any key beyond these holds under a thousandth of the rows, and is left to adaptive execution.
-MAX_SPLIT_KEYS = 1000
 PIECES_PER_TASK = 8
 
 
+class KeyProbe:
+    """Finds a table's busy keys for any number of joins, in one scan and only once it is asked."""
+
+    def __init__(self, rows: DataFrame, *joins: str | Sequence[str]) -> None:
+        self._rows = rows
+        self._joins = [_names(keys) for keys in joins]
+        self._tasks = shuffle_width(rows.sparkSession)
+
+    def busy(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hash of each key that would fill half a task, with the pieces to split it in."""
+        number = self._joins.index(list(keys))
+        counts = {key_hash: count for join, key_hash, count in self._largest if join == number}
+        per_task = counts.pop(None, 0) / self._tasks
+        return {
+            key_hash: math.ceil(PIECES_PER_TASK * count / per_task)
+            for key_hash, count in counts.items()
+            if count >= max(per_task / 2, MIN_PROBE_HITS)
+        }
+
+    @cached_property
+    def _largest(self) -> list[Row]:
+        """The totals and the largest keys. At most two keys per task can fill half of one."""
+        hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in self._joins)))
+        sample = self._rows.sample(PROBE_FRACTION, seed=0).select(hashes.alias("join", "key_hash"))
+        counts = sample.rollup("join", "key_hash").count().orderBy(F.desc("count"), "key_hash")
+        return counts.take(len(self._joins) * (2 * self._tasks + 1) + 1)
+
+
 def balanced_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -27,7 +54,7 @@ def balanced_join(
     how: Literal["inner", "left", "right"] = "inner",
     *,
     spread_by: str | Sequence[str],
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeyProbe | None = None,
 ) -> DataFrame:
     """Equi-join ``facts``, whose keys may be badly skewed, to ``lookup``, whose keys are not.
 
@@ -43,7 +70,9 @@ def balanced_join(
     keys = _names(on)
     if _fits_broadcast(facts) or (how != "right" and _fits_broadcast(lookup)):
         return facts.join(lookup, keys, how)
-    busy = busy_keys(facts if probe is None else probe, keys)
+    if not isinstance(probe, KeyProbe):
+        probe = KeyProbe(facts if probe is None else probe, keys)
+    busy = probe.busy(keys)
     if not busy:
         return facts.join(lookup, keys, how)
 
@@ -70,19 +99,6 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) ->
     return stored.join(keys, _names(on), "left_semi")
 
 
-def busy_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill half a shuffle task, with the pieces to split it in."""
-    hashes = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(PROBE_FRACTION, seed=0)
-    counts = hashes.rollup("key_hash").count().orderBy(F.desc("count"), "key_hash")
-    largest = dict(counts.take(MAX_SPLIT_KEYS + 1))
-    per_task = largest.pop(None, 0) / shuffle_width(rows.sparkSession)
-    return {
-        key_hash: math.ceil(PIECES_PER_TASK * count / per_task)
-        for key_hash, count in largest.items()
-        if count >= max(per_task / 2, MIN_PROBE_HITS)
-    }
-
-
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit

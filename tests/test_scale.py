@@ -5,10 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from mailtide.operators.cells import quantile_levels, weighted_cells
+from mailtide.operators.features import training_rows
+from mailtide.operators.feed import distinct_messages, within_spans
 from mailtide.operators.joins import balanced_join, narrowed_to
 from mailtide.operators.ranking import number_rows
 from mailtide.plans import reports, targeting, training
+from mailtide.sources.store import Store
+from mailtide.sources.tables import CAMPAIGNS, EVENT_FEED, RECIPIENTS
 from tests.support import assert_same_rows, physical_plan
 
 ROWS = 30_000
@@ -73,14 +76,35 @@ def test_identical_rows_and_empty_partitions_are_numbered_too(spark):
     assert sorted(number_rows(copies, "n").toArrow()["n"].to_pylist()) == list(range(1, 51))
 
 
-def test_cells_keep_every_row_but_do_not_grow_with_them(spark):
-    columns = "exp(id / 2000) AS wide", "sin(id) AS signed", "id % 2 AS y"
-    rows = spark.range(ROWS).selectExpr(*columns)
-    cells = weighted_cells(rows, ["wide", "signed"], bins=8).toArrow().to_pandas()
-    assert len(cells) == 8 * 8 * 2
-    assert cells.groupby("y").weight.sum().tolist() == [ROWS / 2, ROWS / 2]
-    assert cells.groupby("wide").weight.sum().between(ROWS / 16, ROWS / 4).all()
-    assert quantile_levels(rows, ["wide"], 8) == quantile_levels(rows.repartition(3), ["wide"], 8)
+def test_one_scan_of_the_raw_feed_finds_both_kinds_of_busy_key(
+    spark, small_tables, without_broadcast, monkeypatch
+):
+    store = Store(spark, small_tables)
+    hot = {
+        key: F.when(F.col("feed_seq") % 3 == 0, 1).otherwise(F.col(key))
+        for key in ("campaign_id", "recipient_id")
+    }
+    feed = store.read(EVENT_FEED).withColumns(hot)
+    probes, take = [], type(feed).take
+    monkeypatch.setattr(type(feed), "take", lambda rows, n: probes.append(rows) or take(rows, n))
+    lookups = store.read(CAMPAIGNS), store.read(RECIPIENTS)
+    plan = physical_plan(training_rows(distinct_messages(feed), *lookups, "feed_seq", probe=feed))
+    assert len(probes) == 1 and "hashpartitioning(feed_seq" not in physical_plan(probes[0])
+    assert plan.count("hashpartitioning(feed_seq") == 1
+    assert all(re.search(rf"hashpartitioning\({key}#\w+, _piece", plan) for key in hot)
+
+
+def test_a_late_row_does_not_draw_in_the_history_since(spark):
+    history, stretch = spark.range(10_000), F.expr("id div 100")
+    batch = history.where("id = 5 OR id >= 9990")
+    assert history.where(within_spans("id", batch, stretch)).count() == 11
+    scattered = history.where("id % 100 = 7")
+    assert scattered.where(within_spans("id", scattered, stretch)).count() == 100
+
+
+def test_scoring_shuffles_nothing(spark, small_tables, lasting):
+    plan = physical_plan(targeting.predict_optimal_time(spark, small_tables, lasting))
+    assert not re.search(r"\bExchange ", plan)
 
 
 @pytest.mark.parametrize(
