@@ -1,5 +1,13 @@
 """Send-time prediction, segmentation and reporting for email campaigns, on PySpark."""
 
-from mailtide.settings import Clustering, Retraining, SendPolicy, Settings, Streaming, Training
+from mailtide.settings import (
+    Clustering,
+    Message,
+    Retraining,
+    SendPolicy,
+    Settings,
+    Streaming,
+    Training,
+)
 
-__all__ = ["Clustering", "Retraining", "SendPolicy", "Settings", "Streaming", "Training"]
+__all__ = ["Clustering", "Message", "Retraining", "SendPolicy", "Settings", "Streaming", "Training"]

@@ -37,14 +37,14 @@ def _require(condition: bool, problem: str) -> None:
 class Training:
     """How the open and click models are fitted.
 
-    ``bins`` is how many ranges of a length, counter, recency or score the trees can tell apart.
+    ``bins`` is how many split points MLlib tries for each feature.
     """
 
     features: tuple[str, ...] = FEATURES
     trees: int = 100
     depth: int = 5
     learning_rate: float = 0.1
-    bins: int = 16
+    bins: int = 32
     test_fraction: float = 0.2
     min_rows: int = 100
     seed: int = 42
@@ -113,14 +113,22 @@ class Streaming:
 
 @dataclass(frozen=True)
 class Retraining:
-    """How the daily cycle keeps the models current.
+    """How many days' models the daily cycle fits side by side while it catches up."""
 
-    Every ``refit_days`` they are fitted afresh on the whole log; 1 does that daily. On the days
-    between, boosting goes on with the events of the last ``recent_days``.
-    """
+    days_at_once: int = 8
+
+    def __post_init__(self) -> None:
+        _require(self.days_at_once >= 1, "days_at_once must be at least 1")
+
+
+@dataclass(frozen=True)
+class Message:
+    """One message to score or send. Without a target, it is for everyone."""
 
-    refit_days: int = 35
-    recent_days: int = 28
+    campaign_name: str | None = None
+    subject: str | None = None
+    body: str | None = None
+    target_segment: str | None = None
 
 
 @dataclass(frozen=True)
@@ -129,7 +137,8 @@ class Settings:
 
     ``as_of`` is the one value of "now" for the whole run, on the same clock as the tables. No job
     reads the wall clock, so any run can be repeated. ``store_dir`` is where changes are kept from
-    run to run; without it, each run writes to a private folder of its own.
+    run to run; without it, each run writes to a private folder of its own. With ``draft_ids``, the
+    sending jobs take only those drafts and leave the others waiting.
     """
 
     as_of: datetime = datetime(2024, 1, 31)
@@ -137,6 +146,8 @@ class Settings:
     latest_campaigns: int = 10
     top_hours: int = 5
     response_hours: int = 72
+    draft_ids: tuple[int, ...] = ()
+    message: Message = Message()
     training: Training = Training()
     retraining: Retraining = Retraining()
     clustering: Clustering = Clustering()
