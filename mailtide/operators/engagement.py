@@ -6,6 +6,8 @@ before they are joined; otherwise they go through a join that splits busy keys.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,12 @@ def hourly_engagement(events: DataFrame) -> DataFrame:
     return with_response_rates(hourly.agg(*count_responses(), count_events()), "total_events")
 
 
+def add_hours_up(*parts: DataFrame) -> DataFrame:
+    """The ``hourly_engagement`` of several sets of events together, from that of each."""
+    hourly = reduce(DataFrame.unionByName, parts).groupBy("hour_of_day")
+    return with_response_rates(hourly.agg(*sums("opens", "clicks", "total_events")), "total_events")
+
+
 def top_send_hours(hourly: DataFrame, count: int = DEFAULTS.top_hours) -> DataFrame:
     """The rows of ``hourly_engagement`` with the most opens, earlier hour first on ties."""
     known = hourly.where(F.col("hour_of_day").isNotNull())

@@ -4,5 +4,5 @@ They have the same signature as the batch jobs, and return the tables that they
 
 Messages count however late they come, so no watermark could ever release state. Whatever grows
 with the data, such as the messages seen so far, is therefore kept in the store's Parquet tables
-and not in executor memory. Spark's state store holds only what has a fixed size.
+and not in executor memory.
 """

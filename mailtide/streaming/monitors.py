@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.functions.events import CLICK, OPEN, SENT, is_type
-from mailtide.functions.times import add_hours
+from mailtide.functions.times import add_hours, date_of
 from mailtide.operators import counters, engagement, journeys
-from mailtide.operators.feed import unseen_messages, within_span
+from mailtide.operators.feed import unseen_messages, within_spans
 from mailtide.operators.joins import balanced_join
 from mailtide.operators.journeys import MAIL
 from mailtide.settings import DEFAULTS, Settings
 from mailtide.sources.scratch import stage
 from mailtide.sources.store import Change, Store, append, replace, upsert
 from mailtide.sources.tables import EMAIL_EVENTS, EVENT_FEED, RECIPIENTS, Table
-from mailtide.streaming.runner import read_stream, run_stream
+from mailtide.streaming.runner import follow_table, read_stream, run_stream
 
 TOP_SEND_HOURS = Table(
     "top_send_hours",
@@ -26,6 +26,7 @@ CAMPAIGN_WINDOWS = Table(
     """campaign_id bigint, window_start timestamp_ntz, sends bigint, opens bigint, clicks bigint,
     total_events bigint, last_received_at timestamp_ntz""",
     key=("window_start", "campaign_id"),
+    partition="unix_date(date(window_start))",
 )
 SEGMENT_ENGAGEMENT = Table(
     "segment_engagement",
@@ -37,9 +38,11 @@ SEND_OUTCOMES = Table(
     """recipient_id bigint, campaign_id bigint, sent_time timestamp_ntz,
     first_open_time timestamp_ntz, first_click_time timestamp_ntz, outcome string""",
     key=("campaign_id", "recipient_id"),
+    partition="campaign_id div 256",
 )
 
 # What the streams have seen so far.
+HOURLY_ENGAGEMENT = Table("hourly_engagement", TOP_SEND_HOURS.schema.removeprefix("place int, "))
 WINDOWED_MESSAGES = Table("windowed_messages", "feed_seq bigint", key=("feed_seq",))
 ACTIVE_RECIPIENTS = Table("active_recipients", "recipient_id bigint", key=("recipient_id",))
 SEEN_RESPONSES = Table(
@@ -54,11 +57,17 @@ def stream_top_send_hours(
     """Keep the hours with the most opens up to date. The stream's state is one row per hour."""
     store = Store(spark, data_dir, settings.store_dir)
 
-    def publish(hourly: DataFrame) -> list[Change]:
-        return [replace(engagement.top_send_hours(hourly, settings.top_hours), TOP_SEND_HOURS)]
+    def add_up(events: DataFrame) -> list[Change]:
+        so_far, new = store.read(HOURLY_ENGAGEMENT), engagement.hourly_engagement(events)
+        (hourly,) = store.write(replace(engagement.add_hours_up(so_far, new), HOURLY_ENGAGEMENT))
+        top = engagement.top_send_hours(hourly.rows, settings.top_hours)
+        return [hourly, replace(top, TOP_SEND_HOURS)]
+
+    def clear() -> list[Change]:
+        return [replace(HOURLY_ENGAGEMENT.empty(spark), HOURLY_ENGAGEMENT)]
 
-    hourly = engagement.hourly_engagement(read_stream(store, EMAIL_EVENTS, settings.streaming))
-    run_stream(store, "top_send_hours", hourly, publish, settings.streaming, "complete")
+    columns = ("event_type", "event_time")
+    follow_table(store, "top_send_hours", EMAIL_EVENTS, columns, add_up, settings.streaming, clear)
     return store.read(TOP_SEND_HOURS)
 
 
@@ -71,8 +80,9 @@ def stream_campaign_windows(
     def merge(feed: DataFrame) -> list[Change]:
         messages = unseen_messages(feed, store.read(WINDOWED_MESSAGES))
         windows = stage(engagement.campaign_windows(messages))
+        stored = store.read_touched(CAMPAIGN_WINDOWS, windows)
         return [
-            upsert(counters.merge_windows(windows, store.read(CAMPAIGN_WINDOWS)), CAMPAIGN_WINDOWS),
+            upsert(counters.merge_windows(windows, stored), CAMPAIGN_WINDOWS),
             append(messages.select("feed_seq"), WINDOWED_MESSAGES),
         ]
 
@@ -92,9 +102,11 @@ def stream_segment_engagement(
     """
     store = Store(spark, data_dir, settings.store_dir)
     recipients = store.read(RECIPIENTS)
-    if not store.has(SEGMENT_ENGAGEMENT):
+
+    def clear() -> list[Change]:
         zeros = engagement.segment_engagement(EMAIL_EVENTS.empty(spark), recipients)
-        store.commit(replace(zeros, SEGMENT_ENGAGEMENT))
+        nobody = ACTIVE_RECIPIENTS.empty(spark)
+        return [replace(zeros, SEGMENT_ENGAGEMENT), replace(nobody, ACTIVE_RECIPIENTS)]
 
     def add_up(events: DataFrame) -> list[Change]:
         responses, active = engagement.recipient_responses(events), store.read(ACTIVE_RECIPIENTS)
@@ -103,9 +115,10 @@ def stream_segment_engagement(
         newly_active = activity.where("is_newly_active").select("recipient_id")
         return [replace(totals, SEGMENT_ENGAGEMENT), append(newly_active, ACTIVE_RECIPIENTS)]
 
-    events = read_stream(store, EMAIL_EVENTS, settings.streaming)
-    events = events.select("recipient_id", "event_type")
-    run_stream(store, "segment_engagement", events, add_up, settings.streaming)
+    if not store.has(SEGMENT_ENGAGEMENT):
+        store.commit(*clear())
+    name, columns = "segment_engagement", ("recipient_id", "event_type")
+    follow_table(store, name, EMAIL_EVENTS, columns, add_up, settings.streaming, clear)
     return store.read(SEGMENT_ENGAGEMENT)
 
 
@@ -122,7 +135,7 @@ def stream_send_outcomes(
     def match(batch: DataFrame) -> list[Change]:
         messages = stage(batch.distinct())
         evidence = messages
-        if store.has(SEND_OUTCOMES):
+        if store.has(SEEN_RESPONSES):
             earlier = _earlier_evidence(store, messages, settings.response_hours)
             evidence = stage(messages.unionByName(earlier).distinct())
         return [
@@ -138,9 +151,11 @@ def stream_send_outcomes(
 
 def _earlier_evidence(store: Store, messages: DataFrame, within_hours: int) -> DataFrame:
     """The events behind the outcomes that messages touch, and responses in reach of their sends."""
-    touched = store.read(SEND_OUTCOMES).join(messages.select(MAIL).distinct(), MAIL, "left_semi")
+    nearby = store.read_touched(SEND_OUTCOMES, messages)
+    touched = nearby.join(messages.select(MAIL).distinct(), MAIL, "left_semi")
     sends = messages.where(is_type(SENT))
-    in_reach = within_span("event_time", sends, "event_time", add_hours("event_time", within_hours))
+    reach = add_hours("event_time", within_hours)
+    in_reach = within_spans("event_time", sends, date_of("event_time"), reach)
     responses = store.read(SEEN_RESPONSES).where(in_reach)
     matched = balanced_join(responses, sends.select(MAIL).distinct(), MAIL, spread_by="event_time")
     return matched.unionByName(journeys.outcome_events(touched))

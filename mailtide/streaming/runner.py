@@ -18,7 +18,7 @@ ANY_FILE_AGE = "36500d"
 
 def read_stream(store: Store, table: Table, streaming: Streaming) -> DataFrame:
     """The files of a table in the data folder as they arrive, with its declared schema."""
-    path = f"{store.data_dir}/{table.file_name}"
+    path = store.given_path(table)
     if files.is_file(store.spark, path):
         # The file source takes a folder or a pattern, but not the name of a single file.
         path = f"{store.data_dir}/{{{table.file_name}}}"
@@ -28,13 +28,42 @@ def read_stream(store: Store, table: Table, streaming: Streaming) -> DataFrame:
     return reader.parquet(path).select(table.columns)
 
 
+def follow_table(
+    store: Store,
+    name: str,
+    table: Table,
+    columns: Sequence[str],
+    changes_for: Callable[[DataFrame], Sequence[Change]],
+    streaming: Streaming,
+    start_over: Callable[[], Sequence[Change]] = list,
+) -> None:
+    """``run_stream`` over a stored table, which other jobs add to and rewrite.
+
+    What they have committed since the last run comes first, as one batch; the store has one writer,
+    so no more can come while the stream runs. If they have rewritten the table, the changes of
+    ``start_over`` are made and all of it is taken anew. Files in the data folder are followed for
+    as long as the table includes them.
+    """
+    taken, given = f"stream/{name}/paths", [store.given_path(table)]
+    paths = store.mark(taken, given)
+    if not store.only_appended_since(table, paths):
+        paths = []
+        store.commit(*start_over(), marks={taken: paths})
+    if paths != store.paths(table):
+        with staging_scope():
+            committed = store.read(table, skip_paths=len(paths)).select(*columns)
+            store.commit(*changes_for(committed), marks={taken: store.paths(table)})
+    if paths[:1] == given:
+        rows = read_stream(store, table, streaming).select(*columns)
+        run_stream(store, name, rows, changes_for, streaming)
+
+
 def run_stream(
     store: Store,
     name: str,
     rows: DataFrame,
     changes_for: Callable[[DataFrame], Sequence[Change]],
     streaming: Streaming,
-    output_mode: str = "append",
 ) -> None:
     """Commit the changes for each micro-batch of ``rows``, until the stream ends.
 
@@ -47,15 +76,9 @@ def run_stream(
         if number > store.mark(last_batch, -1):
             with staging_scope():
                 store.commit(*changes_for(batch), marks={last_batch: number})
-        else:
-            # A stateful stream only saves its state when the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
-    writer = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
-        .foreachBatch(apply)
-    )
+    checkpoint = f"{store.root}/_streams/{name}"
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     if streaming.poll_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:

@@ -13,7 +13,7 @@ from mailtide.settings import DEFAULTS, Settings
 from mailtide.sources.scratch import stage
 from mailtide.sources.store import Change, Store, append
 from mailtide.sources.tables import CAMPAIGN_DRAFTS, CAMPAIGNS, EVENT_FEED, RECIPIENTS, Table
-from mailtide.streaming.runner import read_stream, run_stream
+from mailtide.streaming.runner import follow_table, read_stream, run_stream
 
 TRAINING_ROWS = Table(
     "training_rows",
@@ -45,7 +45,7 @@ def stream_training_rows(
 
     def extend(feed: DataFrame) -> list[Change]:
         messages = unseen_messages(feed, store.read(TRAINING_ROWS))
-        rows = features.training_rows(messages, campaigns, recipients, row_id="feed_seq")
+        rows = features.training_rows(messages, campaigns, recipients, "feed_seq", probe=feed)
         return [append(rows, TRAINING_ROWS)]
 
     feed = features.filter_trainable_events(read_stream(store, EVENT_FEED, settings.streaming))
@@ -76,6 +76,6 @@ def stream_send_decisions(
         plan = planning.plan_sends(undecided, models.predict_by_hour, settings.policy)
         return [append(plan, SEND_DECISIONS)]
 
-    recipients = read_stream(store, RECIPIENTS, settings.streaming)
-    run_stream(store, "send_decisions", recipients, decide, settings.streaming)
+    name = "send_decisions"
+    follow_table(store, name, RECIPIENTS, RECIPIENTS.columns, decide, settings.streaming)
     return store.read(SEND_DECISIONS)

@@ -3,6 +3,7 @@
 import os
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -162,3 +163,19 @@ def test_given_tables_may_lie_in_partition_folders(spark, awkward_tables, tmp_pa
     """
     logged = Store(spark, data_dir, lasting.store_dir).read(EMAIL_EVENTS)
     assert_same_rows(logged, query(awkward_tables, everything))
+
+
+def test_many_batches_with_late_repeats_leave_untouched_days_alone(spark, tmp_path, lasting):
+    def message(day):
+        time = datetime(2024, 1, day, 9)
+        return (day, time, 1, 1, "open", time, None, None)
+
+    data_dir = write_tables(tmp_path / "data", event_feed=[message(1)])
+    first_day = monitors.stream_campaign_windows(spark, data_dir, lasting).inputFiles()
+    for day in range(2, 18):
+        add_file(data_dir, EVENT_FEED, [message(day), message(day // 2)])
+    final = monitors.stream_campaign_windows(spark, data_dir, lasting)
+    assert_same_rows(final, query(data_dir, monitors_sql.CAMPAIGN_WINDOWS))
+    assert set(first_day) < set(final.inputFiles())
+    written = Path(lasting.store_dir, monitors.CAMPAIGN_WINDOWS.name).rglob("*.parquet")
+    assert len(list(written)) == 17, "each day is written once"
