@@ -13,7 +13,6 @@ from mailtide.operators.sends import recipient_send_counts
 from mailtide.plans import reports
 from mailtide.plans.segmenting import segment
 from mailtide.plans.sending import send_drafts
-from mailtide.plans.targeting import plan_from_models
 from mailtide.plans.training import train
 from mailtide.settings import DEFAULTS, Settings, digest
 from mailtide.sources.store import Store, replace
@@ -60,7 +59,7 @@ def run_campaign_cycle(
 
 
 def _send(store: Store, settings: Settings, marks: Mapping[str, Any]) -> None:
-    send_drafts(store, settings, plan_from_models)
+    send_drafts(store, settings, "models")
     store.commit(marks=marks)
 
 

@@ -2,12 +2,14 @@
 
 Each step is one commit and takes up whatever the step before has left for it. So a run that was
 stopped anywhere is finished by running it again, with the plan that it first made, and drafts
-that arrive later are sent without touching the earlier ones.
+that arrive later are sent without touching the earlier ones. A job takes the drafts in
+``settings.draft_ids``, or else all, and returns only those that its own planner planned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import dataclasses
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,14 @@ from pyspark.sql import functions as F
 from mailtide.operators import sends
 from mailtide.operators.audience import with_audience
 from mailtide.operators.planning import send_summary
-from mailtide.plans.targeting import plan_from_models, plan_from_peers
-from mailtide.settings import DEFAULTS, Settings
+from mailtide.plans.targeting import as_draft, plan_from_models, plan_from_peers
+from mailtide.settings import DEFAULTS, Message, Settings, digest
 from mailtide.sources.scratch import stage
 from mailtide.sources.store import Store, append, upsert
 from mailtide.sources.tables import CAMPAIGN_DRAFTS, CAMPAIGNS, EMAIL_EVENTS, RECIPIENTS, Table
 
-Planner = Callable[[Store, DataFrame, Settings], DataFrame]
+Planner = Literal["models", "peers"]
+PLANNERS = {"models": plan_from_models, "peers": plan_from_peers}
 
 SEND_PLANS = Table(
     "send_plans",
@@ -29,11 +32,11 @@ SEND_PLANS = Table(
     open_probability double, click_probability double, sent boolean, reason string""",
     key=("draft_id", "recipient_id"),
 )
-# Each planned draft as it read at the time, with the summary of its plan.
+# Each planned draft as it read at the time, with the summary of its plan and who made it.
 PLANNED_DRAFTS = Table(
     "planned_drafts",
     f"""{CAMPAIGN_DRAFTS.schema}, total_recipients bigint, emails_sent bigint, filtered_out bigint,
-    avg_open_probability double, avg_click_probability double""",
+    avg_open_probability double, avg_click_probability double, planner string""",
     key=("draft_id",),
 )
 REGISTERED_DRAFTS = Table(
@@ -44,9 +47,12 @@ REGISTERED_DRAFTS = Table(
     key=("campaign_id",),
 )
 LOGGED_SENDS = Table("logged_sends", EMAIL_EVENTS.schema, key=EMAIL_EVENTS.key)
+# The drafts whose events are in the log.
+SENT_DRAFTS = Table("sent_drafts", "draft_id bigint", key=("draft_id",))
 
-# The mark that holds the last registered campaign whose events are in the log.
-LAST_LOGGED_CAMPAIGN = "last_logged_campaign"
+
+class PlannedOtherwise(ValueError):
+    """A draft already has a plan from another planner."""
 
 
 def send_campaign(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,10 +61,34 @@ def send_campaign(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     Returns the plan, rejected mails included. Each draft's summary is in ``planned_drafts``.
     """
     store = Store(spark, data_dir, settings.store_dir)
-    send_drafts(store, settings, plan_from_models)
-    plan = sends.with_campaign_ids(store.read(SEND_PLANS), store.read(REGISTERED_DRAFTS))
-    details = [name for name in SEND_PLANS.columns if name not in SEND_PLANS.key]
-    return plan.select(*SEND_PLANS.key, "campaign_id", *details)
+    send_drafts(store, settings, "models")
+    return _plans_of(store, _registered(store, settings, "models"))
+
+
+def send_one_message(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Send ``settings.message`` as ``send_campaign`` would, and leave all other drafts waiting.
+
+    The same message at the same ``as_of`` is sent once, however often this is run, and one without
+    an audience leaves no trace. Returns its plan, with the ``event_id`` of each logged send. Its
+    summary is in ``planned_drafts``.
+    """
+    if settings.message == Message():
+        raise ValueError("Give the message to send in settings.message")
+    store = Store(spark, data_dir, settings.store_dir)
+    queued = f"message/{digest(settings.message, settings.as_of)}"
+    registered = REGISTERED_DRAFTS.empty(spark)
+    if store.mark(queued) is None:
+        if not with_audience(as_draft(spark, settings.message), store.read(RECIPIENTS)).isEmpty():
+            add_draft(store, settings.message, mark=queued)
+    if store.mark(queued) is not None:
+        only_this = dataclasses.replace(settings, draft_ids=(store.mark(queued),))
+        send_drafts(store, only_this, "models")
+        registered = _registered(store, only_this, "models")
+    events = store.read(LOGGED_SENDS).select("recipient_id", "campaign_id", "event_id")
+    plan = _plans_of(store, registered).drop("draft_id")
+    return plan.join(events, ["recipient_id", "campaign_id"], "left")
 
 
 def register_campaigns(
@@ -66,16 +96,17 @@ def register_campaigns(
 ) -> DataFrame:
     """Plan the drafts from observed responses, and record each as a campaign with its volume."""
     store = Store(spark, data_dir, settings.store_dir)
-    _keep_plans(store, settings, plan_from_peers)
+    _keep_plans(store, settings, "peers")
     _register_campaigns(store, settings)
-    return store.read(REGISTERED_DRAFTS)
+    return _registered(store, settings, "peers")
 
 
 def log_send_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Plan the drafts from observed responses, register them and log each approved send."""
     store = Store(spark, data_dir, settings.store_dir)
-    send_drafts(store, settings, plan_from_peers)
-    return store.read(LOGGED_SENDS)
+    send_drafts(store, settings, "peers")
+    own = _registered(store, settings, "peers")
+    return store.read(LOGGED_SENDS).join(own, "campaign_id", "semi").select(LOGGED_SENDS.columns)
 
 
 def resume_interrupted_send(
@@ -98,15 +129,12 @@ def resume_interrupted_send(
     return progress
 
 
-def add_draft(
-    store: Store, campaign_name: str, subject: str, body: str, target_segment: str | None = None
-) -> int:
-    """Queue one message for the next planning or sending job, and return its ``draft_id``."""
+def add_draft(store: Store, message: Message, mark: str | None = None) -> int:
+    """Queue a message for the sending jobs. Returns its ``draft_id``, also kept under ``mark``."""
     store.create_missing(CAMPAIGN_DRAFTS)
     draft_id = store.highest_id(CAMPAIGN_DRAFTS) + 1
-    row = (draft_id, campaign_name, subject, body, target_segment)
-    draft = store.spark.createDataFrame([row], CAMPAIGN_DRAFTS.schema)
-    store.commit(append(draft, CAMPAIGN_DRAFTS))
+    draft = append(as_draft(store.spark, message, draft_id), CAMPAIGN_DRAFTS)
+    store.commit(draft, marks={mark: draft_id} if mark else None)
     return draft_id
 
 
@@ -117,28 +145,61 @@ def send_drafts(store: Store, settings: Settings, planner: Planner) -> None:
     _log_sends(store, settings)
 
 
+def _chosen(store: Store, table: Table, settings: Settings) -> DataFrame:
+    rows = store.read(table)
+    return rows.where(F.col("draft_id").isin(*settings.draft_ids)) if settings.draft_ids else rows
+
+
+def _registered(store: Store, settings: Settings, planner: Planner) -> DataFrame:
+    own = _chosen(store, PLANNED_DRAFTS, settings).where(F.col("planner") == planner)
+    registered = store.read(REGISTERED_DRAFTS).join(own, "draft_id", "semi")
+    return registered.select(REGISTERED_DRAFTS.columns)
+
+
+def _plans_of(store: Store, registered: DataFrame) -> DataFrame:
+    plan = sends.with_campaign_ids(store.read(SEND_PLANS), registered)
+    details = [name for name in SEND_PLANS.columns if name not in SEND_PLANS.key]
+    return plan.select(*SEND_PLANS.key, "campaign_id", *details)
+
+
+def _refuse_other_plans(store: Store, settings: Settings, planner: Planner) -> None:
+    """Another planner's drafts may only be passed over once they are sent, and not by name."""
+    others = _chosen(store, PLANNED_DRAFTS, settings).where(F.col("planner") != planner)
+    if not settings.draft_ids:
+        others = others.join(store.read(SENT_DRAFTS), "draft_id", "anti")
+    if other := others.select("draft_id", "planner").first():
+        raise PlannedOtherwise(
+            f"Draft {other.draft_id} was planned from {other.planner}, not {planner}. "
+            "Send it with the job of that planner, or choose other drafts."
+        )
+
+
 def _keep_plans(store: Store, settings: Settings, planner: Planner) -> None:
-    unplanned = store.read(CAMPAIGN_DRAFTS).join(store.read(PLANNED_DRAFTS), "draft_id", "anti")
+    _refuse_other_plans(store, settings, planner)
+    chosen = _chosen(store, CAMPAIGN_DRAFTS, settings)
+    if settings.draft_ids and chosen.count() < len(set(settings.draft_ids)):
+        raise ValueError(f"Not all of the drafts {settings.draft_ids} exist")
+    unplanned = chosen.join(store.read(PLANNED_DRAFTS), "draft_id", "anti")
     drafts = stage(with_audience(unplanned, store.read(RECIPIENTS)))
     if not drafts.isEmpty():
-        (plan,) = store.write(append(planner(store, drafts, settings), SEND_PLANS))
+        (plan,) = store.write(append(PLANNERS[planner](store, drafts, settings), SEND_PLANS))
         summarised = drafts.join(send_summary(plan.rows), "draft_id")
-        store.commit(plan, append(summarised, PLANNED_DRAFTS))
+        store.commit(plan, append(summarised.withColumn("planner", F.lit(planner)), PLANNED_DRAFTS))
 
 
 def _register_campaigns(store: Store, settings: Settings) -> None:
-    drafts = store.read(PLANNED_DRAFTS).join(store.read(REGISTERED_DRAFTS), "draft_id", "anti")
+    planned = _chosen(store, PLANNED_DRAFTS, settings)
+    drafts = planned.join(store.read(REGISTERED_DRAFTS), "draft_id", "anti")
     if not drafts.isEmpty():
         campaigns = sends.new_campaigns(drafts, settings.as_of, store.highest_id(CAMPAIGNS))
         store.commit(append(campaigns, CAMPAIGNS, REGISTERED_DRAFTS))
 
 
 def _log_sends(store: Store, settings: Settings) -> None:
-    unlogged = store.read(REGISTERED_DRAFTS)
-    if (last_logged := store.mark(LAST_LOGGED_CAMPAIGN)) is not None:
-        unlogged = unlogged.where(F.col("campaign_id") > last_logged)
+    registered = _chosen(store, REGISTERED_DRAFTS, settings)
+    unlogged = registered.join(store.read(SENT_DRAFTS), "draft_id", "anti")
     if not unlogged.isEmpty():
         approved = sends.with_campaign_ids(store.read(SEND_PLANS).where("sent"), unlogged)
         events = sends.sent_events(approved, settings.as_of, store.highest_id(EMAIL_EVENTS))
-        marks = {LAST_LOGGED_CAMPAIGN: store.highest_id(REGISTERED_DRAFTS)}
-        store.commit(append(events, EMAIL_EVENTS, LOGGED_SENDS), marks=marks)
+        done = append(unlogged.select("draft_id"), SENT_DRAFTS)
+        store.commit(append(events, EMAIL_EVENTS, LOGGED_SENDS), done)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from mailtide.operators import audience, features, peers, planning
 from mailtide.operators.journeys import MAIL, responded_mails
 from mailtide.operators.planning import PROBABILITIES
 from mailtide.plans.training import saved_models
-from mailtide.settings import DEFAULTS, Settings
+from mailtide.settings import DEFAULTS, Message, Settings
+from mailtide.sources.scratch import stage
 from mailtide.sources.store import Store
 from mailtide.sources.tables import (
     CAMPAIGN_DRAFTS,
@@ -47,6 +49,28 @@ def predict_optimal_time(
     return planning.best_hour(_draft_features(store, settings), scorer, settings.policy)
 
 
+def score_message(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    recipients: DataFrame | None = None,
+) -> DataFrame:
+    """Pick the best hour of ``settings.message`` for each member of its audience, sending nothing.
+
+    ``recipients`` defaults to the stored ones. Where they have a ``timezone_offset``, it is used as
+    it is in place of their zone's, and ``offset_supplied`` says so.
+    """
+    store = Store(spark, data_dir, settings.store_dir)
+    people = store.read(RECIPIENTS) if recipients is None else RECIPIENTS.fill_out(recipients)
+    people = people.withColumn("offset_supplied", features.supplied_offset(people).isNotNull())
+    draft = as_draft(spark, settings.message)
+    mails = features.scoring_features(draft, people, settings.as_of, keep=["offset_supplied"])
+    mails = mails.withColumn("offset", F.col("timezone_offset").cast("double"))
+    best = planning.best_hour(mails, saved_models(store, settings).predict_by_hour, settings.policy)
+    offset = F.col("offset").alias("timezone_offset")
+    return best.select("recipient_id", offset, "offset_supplied", "optimal_hour", *PROBABILITIES)
+
+
 def hourly_response_curves(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -80,6 +104,7 @@ def send_gate_backtest(
         store.read(RECIPIENTS),
         moment(settings.as_of),
         MAIL,
+        probe=store.read(EVENT_FEED),
     )
     scorer = saved_models(store, settings).predict_by_hour
     plan = planning.plan_sends(mails, scorer, settings.policy)
@@ -136,6 +161,13 @@ def send_threshold_sweep(
     return planning.threshold_sweep(plan, min_opens, min_clicks)
 
 
+def as_draft(spark: SparkSession, message: Message, draft_id: int = 0) -> DataFrame:
+    """A message as the one row of a table of drafts."""
+    texts = [F.lit(text).cast("string").alias(name) for name, text in asdict(message).items()]
+    # Left as literals, the target would be folded away and the audience join become a nested loop.
+    return stage(spark.range(0, 1, 1, 1).select((F.col("id") + draft_id).alias("draft_id"), *texts))
+
+
 def plan_from_models(store: Store, drafts: DataFrame, settings: Settings) -> DataFrame:
     """The plan for some drafts by the saved models, with each recipient's email."""
     mails = features.scoring_features(drafts, store.read(RECIPIENTS), settings.as_of, ["email"])
