@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import dataclasses
 from collections.abc import Mapping
+from datetime import datetime, time
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailtide.operators import evaluation, features, scaling
+from mailtide.functions.times import moment
+from mailtide.operators import evaluation, features, mail_history, scaling
 from mailtide.operators.features import LABELS
 from mailtide.operators.feed import distinct_messages
-from mailtide.operators.models import ResponseModels, fit_response_models
+from mailtide.operators.models import MODEL_LABELS, ResponseModels, fit_response_models
 from mailtide.operators.planning import PROBABILITIES
 from mailtide.session import in_parallel
 from mailtide.settings import DEFAULTS, FEATURES, Settings, Training, digest
@@ -149,6 +151,46 @@ def score_new_events(
     return scored.select("feed_seq", *LABELS, *PROBABILITIES)
 
 
+def per_mail_training_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Label each mail by its later opens and clicks, with the recipient's history at the send."""
+    store = Store(spark, data_dir, settings.store_dir)
+    return _mail_rows(store, store.read(EMAIL_EVENTS))
+
+
+def forecast_campaign_responses(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    cut_off: datetime | None = None,
+) -> DataFrame:
+    """Fit per-mail models on earlier events, and forecast each campaign's later mails with them.
+
+    The cut-off defaults to the start of the month of ``as_of``. No event from then on affects the
+    fit, not even as a label. Each forecast stands beside what happened, and beside a baseline that
+    gives every mail the earlier mean. The models in service stay as they are.
+    """
+    store = Store(spark, data_dir, settings.store_dir)
+    events = store.read(EMAIL_EVENTS)
+    start = moment(cut_off or datetime.combine(settings.as_of.replace(day=1), time()))
+    earlier = stage(_mail_rows(store, events.where(F.col("event_time") < start)))
+    models = fit_response_models(earlier.withColumn("is_test", F.lit(False)), settings.training)
+    means = dict(zip(MODEL_LABELS, earlier.agg(*map(F.avg, LABELS)).first()))
+
+    later = _mail_rows(store, events).where(F.col("sent_time") >= start)
+    return (
+        models.predict_probabilities(later)
+        .groupBy("campaign_id")
+        .agg(
+            F.count("*").alias("mails"),
+            *(F.sum(label).alias(f"{label}_mails") for label in LABELS),
+            *(F.sum(f"{name}_probability").alias(f"expected_{name}s") for name in means),
+            *((F.count("*") * mean).alias(f"baseline_{name}s") for name, mean in means.items()),
+        )
+    )
+
+
 def logged_rows(store: Store) -> DataFrame:
     """The training rows of the event log."""
     return features.training_rows(
@@ -199,13 +241,17 @@ def _model_store(store: Store, settings: Settings) -> Store:
     if settings.store_dir:
         return store
     spark, data_dir = store.spark, store.data_dir
-    inputs = [files.signature(spark, f"{data_dir}/{table.file_name}") for table in STORED_TABLES]
+    inputs = [files.signature(spark, store.given_path(table)) for table in STORED_TABLES]
     root = f"{work_folder(spark)}/models-{digest(inputs, settings.training)}"
     return Store(spark, data_dir, root)
 
 
+def _mail_rows(store: Store, events: DataFrame) -> DataFrame:
+    campaigns, recipients = store.read(CAMPAIGNS), store.read(RECIPIENTS)
+    return mail_history.per_mail_training_rows(events, campaigns, recipients)
+
+
 def _feed_rows(store: Store) -> DataFrame:
-    messages = distinct_messages(features.filter_trainable_events(store.read(EVENT_FEED)))
-    return features.training_rows(
-        messages, store.read(CAMPAIGNS), store.read(RECIPIENTS), row_id="feed_seq"
-    )
+    feed = features.filter_trainable_events(store.read(EVENT_FEED))
+    campaigns, recipients = store.read(CAMPAIGNS), store.read(RECIPIENTS)
+    return features.training_rows(distinct_messages(feed), campaigns, recipients, "feed_seq", feed)

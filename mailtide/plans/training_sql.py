@@ -28,3 +28,25 @@ STANDARDIZED_FEED = f"""
 WITH history AS MATERIALIZED ({TRAINING_ROWS})
 SELECT feed_seq, {_Z_SCORES} FROM ({FEED_TRAINING_ROWS}) WHERE EXISTS (SELECT 1 FROM history)
 """
+
+PER_MAIL_TRAINING_ROWS = f"""
+WITH mails AS (
+    SELECT recipient_id, campaign_id, min(event_time) FILTER (event_type = 'sent') AS sent_time
+    FROM email_events GROUP BY ALL HAVING sent_time IS NOT NULL
+), history AS (
+    SELECT m.*,
+        count(*) FILTER (event_type = 'open' AND event_time < sent_time) AS opens,
+        count(*) FILTER (event_type = 'click' AND event_time < sent_time) AS clicks,
+        max(event_time) FILTER (event_type = 'sent' AND event_time < sent_time) AS last_sent,
+        list(event_type) FILTER (e.campaign_id = m.campaign_id AND event_time >= sent_time) AS later
+    FROM mails m JOIN email_events e USING (recipient_id) GROUP BY ALL
+), as_of_send AS (
+    SELECT * REPLACE (opens AS total_opens, clicks AS total_clicks, last_sent AS last_contact_date)
+    FROM history JOIN recipients USING (recipient_id)
+)
+SELECT recipient_id, campaign_id, sent_time, hour(sent_time)::INTEGER AS hour_of_day,
+    {mail_features("sent_time")},
+    list_contains(later, 'open')::INTEGER AS opened,
+    list_contains(later, 'click')::INTEGER AS clicked
+FROM as_of_send r JOIN campaigns USING (campaign_id)
+"""

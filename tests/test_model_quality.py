@@ -186,3 +186,13 @@ def test_all_features_do_no_worse_than_the_configured_few(spark, sample_tables):
     assert by_set.feature_count.to_dict("list") == {"configured": [4, 4], "default": [11, 11]}
     assert (by_set.baseline_log_loss.default == by_set.baseline_log_loss.configured).all()
     assert (by_set.log_loss.default <= 1.01 * by_set.log_loss.configured).all()
+
+
+def test_per_mail_forecasts_beat_the_mean(spark, sample_tables):
+    forecast = training.forecast_campaign_responses(spark, sample_tables).toArrow().to_pandas()
+    for name, label in LABELS.items():
+        error, baseline_error = (
+            (forecast[f"{kind}_{name}s"] - forecast[f"{label}_mails"]).abs().sum()
+            for kind in ("expected", "baseline")
+        )
+        assert error <= 0.85 * baseline_error
