@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailtide.plans import (
     cycle,
     daily,
+    import_cycle,
     loading,
     reports,
     segmenting,
@@ -22,7 +24,7 @@ from mailtide.plans import (
     upkeep,
 )
 from mailtide.session import build_session
-from mailtide.settings import Settings, override
+from mailtide.settings import Message, Settings, override
 from mailtide.sources import files
 from mailtide.sources.store import Store
 from mailtide.streaming import ingest, monitors, scoring
@@ -33,6 +35,7 @@ READ_TABLE = "read_table"
 JOB_MODULES = (
     cycle,
     daily,
+    import_cycle,
     loading,
     upkeep,
     training,
@@ -44,6 +47,8 @@ JOB_MODULES = (
     monitors,
     scoring,
 )
+DRAFT_JOBS = (sending.send_campaign, sending.register_campaigns, sending.log_send_events)
+MESSAGE_JOBS = (sending.send_one_message, targeting.score_message)
 
 
 def find_jobs() -> dict[str, Job]:
@@ -86,6 +91,11 @@ def _settings(spark: SparkSession, job: Job, options: argparse.Namespace) -> Set
     values = files.read_json(spark, options.settings) if options.settings else {}
     if options.store_dir:
         values["store_dir"] = options.store_dir
+    if options.draft:
+        values["draft_ids"] = options.draft
+    for field in fields(Message):
+        if (text := getattr(options, field.name, None)) is not None:
+            values.setdefault("message", {})[field.name] = text
     if options.as_of:
         now = datetime.now(UTC).replace(tzinfo=None).isoformat()
         values["as_of"] = now if options.as_of == "now" else options.as_of
@@ -107,6 +117,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, parents=[shared], help=summary, description=purpose)
         command.add_argument("--settings", help="JSON file whose settings override the defaults")
         command.add_argument("--as-of", help="the run's now: an ISO time, or 'now' for UTC")
+        command.set_defaults(draft=None)
+        if job in DRAFT_JOBS:
+            command.add_argument("--draft", type=int, action="append", help="send only this draft")
+        if job in MESSAGE_JOBS:
+            for field in fields(Message):
+                command.add_argument(f"--{field.name.replace('_', '-')}", help="of the message")
     reader = commands.add_parser(READ_TABLE, parents=[shared], help="Show or export a table.")
     reader.add_argument("--table", required=True, help="name of a table that a job has written")
     return parser

@@ -3,18 +3,23 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+from mailtide.operators.models import ResponseModels, fit_response_models
+from mailtide.operators.segments import refine_segments
 from mailtide.plans import (
     cycle,
     daily,
+    import_cycle,
     loading,
     loading_sql,
     reports,
+    segmenting,
     sending,
     targeting,
     training,
+    upkeep,
     upkeep_sql,
 )
-from mailtide.settings import Retraining, SendPolicy, Training
+from mailtide.settings import SendPolicy, Training
 from mailtide.sources.store import Store
 from mailtide.sources.tables import CAMPAIGNS, EMAIL_EVENTS, EVENT_FEED, RECIPIENTS
 from tests.awkward_tables import awkward_rows
@@ -78,7 +83,7 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     late = [row for row in rows["event_feed"] if row["feed_seq"] % 50 == 0]
     prompt = [row for row in rows["event_feed"] if row["feed_seq"] % 50 != 0]
     data_dir = write_tables(tmp_path / "data", **{**rows, "event_feed": prompt})
-    settings = replace(lasting, retraining=Retraining(refit_days=2, recent_days=100))
+    settings = lasting
 
     during_second_day = replace(settings, as_of=datetime(2024, 1, 2, 12))
     so_far = daily.run_daily_cycles(spark, data_dir, during_second_day)
@@ -87,15 +92,15 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     with stopped_after(commits=1):
         daily.run_daily_cycles(spark, data_dir, settings)
     figures = daily.run_daily_cycles(spark, data_dir, settings)
-    assert tuples(figures.select("feed_day", "loaded_events", "added_trees")) == [
-        (date(2024, 1, 1), 294, 1),
-        (date(2024, 1, 2), 306, 0),
-        (date(2024, 1, 3), 300, 1),
+    assert tuples(figures.select("feed_day", "loaded_events")) == [
+        (date(2024, 1, 1), 294),
+        (date(2024, 1, 2), 306),
+        (date(2024, 1, 3), 300),
     ]
     assert_same_rows(daily.run_daily_cycles(spark, data_dir, settings), figures)
 
     store = Store(spark, data_dir, settings.store_dir)
-    assert store.version == 4, "the first training, then one commit per day"
+    assert store.version == 6, "two commits per day"
     messages = query(data_dir, loading_sql.LOADED_MESSAGES)
     loaded = store.read(loading.LOADED_MESSAGES)
     assert_same_rows(loaded.drop("event_id"), messages.drop("event_id"))
@@ -110,3 +115,51 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     that_night = replace(settings, as_of=datetime(2024, 1, 4))
     replanned = targeting.predict_optimal_time(spark, data_dir, that_night)
     assert_same_rows(last_plan.select(replanned.columns), replanned)
+
+    # The second day was taken in by the third commit, and fitted side by side with the last day.
+    before, second_day = store.at(2), store.at(3)
+    split = training.staged_split(second_day, settings.training)
+    saved = store.read(daily.DAILY_MODELS).where("feed_day = '2024-01-02'").first()
+    assert saved.total_rows == split.count() < training.logged_rows(store).count()
+    fresh = fit_response_models(split, settings.training)
+    models = ResponseModels.load(spark, saved.models_path)
+    assert_same_rows(models.predict_labels(split), fresh.predict_labels(split))
+
+    labels = ["recipient_id", "segment"]
+    relabelled = second_day.read(RECIPIENTS)
+    counted = relabelled.drop("segment").join(before.read(RECIPIENTS).select(labels), labels[0])
+    refined = refine_segments(counted, datetime(2024, 1, 3), settings.clustering)
+    assert_same_rows(relabelled.select(labels), refined.select(labels))
+
+
+def test_the_import_cycle_equals_its_jobs_run_in_turn(spark, awkward_tables, lasting, tmp_path):
+    with stopped_after(commits=3, published=True):
+        import_cycle.run_import_cycle(spark, awkward_tables, lasting)
+    import_cycle.run_import_cycle(spark, awkward_tables, lasting)
+    result = import_cycle.run_import_cycle(spark, awkward_tables, lasting)
+    assert Store(spark, awkward_tables, lasting.store_dir).version == 7
+
+    by_hand = replace(lasting, store_dir=str(tmp_path / "by_hand"))
+    for job in (
+        loading.load_recipients,
+        loading.load_campaign_responses,
+        loading.load_events,
+        upkeep.refresh_recipient_counters,
+        segmenting.update_segments,
+        upkeep.refresh_campaign_totals,
+    ):
+        job(spark, awkward_tables, by_hand)
+    store = Store(spark, awkward_tables, by_hand.store_dir)
+    expected = " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, {key} AS row_id,
+            {key} NOT IN (SELECT {key} FROM {name}) AS is_new, {segment} AS segment,
+            {day} AS mail_date, total_opens, total_clicks,
+            (SELECT count(*) FROM final_email_events WHERE {key} = own.{key}) AS logged_events
+        FROM final_{name} own"""
+        for name, key, segment, day in (
+            ("recipients", "recipient_id", "segment", "last_contact_date"),
+            ("campaigns", "campaign_id", "target_segment", "sent_date"),
+        )
+    )
+    tables = {f"final_{t.name}": store.read(t) for t in (RECIPIENTS, CAMPAIGNS, EMAIL_EVENTS)}
+    assert_same_rows(result, query(awkward_tables, expected, **tables))
