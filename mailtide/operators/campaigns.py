@@ -53,10 +53,10 @@ def rates_by_target_segment(rated: DataFrame) -> DataFrame:
     )
 
 
-def open_rate_by_date(rated: DataFrame) -> DataFrame:
-    """Each campaign's date and open rate, oldest first."""
+def open_rate_by_date(rated: DataFrame, count: int = DEFAULTS.latest_campaigns) -> DataFrame:
+    """Date and open rate of up to ``count`` campaigns, with their ``place`` from the oldest."""
     dated = rated.select("campaign_id", "sent_date", "open_rate")
-    return dated.orderBy(F.asc_nulls_last("sent_date"), "campaign_id")
+    return top_places(dated, count, F.asc_nulls_last("sent_date"), "campaign_id")
 
 
 def open_rate_by_week(rated: DataFrame) -> DataFrame:

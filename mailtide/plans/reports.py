@@ -19,7 +19,7 @@ CAMPAIGN_PERFORMANCE = Table(
 OPEN_RATE_BY_TARGET = Table("open_rate_by_target", "target_segment string, avg_open_rate double")
 CLICK_RATE_BY_TARGET = Table("click_rate_by_target", "target_segment string, avg_click_rate double")
 OPEN_RATE_BY_DATE = Table(
-    "open_rate_by_date", "campaign_id bigint, sent_date timestamp_ntz, open_rate double"
+    "open_rate_by_date", "campaign_id bigint, sent_date timestamp_ntz, open_rate double, place int"
 )
 OPEN_RATE_BY_SIZE = Table(
     "open_rate_by_size", "campaign_id bigint, total_sent bigint, open_rate double"
@@ -45,10 +45,11 @@ def performance_tables(store: Store, settings: Settings) -> list[Change]:
     latest = _latest_campaigns(store, settings)
     (report,) = store.write(replace(latest, CAMPAIGN_PERFORMANCE, OPEN_RATE_BY_SIZE))
     by_target = campaigns.rates_by_target_segment(report.rows)
+    by_date = campaigns.open_rate_by_date(report.rows, settings.latest_campaigns)
     return [
         report,
         replace(by_target, OPEN_RATE_BY_TARGET, CLICK_RATE_BY_TARGET),
-        replace(campaigns.open_rate_by_date(report.rows), OPEN_RATE_BY_DATE),
+        replace(by_date, OPEN_RATE_BY_DATE),
     ]
 
 
