@@ -77,7 +77,7 @@ class TokenAutomaton:
         last: np.ndarray,
         on_path: np.ndarray,
     ) -> None:
-        """Note in ``last`` the final arc of the path to each byte, then mark each whole word's path.
+        """Note in ``last`` the final arc of the path to each byte, then mark each word's path.
 
         Of the tokens that end at a byte, just one has an arc from the state reached before it.
         """
