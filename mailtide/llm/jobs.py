@@ -1,8 +1,8 @@
 """Each operator applied to a whole table of a data folder, with its standard parameters.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic)
-and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Where the real output is as
-large as the corpus, a job returns digests of it, by which two runs can be compared.
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``embeddings``
+(vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``.
+Some jobs return digests of an output as large as the corpus, by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailtide.llm.batches import bounds_of, struct_array
+from mailtide.llm.chat import format_conversations, text_turns
 from mailtide.llm.exact_dedup import exact_duplicates
 from mailtide.llm.licences import scan_licences
 from mailtide.llm.mixing import mix_sources
@@ -105,6 +106,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(_texts(spark, data_dir))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as one text with marked turns, and the spans to train on."""
+    return format_conversations(text_turns(read_table(spark, data_dir, "conversations")))
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
