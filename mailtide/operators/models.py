@@ -18,7 +18,7 @@ from mailtide.operators.trees import BoostedTrees, Tree, tree_probabilities
 from mailtide.session import in_parallel, tasks_per_pass
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
-from mailtide.sources.scratch import work_folder
+from mailtide.sources.scratch import checkpoint, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,7 +98,8 @@ def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training
     """
     fitted_rows = _fitted_rows(split, training)
     scaling = fit_scaling(fitted_rows, training.features)
-    vectors = fitted_rows.select(assemble_features(scaling), *LABELS)
+    # Without the cut, each of MLlib's thousand stages would carry the whole query plan.
+    vectors = checkpoint(fitted_rows.select(assemble_features(scaling), *LABELS))
 
     def fit(name: str) -> list[Tree]:
         classifier = GBTClassifier(

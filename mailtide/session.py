@@ -28,7 +28,7 @@ RECOMMENDED_CONFIG = {
 
 # Iterative fits run hundreds of short Spark jobs. Smaller tasks than this would be mostly overhead,
 # and larger ones would make cached blocks that are slow to rebuild after an executor is lost.
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 
