@@ -60,9 +60,8 @@ def write_tables(folder, **rows):
 def query(folder, sql, **results):
     """The result of DuckDB SQL over a data folder and any named Spark results."""
     with duckdb.connect() as connection:
-        for name, table in GIVEN_TABLES.items():
-            path = Path(folder, table.file_name)
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if (name := path.stem) in sql:
                 files = f"{path}/*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
         for name, result in results.items():
