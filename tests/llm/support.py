@@ -3,9 +3,6 @@
 import random
 from contextlib import contextmanager
 
-import duckdb
-import pyarrow as pa
-
 from tests.support import frame
 
 DOCUMENTS = "doc_id bigint, text string"
@@ -37,13 +34,6 @@ def prose(seed, count):
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
-def over_table(folder, name, sql):
-    """The result of DuckDB SQL over one table of a data folder."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{folder}/{name}.parquet')")
-        return pa.table(connection.sql(sql))
-
-
 @contextmanager
 def configured(spark, **settings):
     """Session settings for a block, named without ``spark.sql.`` and with ``_`` for dots."""

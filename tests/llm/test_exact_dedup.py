@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailtide.llm import jobs, jobs_sql
 from mailtide.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from tests.llm.support import documents, over_table, runs_python
-from tests.support import assert_same_rows, records, tuples
+from tests.llm.support import documents, runs_python
+from tests.support import assert_same_rows, query, records, tuples
 
 LONG = "many words " * 100_000
 ODD_ROWS = [
@@ -73,5 +73,5 @@ def test_an_empty_table(spark):
 
 def test_job_equals_sql_without_python(spark, sample_tables):
     result = jobs.exact_copies(spark, sample_tables)
-    assert_same_rows(result, over_table(sample_tables, "documents", jobs_sql.EXACT_COPIES))
+    assert_same_rows(result, query(sample_tables, jobs_sql.EXACT_COPIES))
     assert not runs_python(result)

@@ -11,8 +11,8 @@ from mailtide.llm import jobs, jobs_sql
 from mailtide.llm.batches import whole_groups
 from mailtide.llm.fm_index import FMIndex, WaveletTree
 from mailtide.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import configured, documents, over_table, words
-from tests.support import assert_same_rows, physical_plan, records
+from tests.llm.support import configured, documents, words
+from tests.support import assert_same_rows, physical_plan, query, records
 
 
 def brute_force(rows, window):
@@ -120,5 +120,5 @@ def test_clashing_columns_and_an_empty_table(spark):
 def test_job_equals_sql_and_shuffles_the_texts_once(spark, small_tables):
     with configured(spark, autoBroadcastJoinThreshold=-1):
         result = jobs.repeated_passages(spark, small_tables)
-        assert_same_rows(result, over_table(small_tables, "documents", jobs_sql.REPEATED_PASSAGES))
+        assert_same_rows(result, query(small_tables, jobs_sql.REPEATED_PASSAGES))
     assert "ReusedExchange [doc_id" in physical_plan(result)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from mailtide.llm import jobs, jobs_sql
 from mailtide.llm.mtree import MTree
 from mailtide.llm.vector_search import quantise, top_inner_products
-from tests.llm.support import over_table
-from tests.support import assert_same_rows, records, tuples
+from tests.support import assert_same_rows, query, records, tuples
 
 
 def table(spark, rows, kind="long"):
@@ -16,10 +15,10 @@ def table(spark, rows, kind="long"):
 
 
 def brute_force(vectors, asked, k):
-    for query in asked:
-        scores = (vectors @ vectors[query]).tolist()
-        others = sorted((-score, id_) for id_, score in enumerate(scores) if id_ != query)
-        yield from ((query, rank, id_, -low) for rank, (low, id_) in enumerate(others[:k], 1))
+    for own in asked:
+        scores = (vectors @ vectors[own]).tolist()
+        others = sorted((-score, id_) for id_, score in enumerate(scores) if id_ != own)
+        yield from ((own, rank, id_, -low) for rank, (low, id_) in enumerate(others[:k], 1))
 
 
 def clustered(rng):
@@ -41,7 +40,7 @@ def test_the_tree_equals_brute_force(make):
     vectors = make(np.random.default_rng(0))
     asked = np.arange(0, len(vectors), 37)
     hits = MTree(np.arange(len(vectors)), vectors).search(asked, vectors[asked], 5)
-    expected = [(query, id_, score) for query, _, id_, score in brute_force(vectors, asked, 5)]
+    expected = [(own, id_, score) for own, _, id_, score in brute_force(vectors, asked, 5)]
     assert list(zip(asked[hits.query], hits.row, hits.score)) == expected
 
 
@@ -94,5 +93,5 @@ def test_fractions_and_empty_tables(spark):
 
 
 def test_job_equals_sql(spark, sample_tables):
-    expected = over_table(sample_tables, "embeddings", jobs_sql.NEAREST_VECTORS)
+    expected = query(sample_tables, jobs_sql.NEAREST_VECTORS)
     assert_same_rows(jobs.nearest_vectors(spark, sample_tables), expected)
