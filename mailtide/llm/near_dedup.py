@@ -7,8 +7,9 @@ expanded into its pairs:
 1. Every node is verified against the first node of each of its buckets. That is linear, and joins
    most of a group of copies, however large.
 2. In buckets that still hold several classes, the nodes outside the largest class are verified
-   against all the others, so that no link is lost. This runs in tiles of bounded size, each of
-   which returns only the links that join classes.
+   against all the others, so that no link is lost. ``pair_pruning`` first rules out the pairs that
+   can't reach the threshold. The rest runs in tiles of bounded size, each of which returns only the
+   links that join classes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from mailtide.llm.batches import list_array, run_bounds, struct_array, text_udf, whole_groups
 from mailtide.llm.cluster import stage
 from mailtide.llm.components import connected_components, relabel
+from mailtide.llm.pair_pruning import prune_groups
 from mailtide.llm.probminhash import Shingles, band_keys, probability_jaccard, similarity_bound
 from mailtide.llm.rows import ROW_KEY, keep_rows, row_key
 
@@ -92,7 +94,9 @@ def _classify(docs: DataFrame, likeness: Likeness) -> DataFrame:
         .select("node", "text")
     )
     joined_first = connected_components(_verify(_around_firsts(members), texts, likeness))
-    joined_later = connected_components(_verify(_unsettled(members, joined_first), texts, likeness))
+    unsettled = _unsettled(members, joined_first)
+    hopeful = prune_groups(unsettled, texts, likeness.threshold - ROUNDING, likeness.shingle_words)
+    joined_later = connected_components(_verify(hopeful, texts, likeness))
 
     labels = nodes.select("digest", F.col("node").alias("label"))
     labels = relabel(relabel(labels, "label", joined_first), "label", joined_later)
@@ -171,7 +175,7 @@ def _verify(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     partners = F.sequence(F.lit(0), F.when(probes, probing + resting).otherwise(probing) - 1)
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return (
-        groups.join(stage(layouts), "group")
+        groups.join(stage(layouts.where(probing > 0)), "group")
         .join(texts, "node")
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mailtide.llm import jobs
 from mailtide.llm.components import connected_components
 from mailtide.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
+from mailtide.llm.pair_pruning import prune_groups
 from mailtide.llm.probminhash import Shingles, probability_jaccard, similarity_bound
 from tests.llm.support import configured, documents, words
 from tests.support import frame, records, tuples
@@ -44,6 +45,11 @@ def edited(base, edits, rng):
     return " ".join(f"x{rng.random()}" if at in changed else word for at, word in enumerate(base))
 
 
+def page(number, own_words):
+    """A template of 100 shingles, followed by words that no other page has."""
+    return " ".join([*words(0, 104), *(f"p{number}w{at}" for at in range(own_words))])
+
+
 def test_exact_similarity_and_its_bound():
     rng = np.random.default_rng(0)
     for _ in range(50):
@@ -88,6 +94,34 @@ def test_classes_equal_brute_force_around_the_threshold(spark, likeness):
         assert tuples(result.select("doc_id", "class_id")) == brute_force(rows)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(spark):
+    own_words = {
+        "far apart": [40] * 50,
+        "just short": [14] * 50,
+        "around one": [5] + [14] * 50 + [24] * 10,
+    }
+    pages = [(group, count) for group, counts in own_words.items() for count in counts]
+    rows = [(group, node, 100, True, page(node, own)) for node, (group, own) in enumerate(pages)]
+    table = frame(spark, "group string, node bigint, size int, probes boolean, text string", rows)
+    texts = table.select("node", "text").repartition(5)
+    left = prune_groups(table.drop("text"), texts, threshold=0.8, shingle_words=5)
+    assert tuples(left.groupBy("group", "probes").count()) == [
+        ("around one", False, 50),
+        ("around one", True, 1),
+    ]
+
+
+def test_links_among_pages_of_one_template_survive_pruning(spark):
+    # The last page reaches the one with 23 words of its own at exactly 0.8, and none with 24.
+    own_words = [30] * 15 + [24] * 15 + [23, 18, 14, 14, 2]
+    rows = [(number, page(number, count)) for number, count in enumerate(own_words)]
+    rows += [(100, page(100, 60)), (101, page(100, 100))]
+    expected = brute_force(rows)
+    assert len({label for _, label in expected}) == 32
+    result = near_duplicate_classes(documents(spark, rows), Likeness(bands=12, band_size=1))
+    assert tuples(result.select("doc_id", "class_id")) == expected
+
+
 def test_odd_rows(spark):
     base, long = words(0, 104), words(1, 200_000)
     rows = [
