@@ -56,6 +56,15 @@ def drop_exact_duplicates(
     return keep_rows(docs, _judged(docs, normalise, F.xxhash64, ROWS_PER_SALT).where("kept"))
 
 
+def salt_count(copies: Column, rows_per_salt: int, tasks: int) -> Column:
+    """Over how many salts a digest's copies are spread.
+
+    A salt lists its members in one row, and all its digest's winners meet in one task. Once every
+    task has a salt, their number follows the square root of the copies, which keeps both small.
+    """
+    return F.least(F.ceil(copies / rows_per_salt), F.greatest(F.lit(tasks), F.ceil(F.sqrt(copies))))
+
+
 def _judged(
     docs: DataFrame,
     normalise: Callable[[Column], Column],
@@ -87,7 +96,7 @@ def _judged(
 
 def _merge_by_salt(rows: DataFrame, rows_per_salt: int) -> DataFrame:
     """The first two steps. A task's copies share a salt, so partial aggregation merges them all."""
-    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(shuffle_width(rows.sparkSession)))
+    salts = salt_count(F.col("count"), rows_per_salt, shuffle_width(rows.sparkSession))
     frequent = stage(
         rows.groupBy("digest")
         .count()

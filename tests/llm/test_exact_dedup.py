@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailtide.llm import jobs, jobs_sql
-from mailtide.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from mailtide.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, salt_count
 from tests.llm.support import documents, runs_python
 from tests.support import assert_same_rows, query, records, tuples
 
@@ -75,3 +75,8 @@ def test_job_equals_sql_without_python(spark, sample_tables):
     result = jobs.exact_copies(spark, sample_tables)
     assert_same_rows(result, query(sample_tables, jobs_sql.EXACT_COPIES))
     assert not runs_python(result)
+
+
+def test_neither_a_salt_nor_its_winners_grow_like_the_copies(spark):
+    salts = [salt_count(F.lit(copies), 1000, tasks=200) for copies in (2500, 10**6, 10**10)]
+    assert tuple(spark.range(1).select(salts).first()) == (3, 1000, 100_000)
