@@ -67,13 +67,13 @@ LICENCES = {
     ),
 }
 
-# The full names and versions under which the GNU licences appear in their standard file header.
+# The full names, versions and dates that the GNU licences give in their file header and title.
 GNU_HEADERS = {
-    "LGPL-2.1": ("Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("Lesser General Public License", "3"),
-    "GPL-2.0": ("General Public License", "2"),
-    "GPL-3.0": ("General Public License", "3"),
-    "AGPL-3.0": ("Affero General Public License", "3"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
+    "GPL-2.0": ("General Public License", "2", "June 1991"),
+    "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
 }
 GNU_GRANT = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the"
@@ -109,11 +109,16 @@ TEXT_SENTENCES = {
     " of merchantability and fitness for a particular purpose are disclaimed.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not'
     " use this file except in compliance with the License.",
+    "apache-title": "Apache License.",
+    "apache-edition": "Version 2.0, January 2004.",
+    "apache-terms": "Terms and conditions for use, reproduction, and distribution.",
     "gnu-no-warranty": "This program is distributed in the hope that it will be useful, but without"
     " any warranty; without even the implied warranty of merchantability or fitness for a"
     " particular purpose.",
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License,"
     " v. 2.0.",
+    "mpl-title": "Mozilla Public License Version 2.0.",
+    "definitions": "Definitions.",
     "unlicense-release": "This is free and unencumbered software released into the public domain.",
     "unlicense-grant": "Anyone is free to copy, modify, publish, use, compile, sell, or distribute"
     " this software, either in source code form or as a compiled binary, for any purpose,"
@@ -127,10 +132,12 @@ TEXT_RULES = (
     Rule("BSD-2-Clause", "permissive", (*BSD_CLAUSES, "bsd-disclaimer"), gap=0),
     Rule("BSD-3-Clause", "permissive", (*BSD_CLAUSES, "bsd-no-endorsement"), gap=0),
     Rule("Apache-2.0", "permissive", ("apache-grant",)),
+    Rule("Apache-2.0", "permissive", ("apache-title", "apache-edition", "apache-terms")),
     Rule("MPL-2.0", "copyleft", ("mpl-grant",)),
+    Rule("MPL-2.0", "copyleft", ("mpl-title", "definitions"), gap=0),
     Rule("All-Rights-Reserved", "proprietary", ("rights-reserved",)),
 )
-CUES = ("under", "spdx", "rights", "permission", "redistribution", "unencumbered", "mozilla")
+CUES = tuple("under spdx rights permission redistribution unencumbered mozilla apache gnu".split())
 
 
 def _standard_catalogue() -> Catalogue:
@@ -140,10 +147,14 @@ def _standard_catalogue() -> Catalogue:
         notice = f"{licence.lower()}-notice"
         sentences[notice] = [f"Licensed under {name}." for name in (licence, *names)]
         rules.append(Rule(licence, category, (notice,)))
-    for licence, (name, version) in GNU_HEADERS.items():
+    for licence, (name, version, date) in GNU_HEADERS.items():
         grant = f"{licence.lower()}-grant"
         sentences[grant] = [GNU_GRANT.format(name=name, version=version)]
         rules.append(Rule(licence, "copyleft", (grant, "gnu-no-warranty")))
+        headings = f"GNU {name}", f"Version {version}, {date}"
+        title = {line.lower().replace(",", "").replace(" ", "-"): [f"{line}."] for line in headings}
+        sentences.update(title)
+        rules.append(Rule(licence, "copyleft", tuple(title), gap=0))
     return Catalogue(sentences, rules, CUES)
 
 

@@ -26,6 +26,9 @@ SENTENCE_END = r"""[.!?](?<!\bv\.)["')\]]*(?:\s|$)|:(?<=conditions:|met:)"""
 LINE_END = r"[\r\n]"
 # A line without letters or digits, or a line that states a copyright.
 PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n|(?:copyright|©)[ (c)©]*+\d{4}[^\n.]*"
+SPDX_TAG = "spdx-license-identifier:"
+# A word that joins the identifiers of an SPDX expression.
+SPDX_OPERATOR = rf" (?:or|and|with) (?<={SPDX_TAG}[\w ().+-]{{1,200}})"
 
 # Applied in order to a lower-case sentence, by Spark for texts and by Python for the catalogue.
 REWRITES = (
@@ -51,8 +54,8 @@ def scan_licences(docs: DataFrame, catalogue: Catalogue = STANDARD_CATALOGUE) ->
 
     Both lists are sorted and free of repeats; the second names the sentences of the rules that
     matched. "All rights reserved" heads many open licences, so it decides the category only where
-    it stands alone. A text without a licence, or a null or empty one, gets empty lists and a null
-    category.
+    it stands alone. Every licence of an SPDX expression counts, even where it offers a choice. A
+    text without a licence, or a null or empty one, gets empty lists and a null category.
     """
     names = constant(_sentence_names(catalogue), "map<string,string>")
     nothing = constant({"licences": [], "licence_sentences": []}, FINDINGS)
@@ -65,7 +68,12 @@ def scan_licences(docs: DataFrame, catalogue: Catalogue = STANDARD_CATALOGUE) ->
         has_cue = reduce(or_, map(text.contains, catalogue.cues or [""]))
         return F.when(has_cue, let(matched, _findings)).otherwise(nothing)
 
-    return with_fields(docs, let(F.lower("text"), scan))
+    return with_fields(docs, let(let(F.lower("text"), _one_identifier_per_line), scan))
+
+
+def _one_identifier_per_line(text: Column) -> Column:
+    parted = F.regexp_replace(text, SPDX_OPERATOR, f"\n{SPDX_TAG} ")
+    return F.when(text.contains(SPDX_TAG), parted).otherwise(text)
 
 
 def _sentence_names(catalogue: Catalogue) -> dict[str, str]:

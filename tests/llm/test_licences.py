@@ -91,3 +91,23 @@ def test_job_equals_a_plain_search_without_python(spark, sample_tables):
         for row in records(jobs.read_table(spark, sample_tables, "documents"))
     }
     assert {row["doc_id"]: row["licences"] for row in records(result)} == expected
+
+
+def test_spdx_expressions_and_the_titles_of_licence_files(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\ncode": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-or-later WITH Some-exception) AND ISC */": [
+            "GPL-2.0",
+            "ISC",
+        ],
+        "# SPDX-License-Identifier: ISC\nThey studied at Oxford or MIT": ["ISC"],
+        "  GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n": ["GPL-2.0"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\r\nVersion 3, 29 June 2007": ["LGPL-3.0"],
+        "Version 3, 29 June 2007\nGNU General Public License": [],
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\n\n"
+        "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION": ["Apache-2.0"],
+        "Mozilla Public License Version 2.0\n=====\n\n1. Definitions\n-----": ["MPL-2.0"],
+        "Apache License\nMozilla Public License Version 2.0": [],
+    }
+    found = records(scan_licences(documents(spark, list(cases))))
+    assert {row["text"]: row["licences"] for row in found} == cases
