@@ -97,7 +97,7 @@ def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training
     stage it first. The two fits run side by side, and checkpoint to the shared folder as they go.
     """
     fitted_rows = _fitted_rows(split, training)
-    scaling = fit_scaling(fitted_rows, training.features)
+    scaling = fit_scaling(split.where(~F.col("is_test")), training.features)
     # Without the cut, each of MLlib's thousand stages would carry the whole query plan.
     vectors = checkpoint(fitted_rows.select(assemble_features(scaling), *LABELS))
 
@@ -153,6 +153,6 @@ def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
 
     rows = split.where(is_fitted).select(*training.features, *LABELS)
     tasks = tasks_per_pass(split.sparkSession, fitted_rows)
-    if rows.rdd.getNumPartitions() < tasks:
-        return rows.repartition(tasks, *rows.columns)
-    return rows.coalesce(tasks)
+    # Splits of a file can be empty, and every pass waits for its fullest task. Once sorted,
+    # neighbouring rows mostly take the same branches.
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
