@@ -132,7 +132,7 @@ def _around_firsts(members: DataFrame) -> DataFrame:
         "size",
         F.col("node").alias("label"),
         (F.col("node") == F.col("first")).alias("probes"),
-    )
+    ).distinct()
 
 
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def _verify(groups: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFram
     def blocks_for(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("size")).otherwise(0)) / likeness.block_words)
 
-    groups = stage(groups.distinct())
+    groups = stage(groups)
     probes, probing, resting = F.col("probes"), F.col("probing"), F.col("resting")
     layouts = groups.groupBy("group").agg(
         blocks_for(probes).alias("probing"), blocks_for(~probes).alias("resting")

@@ -1,9 +1,9 @@
 """Ruling out pairs of texts by their private shingles, without comparing them.
 
 Pages made from one template share buckets without being near copies, and comparing them pair by
-pair would be quadratic. But a shingle that only one text has counts against all of that text's
-pairs. One aggregation finds each text's shared ``mass``, and two masses bound a similarity from
-above. The bound is exact, so no link is lost.
+pair would be quadratic. But only pairs from different classes matter, and a shingle that a single
+class has counts against all of those. Two aggregations bound the ``mass`` that each text shares
+with other classes, and two masses bound a similarity from above, so no link is lost.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailtide.llm.batches import portions
+from mailtide.llm.batches import portions, run_bounds
 from mailtide.llm.cluster import ship_library, stage
-from mailtide.llm.probminhash import Shingles
+from mailtide.llm.probminhash import HASH_BITS, Shingles
 
-HOLDINGS = "shingle long, node long, share double"
+HOLDINGS = "label long, shingle long, node long, share double"
+# Private shares are subtracted a little short, so that rounding never lowers a large class's bound.
+DEDUCTED = 1 - 1e-9
 
 
 def prune_groups(
@@ -28,9 +30,10 @@ def prune_groups(
 ) -> DataFrame:
     """The rows of ``groups`` that can still be linked, with as little probing as will do.
 
-    ``groups`` has ``group``, ``node``, ``size`` and ``probes``, and asks for each node that probes
-    to be compared with all of its group. ``texts`` has each ``node`` with its ``text``. Of the
-    pairs asked for, all that reach the threshold are asked for by the result too.
+    ``groups`` has ``group``, ``node``, ``size``, ``probes`` and the ``label`` of the node's class.
+    It asks for each node that probes to be compared with those of its group that have another
+    label. ``texts`` has each ``node`` with its ``text``. Of the pairs asked for, all that reach the
+    threshold are asked for by the result too, which has no row twice.
 
     Every such pair has a node whose mass would suffice against an equal one. These nodes probe in
     place of the given ones wherever they are less text.
@@ -40,10 +43,9 @@ def prune_groups(
         return left * right >= threshold * (left + right - left * right)
 
     groups = stage(groups.distinct())
-    private = stage(_private_masses(texts.join(groups, "node", "left_semi"), shingle_words))
-    mass, probes = 1 - F.coalesce("private", F.lit(0.0)), F.col("probes")
+    mass, probes = F.col("mass"), F.col("probes")
     leads = can_reach(mass, mass)
-    hopeful = groups.join(private, "node", "left").where(mass >= threshold)
+    hopeful = _with_masses(groups, texts, shingle_words).where(mass >= threshold)
     outlook = hopeful.groupBy("group").agg(
         F.max(mass).alias("best"),
         F.max(F.when(probes, mass)).alias("best_probing"),
@@ -58,31 +60,66 @@ def prune_groups(
     )
 
 
-def _private_masses(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Per ``node``, the sum of its shares of the shingles that no other has."""
-    ship_library(texts.sparkSession)
+def _with_masses(groups: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Add the lower of two bounds on the ``mass`` that a node shares with other classes.
+
+    One leaves out the shingles that no other node has, and suits texts with edits of their own. The
+    other sums the highest shares of what the class has in common with others, and suits texts whose
+    own words recur in their near copies.
+    """
+    labelled = texts.join(groups.select("node", "label").distinct(), "node")
+    balances = stage(_balances(labelled, shingle_words))
+    by_node = balances.dropna().select("node", (1 + F.col("share")).alias("node_mass"))
+    by_class = stage(balances.groupBy("label").agg(F.sum("share").alias("class_mass")))
     return (
+        groups.join(by_node, "node", "left")
+        .join(by_class, "label")
+        .select(*groups.columns, F.least("node_mass", "class_mass", F.lit(1.0)).alias("mass"))
+    )
+
+
+def _balances(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Rows whose ``share`` sums, per ``label``, to all of its shingles less its private ones.
+
+    What is private to a single ``node`` is deducted in a row that names it.
+    """
+    ship_library(texts.sparkSession)
+    share, alone = F.max("share").alias("share"), F.count("*") == 1
+    held = (
         texts.mapInArrow(partial(_holdings, shingle_words=shingle_words), HOLDINGS)
-        .groupBy("shingle")
-        .agg(F.count("*").alias("rows"), *(F.max(name).alias(name) for name in ("node", "share")))
-        .where("rows = 1")
-        .groupBy("node")
-        .agg(F.sum("share").alias("private"))
+        .groupBy("label", "shingle")
+        .agg(F.when(alone, F.max("node")).alias("node"), share)
+    )
+    private = (
+        held.groupBy("shingle")
+        .agg(alone.alias("alone"), *(F.max(name).alias(name) for name in ("label", "node")), share)
+        .where("alone")
+    )
+    return (
+        private.select("label", "node", (-F.col("share")).alias("share"))
+        .unionByName(held.select("label", "node", "share"))
+        .groupBy("label", F.when(F.col("share") < 0, F.col("node")).alias("node"))
+        .agg(F.sum("share").alias("share"))
     )
 
 
 def _holdings(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
-    """Each shingle of a portion once, with a holder and its share, or 0 if there are several."""
+    """Each class's shingles once per portion, with the highest share and any sole holder."""
     for batch in batches:
         for rows in portions(batch["text"]):
-            shingles = Shingles(batch["text"][rows], shingle_words)
-            hashes, first, holders = np.unique(
-                shingles.hashes, return_index=True, return_counts=True
-            )
+            part = batch[rows]
+            shingles = Shingles(part["text"], shingle_words)
+            classes = part["label"].dictionary_encode().indices.to_numpy().astype(np.uint64)
+            keys = classes[shingles.text_of] << HASH_BITS | shingles.hashes
+            order = np.argsort(keys)
+            runs = run_bounds(keys[order])
+            first = order[runs[:-1]]
+            holder = shingles.text_of[first]
             yield pa.record_batch(
                 {
-                    "shingle": hashes.view(np.int64),
-                    "node": batch["node"][rows].take(shingles.text_of[first]),
-                    "share": shingles.shares[first] * (holders == 1),
+                    "label": part["label"].take(holder),
+                    "shingle": shingles.hashes[first].view(np.int64),
+                    "node": part["node"].take(pa.array(holder, mask=np.diff(runs) > 1)),
+                    "share": np.maximum.reduceat(shingles.shares[order], runs[:-1]),
                 }
             )

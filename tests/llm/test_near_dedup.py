@@ -50,6 +50,14 @@ def page(number, own_words):
     return " ".join([*words(0, 104), *(f"p{number}w{at}" for at in range(own_words))])
 
 
+def pruned(spark, rows):
+    """What pruning leaves of (group, label, text) rows, which all probe and are numbered from 0."""
+    schema = "node bigint, size int, probes boolean, group string, label bigint, text string"
+    table = frame(spark, schema, [(node, 100, True, *row) for node, row in enumerate(rows)])
+    texts = table.select("node", "text").repartition(5)
+    return prune_groups(table.drop("text"), texts, threshold=0.8, shingle_words=5)
+
+
 def test_exact_similarity_and_its_bound():
     rng = np.random.default_rng(0)
     for _ in range(50):
@@ -101,16 +109,47 @@ def test_pages_of_one_template_are_not_compared_with_each_other(spark):
         "around one": [5] + [14] * 50 + [24] * 10,
     }
     pages = [(group, count) for group, counts in own_words.items() for count in counts]
-    rows = [(group, node, 100, True, page(node, own)) for node, (group, own) in enumerate(pages)]
-    table = frame(spark, "group string, node bigint, size int, probes boolean, text string", rows)
-    texts = table.select("node", "text").repartition(5)
-    left = prune_groups(table.drop("text"), texts, threshold=0.8, shingle_words=5)
+    left = pruned(spark, [(group, n, page(n, own)) for n, (group, own) in enumerate(pages)])
     assert tuples(left.groupBy("group", "probes").count()) == [
         ("around one", False, 50),
         ("around one", True, 1),
     ]
 
 
+def test_pages_with_near_copies_of_their_own_are_not_compared_either(spark):
+    own_words = {"just short": [14] * 30, "around one": [2, 18, 18, 30, 30]}
+    pages = [(group, count) for group, counts in own_words.items() for count in counts]
+    rows = [
+        (group, label, f"{page(label, own)} version{version}")
+        for label, (group, own) in enumerate(pages)
+        for version in range(2 + label % 7)
+    ]
+    assert tuples(pruned(spark, rows).select("group", "label", "probes").distinct()) == [
+        ("around one", 30, True),
+        ("around one", 31, False),
+        ("around one", 32, False),
+    ]
+
+
+def test_pruning_keeps_every_similar_pair_from_different_classes(spark):
+    rng = random.Random(2)
+    bases = [page(number, rng.randint(2, 30)).split() for number in range(25)]
+    rows = [
+        ("all", rng.choice([number, number, 99]), edited(base, rng.randint(0, 1), rng))
+        for number, base in enumerate(bases)
+        for _ in range(3)
+    ]
+    probes = dict(tuples(pruned(spark, rows).select("node", "probes")))
+    shingles = [weights(text) for _, _, text in rows]
+    similar = [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if rows[a][1] != rows[b][1] and similarity(shingles[a], shingles[b]) >= 0.8
+    ]
+    assert similar and len(probes) < len(rows)
+    assert all({a, b} <= probes.keys() and (probes[a] or probes[b]) for a, b in similar)
+
+
 def test_links_among_pages_of_one_template_survive_pruning(spark):
     # The last page reaches the one with 23 words of its own at exactly 0.8, and none with 24.
     own_words = [30] * 15 + [24] * 15 + [23, 18, 14, 14, 2]
