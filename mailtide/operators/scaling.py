@@ -38,25 +38,24 @@ def feature_statistics(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     MLlib's scaler isn't used because it takes the sample deviation.
     """
-    statistics = []
-    for feature in features:
-        value = finite_or_zero(feature)
-        # Float error can give a constant a tiny deviation, which dividing would blow up.
-        varies = F.min(value) < F.max(value)
-        is_huge = F.max(F.abs(value)) > HUGE
-        mean, deviation = (
-            F.when(is_huge, measure(value / LARGER_UNIT) * LARGER_UNIT).otherwise(measure(value))
-            for measure in (F.avg, F.stddev_pop)
-        )
-        statistics.append(
-            F.struct(
-                F.lit(feature).alias("feature"),
-                F.when(varies, mean).otherwise(F.min(value)).alias("mean"),
-                F.when(varies, deviation).otherwise(0.0).alias("deviation"),
-            )
-        )
-    fitted = rows.agg(F.array(*statistics).alias("statistics")).select(F.inline("statistics"))
-    return fitted.where(F.col("mean").isNotNull())
+    value = F.col("value")
+    # Float error can give a constant a tiny deviation, which dividing would blow up.
+    varies = F.min(value) < F.max(value)
+    is_huge = F.max(F.abs(value)) > HUGE
+    mean, deviation = (
+        F.when(is_huge, measure(value / LARGER_UNIT) * LARGER_UNIT).otherwise(measure(value))
+        for measure in (F.avg, F.stddev_pop)
+    )
+    # A set of aggregates for each feature would be too wide for whole-stage code generation.
+    values = F.posexplode(F.array(*map(finite_or_zero, features))).alias("position", "value")
+    by_feature = rows.select(values).groupBy("position")
+    statistics = by_feature.agg(
+        F.lit(list(features))[F.col("position")].alias("feature"),
+        F.when(varies, mean).otherwise(F.min(value)).alias("mean"),
+        F.when(varies, deviation).otherwise(0.0).alias("deviation"),
+    )
+    # The limit drops nothing, and spares the sort a shuffle of its own.
+    return statistics.orderBy("position").limit(len(features)).drop("position")
 
 
 def scales_from(statistics: DataFrame) -> list[FeatureScale]:
