@@ -22,7 +22,8 @@ NUMERIC_TYPES = {"bigint": pa.int64(), "double": pa.float64()}
 def read_sqlite(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """A table with its declared schema, where each task reads one range of ids.
 
-    The file is opened read-only. A value that doesn't fit its column's type fails the query.
+    Every task opens the file read-only, so on a cluster all machines must have its path mounted. A
+    value that doesn't fit its column's type fails the query.
     """
     address = f"{Path(path).resolve().as_uri()}?mode=ro"
     (key,) = table.key
