@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mailtide.functions.columns import constant
@@ -16,35 +16,48 @@ from mailtide.session import shuffle_width
 # Busy keys are found from a sample. It decides only where rows are joined, never which.
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 20
+LARGEST_KEYS = 10_000
 PIECES_PER_TASK = 8
+# A task sorts or hashes all its rows, so a larger table gets more tasks and not larger ones.
+ROWS_PER_TASK = 400_000
 
 
 class KeyProbe:
-    """Finds a table's busy keys for any number of joins, in one scan and only once it is asked."""
+    """Finds a table's size and busy keys for any joins, in one scan and only once it is asked."""
 
     def __init__(self, rows: DataFrame, *joins: str | Sequence[str]) -> None:
-        self._rows = rows
+        self.rows = rows
         self._joins = [_names(keys) for keys in joins]
-        self._tasks = shuffle_width(rows.sparkSession)
 
     def busy(self, keys: Sequence[str]) -> dict[int, int]:
         """The hash of each key that would fill half a task, with the pieces to split it in."""
         number = self._joins.index(list(keys))
         counts = {key_hash: count for join, key_hash, count in self._largest if join == number}
-        per_task = counts.pop(None, 0) / self._tasks
+        per_task = counts.pop(None, 0) / max(self._tasks, shuffle_width(self.rows.sparkSession))
         return {
             key_hash: math.ceil(PIECES_PER_TASK * count / per_task)
             for key_hash, count in counts.items()
             if count >= max(per_task / 2, MIN_PROBE_HITS)
         }
 
+    def spread(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Deal rows by key to as many tasks as the table needs, if that is over one per core."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(self._tasks, *keys) if self._tasks > cores else rows
+
+    @cached_property
+    def _tasks(self) -> int:
+        totals = (count for join, key_hash, count in self._largest if (join, key_hash) == (0, None))
+        return math.ceil(sum(totals) / PROBE_FRACTION / ROWS_PER_TASK)
+
     @cached_property
     def _largest(self) -> list[Row]:
-        """The totals and the largest keys. At most two keys per task can fill half of one."""
+        """The totals and the largest keys."""
         hashes = F.posexplode(F.array(*(F.xxhash64(*keys) for keys in self._joins)))
-        sample = self._rows.sample(PROBE_FRACTION, seed=0).select(hashes.alias("join", "key_hash"))
-        counts = sample.rollup("join", "key_hash").count().orderBy(F.desc("count"), "key_hash")
-        return counts.take(len(self._joins) * (2 * self._tasks + 1) + 1)
+        sample = self.rows.sample(PROBE_FRACTION, seed=0).select(hashes.alias("join", "key_hash"))
+        counts = sample.rollup("join", "key_hash").count().where(F.col("count") >= MIN_PROBE_HITS)
+        most = max(2 * shuffle_width(self.rows.sparkSession), LARGEST_KEYS)
+        return counts.orderBy(F.desc("count"), "key_hash").take(len(self._joins) * (most + 1) + 1)
 
 
 def balanced_join(
@@ -74,7 +87,7 @@ def balanced_join(
         probe = KeyProbe(facts if probe is None else probe, keys)
     busy = probe.busy(keys)
     if not busy:
-        return facts.join(lookup, keys, how)
+        return probe.spread(facts, keys).join(probe.spread(lookup, keys), keys, how)
 
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
@@ -84,7 +97,33 @@ def balanced_join(
     pieces = F.when(key_hash.isin(*busy), pieces_by_hash[key_hash]).otherwise(1)
     split = facts.withColumn("_piece", F.pmod(F.xxhash64(*_names(spread_by)), pieces).cast("int"))
     copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return split.join(copied, [*keys, "_piece"], how).drop("_piece")
+    keys = [*keys, "_piece"]
+    return probe.spread(split, keys).join(probe.spread(copied, keys), keys, how).drop("_piece")
+
+
+def balanced_aggregate(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merges: Mapping[str, Callable[[str], Column]],
+    probe: KeyProbe,
+) -> DataFrame:
+    """Group by all columns but those of ``merges``, for ``keys`` nearly as many as the rows.
+
+    Spark would first aggregate each input split, in a hash table as large as the split that saves
+    next to nothing. Here only the busy keys are, and the other rows go straight to tasks of bounded
+    size. Each merge must give the same when applied to its own results, as sum, min and max do.
+    """
+
+    def merged(part: DataFrame) -> DataFrame:
+        groups = part.groupBy(*(name for name in part.columns if name not in merges))
+        return groups.agg(*(merge(name).alias(name) for name, merge in merges.items()))
+
+    if _fits_broadcast(probe.rows):
+        return merged(rows)
+    if busy := probe.busy(keys):
+        is_busy = F.xxhash64(*keys).isin(*busy)
+        rows = rows.where(~is_busy).unionByName(merged(rows.where(is_busy)))
+    return merged(probe.spread(rows, keys))
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) -> DataFrame:

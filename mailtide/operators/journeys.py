@@ -15,7 +15,7 @@ from mailtide.functions.events import CLICK, OPEN, SENT, is_type, sums, time_of
 from mailtide.functions.numbers import rate
 from mailtide.operators.engagement import segment_members
 from mailtide.operators.features import filter_trainable_events
-from mailtide.operators.joins import balanced_join
+from mailtide.operators.joins import KeyProbe, balanced_aggregate, balanced_join
 from mailtide.settings import DEFAULTS
 
 MAIL = ["recipient_id", "campaign_id"]
@@ -39,20 +39,22 @@ def first_responses(
     ``row_id`` tells a mail's events apart, so that a busy mail can be split over tasks.
     """
     steps = journey_events(events)
-    sends = steps.where(is_type(SENT)).groupBy(MAIL).agg(F.min("event_time").alias("sent_time"))
+    probe = KeyProbe(steps, MAIL)
+    sent = steps.where(is_type(SENT)).select(*MAIL, F.col("event_time").alias("sent_time"))
+    sends = balanced_aggregate(sent, MAIL, {"sent_time": F.min}, probe)
     responses = steps.where(is_type(OPEN, CLICK))
     counts = F.col("event_time") >= F.col("sent_time")
     if within_hours is not None:
         counts &= F.col("event_time") <= times.add_hours("sent_time", within_hours)
-    return (
-        balanced_join(responses, sends, MAIL, "right", spread_by=row_id)
-        .groupBy(*MAIL, "sent_time")
-        .agg(
-            F.min(F.when(counts, time_of(OPEN))).alias("first_open_time"),
-            F.min(F.when(counts, time_of(CLICK))).alias("first_click_time"),
-            F.max(F.when(counts, time_of(CLICK))).alias("last_click_time"),
-        )
+    timed = balanced_join(responses, sends, MAIL, "right", spread_by=row_id, probe=probe).select(
+        *MAIL,
+        "sent_time",
+        F.when(counts, time_of(OPEN)).alias("first_open_time"),
+        F.when(counts, time_of(CLICK)).alias("first_click_time"),
+        F.when(counts, time_of(CLICK)).alias("last_click_time"),
     )
+    merges = {"first_open_time": F.min, "first_click_time": F.min, "last_click_time": F.max}
+    return balanced_aggregate(timed, MAIL, merges, probe)
 
 
 def campaign_funnel(events: DataFrame, campaigns: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from mailtide.operators import engagement, journeys
 from mailtide.operators.features import training_rows
 from mailtide.operators.feed import distinct_messages, within_spans
 from mailtide.operators.joins import balanced_join, narrowed_to
@@ -127,3 +128,37 @@ def test_training_rows_read_only_the_events_and_columns_that_they_need(spark, sm
     plan = capsys.readouterr().out
     assert "In(event_type, [click,open,sent])" in plan
     assert not re.search("user_agent|ip_address|signup_date|campaign_name", plan)
+
+
+def mail_log(spark, rows):
+    """Made-up sends, opens and clicks, a fifth of which belong to one mail."""
+    return spark.range(rows).selectExpr(
+        "id AS event_id",
+        "if(id % 5 = 0, 0, id div 4 % 500) AS recipient_id",
+        "if(id % 5 = 0, 0, id div 2000) AS campaign_id",
+        "array('sent', 'open', 'click', 'open')[id % 4] AS event_type",
+        "timestampadd(MINUTE, id, TIMESTAMP_NTZ '2024-01-01') AS event_time",
+    )
+
+
+def members(spark):
+    """Some recipients are listed twice, and some not at all."""
+    return spark.range(500).selectExpr("id % 450 AS recipient_id", "string(id % 3) AS segment")
+
+
+def assert_tasks_by_recipient_grow_with_the_log(spark, monkeypatch, report):
+    expected = report(mail_log(spark, ROWS)).toArrow()
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, 8)
+    monkeypatch.setattr("mailtide.operators.joins.ROWS_PER_TASK", ROWS // tasks, raising=False)
+    assert_same_rows(report(mail_log(spark, ROWS)), expected)
+    for times in (1, 4):
+        plan = physical_plan(report(mail_log(spark, times * ROWS)))
+        dealt = re.findall(r"hashpartitioning\(recipient_id.*, (\d+)\), REPARTITION_BY_NUM", plan)
+        assert dealt and min(map(int, dealt)) >= 0.75 * times * tasks
+
+
+def test_open_delays_take_more_tasks_for_a_longer_log(spark, without_broadcast, monkeypatch):
+    def report(events):
+        return journeys.open_delay_quantiles(events, members(spark))
+
+    assert_tasks_by_recipient_grow_with_the_log(spark, monkeypatch, report)
