@@ -24,7 +24,7 @@ from mailtide.functions.events import (
 from mailtide.functions.numbers import combined_score, rate
 from mailtide.operators.audience import is_addressed
 from mailtide.operators.features import filter_trainable_events, message_features
-from mailtide.operators.joins import balanced_join, narrowed_to
+from mailtide.operators.joins import KeyProbe, balanced_aggregate, balanced_join, narrowed_to
 from mailtide.operators.ranking import top_places
 from mailtide.settings import DEFAULTS, SendPolicy
 
@@ -176,10 +176,14 @@ def campaign_segment_engagement(
     events: DataFrame, campaigns: DataFrame, recipients: DataFrame
 ) -> DataFrame:
     """Responses per campaign and segment, with ``on_target`` marking the segments aimed at."""
+    known, mail = events.where(F.col("campaign_id").isNotNull()), ["recipient_id", "campaign_id"]
+    kinds = {"opens": OPEN, "clicks": CLICK}
+    flags = (F.when(is_type(kind), 1).otherwise(0).alias(name) for name, kind in kinds.items())
+    responses = events_with_segment(known, recipients).select(*mail, "segment", *flags)
     counts = (
-        events_with_segment(events.where(F.col("campaign_id").isNotNull()), recipients)
+        balanced_aggregate(responses, mail, dict.fromkeys(kinds, F.sum), KeyProbe(known, mail))
         .groupBy("campaign_id", "segment")
-        .agg(*count_responses(), F.count_distinct("recipient_id").alias("recipients"))
+        .agg(*sums(*kinds), F.count("*").alias("recipients"))
         .join(campaigns.select("campaign_id", "target_segment"), "campaign_id")
         .withColumn("on_target", is_addressed())
         .select("campaign_id", "segment", "on_target", "opens", "clicks", "recipients")

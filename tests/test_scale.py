@@ -162,3 +162,11 @@ def test_open_delays_take_more_tasks_for_a_longer_log(spark, without_broadcast,
         return journeys.open_delay_quantiles(events, members(spark))
 
     assert_tasks_by_recipient_grow_with_the_log(spark, monkeypatch, report)
+
+
+def test_campaign_segments_take_more_tasks_for_a_longer_log(spark, without_broadcast, monkeypatch):
+    def report(events):
+        campaigns = spark.range(12).selectExpr("id AS campaign_id", "'1' AS target_segment")
+        return engagement.campaign_segment_engagement(events, campaigns, members(spark))
+
+    assert_tasks_by_recipient_grow_with_the_log(spark, monkeypatch, report)
