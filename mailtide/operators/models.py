@@ -7,18 +7,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailtide.operators.boosting import boost
 from mailtide.operators.features import LABELS
 from mailtide.operators.scaling import FeatureScale, fit_scaling
 from mailtide.operators.trees import BoostedTrees, Tree, tree_probabilities
-from mailtide.session import in_parallel, tasks_per_pass
+from mailtide.session import in_parallel
 from mailtide.settings import DEFAULTS, Training, override
 from mailtide.sources import files
-from mailtide.sources.scratch import checkpoint, work_folder
+from mailtide.sources.scratch import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -94,30 +95,33 @@ def fit_response_models(split: DataFrame, training: Training = DEFAULTS.training
     """Fit the scaling and both gradient-boosted classifiers.
 
     Rows marked ``is_test`` affect nothing that is fitted. ``split`` is read several times, so
-    stage it first. The two fits run side by side, and checkpoint to the shared folder as they go.
+    stage it first. Both models share each pass, and checkpoint to the shared folder as they go.
     """
-    fitted_rows = _fitted_rows(split, training)
-    scaling = fit_scaling(split.where(~F.col("is_test")), training.features)
-    # Without the cut, each of MLlib's thousand stages would carry the whole query plan.
-    vectors = checkpoint(fitted_rows.select(assemble_features(scaling), *LABELS))
-
-    def fit(name: str) -> list[Tree]:
-        classifier = GBTClassifier(
-            labelCol=MODEL_LABELS[name],
-            maxIter=training.trees,
-            maxDepth=training.depth,
-            maxBins=training.bins,
-            stepSize=training.learning_rate,
-            seed=training.seed,
-        )
-        return export_trees(split.sparkSession, classifier.fit(vectors))
+    (models,) = fit_models_on_each([split], training)
+    return models
+
+
+def fit_models_on_each(
+    splits: Sequence[DataFrame], training: Training = DEFAULTS.training
+) -> list[ResponseModels]:
+    """What ``fit_response_models`` gives for each split, in as many passes as one of them takes."""
 
-    trees = in_parallel(split.sparkSession, fit, MODEL_LABELS)
-    return ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
+    def prepare(split: DataFrame) -> tuple[list[FeatureScale], DataFrame]:
+        rows = _fitted_rows(split, training)
+        scaling = fit_scaling(rows, training.features)
+        return scaling, rows.select(*(scale.standardized() for scale in scaling), *LABELS)
+
+    if not splits:
+        return []
+    scalings, tables = zip(*in_parallel(splits[0].sparkSession, prepare, splits))
+    return [
+        ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
+        for scaling, trees in zip(scalings, boost(tables, len(LABELS), training))
+    ]
 
 
 def export_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
-    """A fitted model's trees, from the node table that MLlib saves, with weighted leaves."""
+    """The trees of an MLlib model fitted on ``assemble_features``, for ``ResponseModels``."""
     folder = files.TemporaryFolder(spark, work_folder(spark))
     try:
         model.save(f"{folder.path}/model")
@@ -138,7 +142,7 @@ def export_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tre
 
 
 def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
-    """The rows to fit on, in as many partitions as suit the hundreds of passes over them."""
+    """The rows to fit on, once it is clear that there are enough."""
     is_fitted = ~F.col("is_test")
     total_rows, fitted_rows, *positives = split.agg(
         F.count("*"),
@@ -147,12 +151,9 @@ def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
     ).first()
     if total_rows < training.min_rows:
         raise TooFewRows(f"Training needs {training.min_rows} rows and has {total_rows}")
+    if not fitted_rows:
+        raise TooFewRows(f"All {total_rows} rows are held out")
     for label, count in zip(LABELS, positives):
         if count in (0, fitted_rows):
             log.warning("%s has one class only, so its model will score all mails alike", label)
-
-    rows = split.where(is_fitted).select(*training.features, *LABELS)
-    tasks = tasks_per_pass(split.sparkSession, fitted_rows)
-    # Splits of a file can be empty, and every pass waits for its fullest task. Once sorted,
-    # neighbouring rows mostly take the same branches.
-    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+    return split.where(is_fitted)

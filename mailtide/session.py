@@ -48,10 +48,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def tasks_per_pass(spark: SparkSession, rows: int) -> int:
-    """How many tasks an iterative fit should have, given that two or more share the cluster."""
-    half_the_cores = spark.sparkContext.defaultParallelism // 2
-    worthwhile = min(math.ceil(rows / MIN_ROWS_PER_TASK), half_the_cores)
+def tasks_per_pass(
+    spark: SparkSession, rows: int, fits: int = 2, min_rows: int = MIN_ROWS_PER_TASK
+) -> int:
+    """How many tasks an iterative fit should have, if ``fits`` or more share the cluster."""
+    own_cores = spark.sparkContext.defaultParallelism // fits
+    worthwhile = min(math.ceil(rows / min_rows), own_cores)
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
 
 

@@ -37,7 +37,7 @@ def _require(condition: bool, problem: str) -> None:
 class Training:
     """How the open and click models are fitted.
 
-    ``bins`` is how many split points MLlib tries for each feature.
+    ``bins`` is how many ranges of each feature's values a tree may split between.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -56,6 +56,10 @@ class Training:
         _require(len(self.features) > 0, "At least one feature is needed")
         _require(len(set(self.features)) == len(self.features), "A feature is listed twice")
         _require(0 < self.test_fraction < 1, "test_fraction must lie between 0 and 1")
+        _require(self.trees >= 1, "trees must be at least 1")
+        _require(0 <= self.depth <= 30, "depth must lie between 0 and 30")
+        _require(self.bins >= 2, "bins must be at least 2")
+        _require(0 < self.learning_rate <= 1, "learning_rate must be above 0 and at most 1")
 
 
 @dataclass(frozen=True)
@@ -113,7 +117,7 @@ class Streaming:
 
 @dataclass(frozen=True)
 class Retraining:
-    """How many days' models the daily cycle fits side by side while it catches up."""
+    """How many days' models the daily cycle fits in the same passes while it catches up."""
 
     days_at_once: int = 8
 

@@ -6,6 +6,7 @@ import json
 import uuid
 from typing import Any
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -59,6 +60,22 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._created)
 
 
+class TemporaryCheckpoint:
+    """A new checkpoint, written when ``rows`` are first computed and kept until it is removed."""
+
+    def __init__(self, spark: SparkSession, rows: RDD) -> None:
+        if rows.isCheckpointed():
+            raise ValueError("The rows already have a checkpoint")
+        rows.checkpoint()
+        self._spark, self._rows = spark, rows
+
+    def remove(self) -> None:
+        """Remove the checkpoint that this object made, if it has been written."""
+        if written := self._rows.getCheckpointFile():
+            file_system, created = _locate(self._spark, written)
+            file_system.delete(created, True)
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows to a new folder, and return them as read from there."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

@@ -8,11 +8,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from mailtide.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STEPS_PER_CHECKPOINT = 10
 
 _staged_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("staged_in_scope")
 
@@ -20,7 +22,7 @@ _staged_in_scope: ContextVar[list[files.TemporaryFolder]] = ContextVar("staged_i
 def work_folder(spark: SparkSession) -> str:
     """This application's folder inside the shared one that ``spark.checkpoint.dir`` names.
 
-    It is also where MLlib checkpoints. Only a session on a single machine may leave the setting
+    It is also where checkpoints go. Only a session on a single machine may leave the setting
     out, and then gets a local temporary folder, which is removed when Python ends.
     """
     context = spark.sparkContext
@@ -67,3 +69,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for rows whose partitions and order must stay as they are."""
     work_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+class IterationCache:
+    """Caches an iteration's latest state, and checkpoints it now and then to cut its lineage.
+
+    Earlier states and the checkpoints made of them are released on the way, and all at the end.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        work_folder(spark)
+        self._spark = spark
+        self._steps = 0
+        self._cached: list[RDD] = []
+        self._checkpoints: list[files.TemporaryCheckpoint] = []
+
+    def __enter__(self) -> IterationCache:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._release(keep=0)
+
+    def advance(self, state: RDD) -> RDD:
+        """Cache the next state when it is first used. The one before must have been used by now."""
+        self._release(keep=1)
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        self._steps += 1
+        if self._steps % STEPS_PER_CHECKPOINT == 0:
+            self._checkpoints.append(files.TemporaryCheckpoint(self._spark, state))
+        return state
+
+    def _release(self, keep: int) -> None:
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpoints) > keep:
+            self._checkpoints.pop(0).remove()
