@@ -1,9 +1,10 @@
-"""Applying MLlib's boosted trees to Arrow batches.
+"""Applying boosted trees to Arrow batches.
 
 Planning scores every mail at 24 hours, and ``model.transform`` would walk every tree 24 times for
 rows that differ in one feature. Here each feature value selects a bit mask of the leaves that it
-allows, after Lucchese et al., "QuickScorer" (SIGIR 2015). A mail's masks are combined once, and
-each hour then costs one more AND. The probabilities are those that MLlib gives.
+allows, after Lucchese et al., "QuickScorer" (SIGIR 2015). A mail's masks are combined once, and a
+tree then costs one more AND for each set of hours that it tells apart. The probabilities are those
+that MLlib gives for the same trees.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A leaf's addition to the margin, or [feature index, threshold, tree if at most, tree if above].
 Tree = float | list
+# Words, a mask for each, and for each scenario the places in those two that make up its margin.
+Lookups = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 LEAVES_PER_WORD = 32
 # Few enough rows for their masks to stay in the processor's cache.
-ROWS_AT_ONCE = 512
+ROWS_AT_ONCE = 256
 
 
 class BoostedTrees:
@@ -49,16 +52,26 @@ class BoostedTrees:
 
     def allowed_leaves(self, values: Mapping[int, np.ndarray | float]) -> np.ndarray:
         """The words of leaves that the values of some features, by index, leave possible."""
-        words = ~np.uint32(0)
+        words = np.full(len(self.margins), ~np.uint32(0))
         for feature, value in values.items():
             words = words & self.masks[feature][np.searchsorted(self.cuts[feature], value)]
         return words
 
-    def probability(self, words: np.ndarray) -> np.ndarray:
-        """The probability of the positive class, from the leaves that all features allow."""
-        word_starts = np.arange(0, self.margins.size, LEAVES_PER_WORD + 1)
-        margin = self.margins.take(word_starts + np.bitwise_count(words - 1)).sum(axis=-1)
-        return 1 / (1 + np.exp(-2 * margin))
+    def lookups(self, scenarios: Sequence[Mapping[int, float]]) -> Lookups:
+        """The different masks that scenarios put on each word, and which scenario puts which."""
+        words = np.arange(len(self.margins))
+        masked = np.array([words << LEAVES_PER_WORD | self.allowed_leaves(s) for s in scenarios])
+        distinct, chosen = np.unique(masked, return_inverse=True)
+        return distinct >> LEAVES_PER_WORD, distinct.astype("<u4"), chosen.reshape(masked.shape)
+
+    def probabilities(self, allowed: np.ndarray, lookups: Lookups) -> np.ndarray:
+        """The probability of the positive class by row and scenario, from the rows' leaves."""
+        words, masks, by_scenario = lookups
+        leaves = allowed.T.take(words, axis=0) & masks[:, None]
+        word_starts = words[:, None] * (LEAVES_PER_WORD + 1)
+        found = self.margins.take(word_starts + np.bitwise_count(leaves - 1))
+        margin = np.array([found.take(chosen, axis=0).sum(axis=0) for chosen in by_scenario])
+        return 1 / (1 + np.exp(-2 * margin.T))
 
 
 def tree_probabilities(
@@ -73,14 +86,13 @@ def tree_probabilities(
     features = list(columns)
 
     def score(trees: BoostedTrees, rows: np.ndarray) -> pa.Array:
-        cases = [trees.allowed_leaves(scenario) for scenario in scenarios]
-        result = np.empty((len(rows), len(cases)))
+        lookups = trees.lookups(scenarios)
+        result = np.empty((len(rows), len(scenarios)))
         for start in range(0, len(rows), ROWS_AT_ONCE):
             chunk = slice(start, start + ROWS_AT_ONCE)
-            shared = trees.allowed_leaves(dict(zip(features, rows[chunk].T)))
-            for index, case in enumerate(cases):
-                result[chunk, index] = trees.probability(shared & case)
-        offsets = np.arange(0, result.size + 1, len(cases), dtype=np.int32)
+            allowed = trees.allowed_leaves(dict(zip(features, rows[chunk].T)))
+            result[chunk] = trees.probabilities(np.atleast_2d(allowed), lookups)
+        offsets = np.arange(0, result.size + 1, len(scenarios), dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.ravel())
 
     @F.arrow_udf(", ".join(f"{name} array<double>" for name in classifiers))
