@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from unittest import mock
 
 from mailtide.operators.models import ResponseModels, fit_response_models
 from mailtide.operators.segments import refine_segments
@@ -19,7 +20,7 @@ from mailtide.plans import (
     upkeep,
     upkeep_sql,
 )
-from mailtide.settings import SendPolicy, Training
+from mailtide.settings import Retraining, SendPolicy, Training
 from mailtide.sources.store import Store
 from mailtide.sources.tables import CAMPAIGNS, EMAIL_EVENTS, EVENT_FEED, RECIPIENTS
 from tests.awkward_tables import awkward_rows
@@ -116,7 +117,7 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     replanned = targeting.predict_optimal_time(spark, data_dir, that_night)
     assert_same_rows(last_plan.select(replanned.columns), replanned)
 
-    # The second day was taken in by the third commit, and fitted side by side with the last day.
+    # The second day was taken in by the third commit, and fitted while the last day was taken in.
     before, second_day = store.at(2), store.at(3)
     split = training.staged_split(second_day, settings.training)
     saved = store.read(daily.DAILY_MODELS).where("feed_day = '2024-01-02'").first()
@@ -132,6 +133,20 @@ def test_days_are_caught_up_in_order_across_stops_and_late_files(spark, tmp_path
     assert_same_rows(relabelled.select(labels), refined.select(labels))
 
 
+def test_days_are_fitted_together_and_committed_in_turn(spark, awkward_tables, lasting):
+    settings = replace(lasting, retraining=Retraining(days_at_once=2))
+    with mock.patch.object(daily, "fit_models_on_each", wraps=daily.fit_models_on_each) as fit:
+        figures = daily.run_daily_cycles(spark, awkward_tables, settings)
+    assert [len(call.args[0]) for call in fit.call_args_list if call.args[0]] == [2, 1]
+    first, second, third = (rows for _, rows in tuples(figures.select("feed_day", "training_rows")))
+    assert first < second < third
+
+    store = Store(spark, awkward_tables, settings.store_dir)
+    latest = store.read(daily.DAILY_MODELS).orderBy("feed_day", ascending=False).first()
+    assert store.mark(training.MODELS_IN_SERVICE) == latest.models_path
+    assert not store.mark(daily.WAITING_DAYS)
+
+
 def test_the_import_cycle_equals_its_jobs_run_in_turn(spark, awkward_tables, lasting, tmp_path):
     with stopped_after(commits=3, published=True):
         import_cycle.run_import_cycle(spark, awkward_tables, lasting)
