@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 # This code travels with the tasks, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,6 +26,7 @@ Ranges = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 MAX_RANGES = 2**14
+ROWS_PER_COUNT = 100_000
 ROWS_PER_SORT = 1_000_000
 # Few enough cells for a pass over them to stay in the processor's cache.
 CELLS_PER_BLOCK = 40_000
@@ -38,9 +40,9 @@ def feature_cuts(features: DataFrame, bins: int) -> list[np.ndarray]:
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[int, Ranges] = {}
-        for batch in filter(len, batches):
-            for feature, column in enumerate(batch.columns):
-                values, rows = np.unique(column.to_numpy() + 0.0, return_counts=True)
+        for columns in _joined(_columns(batches), ROWS_PER_COUNT):
+            for feature, column in enumerate(columns):
+                values, rows = np.unique(column + 0.0, return_counts=True)
                 new = (0, values, values, rows)
                 found[feature] = _merge(found[feature], new) if feature in found else _merge(new)
         for feature, ranges in found.items():
@@ -49,7 +51,8 @@ def feature_cuts(features: DataFrame, bins: int) -> list[np.ndarray]:
     names = ["feature", "bits", "lows", "highs", "rows"]
     schema = "feature long, bits long, lows array<double>, highs array<double>, rows array<long>"
     cuts = (
-        features.mapInArrow(summarize, schema)
+        _as_arrays(features)
+        .mapInArrow(summarize, schema)
         .rdd.map(lambda row: (row.feature, (row.bits, *map(np.array, row[2:]))))
         .reduceByKey(_merge, len(features.columns))
         .mapValues(lambda ranges: _even_cuts(ranges, bins))
@@ -59,30 +62,48 @@ def feature_cuts(features: DataFrame, bins: int) -> list[np.ndarray]:
 
 
 def cell_blocks(rows: DataFrame, cuts: Sequence[np.ndarray], tasks: int) -> RDD[Cells]:
-    """All rows as blocks of cells. Their columns are the features of ``cuts``, then the labels."""
+    """All rows as sorted blocks of cells. Columns are the features of ``cuts``, then labels."""
     features, width = len(cuts), len(rows.columns)
     bin_type = np.min_scalar_type(max(map(len, cuts)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            columns = [column.to_numpy() for column in batch.columns]
+        for columns in map(list, _columns(batches)):
             columns[:features] = list(map(np.searchsorted, cuts, columns))
             packed = np.stack(columns, dtype=bin_type, casting="unsafe").tobytes()
             yield pa.record_batch({"packed": [packed]})
 
     def to_blocks(batches: Iterable[Row]) -> Iterator[Cells]:
-        held, size = [], 0
-        for (packed,) in batches:
-            held.append(np.frombuffer(packed, bin_type).reshape(width, -1))
-            size += held[-1].shape[1]
-            if size >= ROWS_PER_SORT:
-                yield from _cells(np.hstack(held), features)
-                held, size = [], 0
-        if held:
-            yield from _cells(np.hstack(held), features)
+        unpacked = (np.frombuffer(packed, bin_type).reshape(width, -1) for (packed,) in batches)
+        for columns in _joined(unpacked, ROWS_PER_SORT):
+            yield from _cells(columns, features)
 
     # Splits of a file can be empty, and every pass waits for its fullest task.
-    return rows.mapInArrow(pack, "packed binary").repartition(tasks).rdd.mapPartitions(to_blocks)
+    dealt = _as_arrays(rows).mapInArrow(pack, "packed binary").repartition(tasks)
+    return dealt.rdd.mapPartitions(to_blocks)
+
+
+def _as_arrays(rows: DataFrame) -> DataFrame:
+    """Each row as one array, which Spark hands to Python much faster than separate columns."""
+    return rows.select(F.array(*(F.col(name).cast("double") for name in rows.columns)).alias("row"))
+
+
+def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Each batch of ``_as_arrays``, by column and row."""
+    for batch in filter(len, batches):
+        yield batch["row"].flatten().to_numpy().reshape(len(batch), -1).T
+
+
+def _joined(pieces: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
+    """Pieces of the same columns, joined until they have that many rows."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += piece.shape[1]
+        if size >= rows:
+            yield np.hstack(held)
+            held, size = [], 0
+    if held:
+        yield np.hstack(held)
 
 
 def _cells(columns: np.ndarray, features: int) -> Iterator[Cells]:

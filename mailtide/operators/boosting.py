@@ -16,7 +16,8 @@ from __future__ import annotations
 import gc
 import math
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 
 from mailtide.operators.binning import Cells, cell_blocks, feature_cuts
 from mailtide.operators.trees import Tree
-from mailtide.session import in_parallel, tasks_per_pass
+from mailtide.session import in_full_waves, in_parallel, tasks_per_pass
 from mailtide.settings import Training
 from mailtide.sources.scratch import IterationCache
 
@@ -36,7 +37,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # For each node that is split, the feature and the last of its bins that goes left.
 Splits = dict[int, tuple[int, int]]
-# The number of a table, and some of its cells: bins by feature, weights, and residuals by label.
+# The number of a table, and some cells: bins by feature, weights, and summed residuals by label.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # By the number of a table, one histogram for each node asked for.
 Histograms = dict[int, np.ndarray]
@@ -46,6 +47,8 @@ ROOT = 1
 MAX_JOINT_BINS = 2048
 # A pass over fewer rows than this takes less time than starting a Python task for it.
 MIN_ROWS_PER_TASK = 400_000
+# Cells are small, so a task can take this many partitions of rows to spare a pass another wave.
+PARTITIONS_PER_TASK = 5
 # The most tasks' histograms that one task, or the driver, adds up.
 FAN_IN = 128
 MANY_OBJECTS = 20_000
@@ -63,11 +66,14 @@ def boost(tables: Sequence[DataFrame], labels: int, training: Training) -> list[
     sizes = [[len(thresholds) + 1 for thresholds in table] for table in cuts]
     merges = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
     forests = [[[] for _ in range(labels)] for _ in tables]
+    counts = [None] * len(tables)
     with IterationCache(tables[0].sparkSession) as cache:
         for number in range(training.trees):
             weight = 2 * training.learning_rate if number else 1.0
-            trees = [[_GrowingTree(training.depth, weight) for _ in range(labels)] for _ in tables]
+            plant = partial(_GrowingTree, training.depth, weight)
+            trees = [[plant(known) for _ in range(labels)] for known in counts]
             _grow(trees, cache.advance(blocks), sizes, merges)
+            counts = [table[0].root_counts for table in trees]
             for table, label in np.ndindex(len(tables), labels):
                 forests[table][label].append(trees[table][label].finished(cuts[table]))
             steps = [[(tree.splits, tree.leaves) for tree in table] for table in trees]
@@ -76,9 +82,13 @@ def boost(tables: Sequence[DataFrame], labels: int, training: Training) -> list[
 
 
 class _GrowingTree:
-    """One tree's splits so far, its leaves' margins, and the nodes ``wanted`` of the next pass."""
+    """One tree's splits so far, its leaves' margins, and the nodes ``wanted`` of the next pass.
 
-    def __init__(self, depth: int, weight: float) -> None:
+    All trees of a table have the same rows at the root, so only the first has them counted.
+    """
+
+    def __init__(self, depth: int, weight: float, root_counts: np.ndarray | None) -> None:
+        self.root_counts = root_counts
         self.splits: Splits = {}
         self.leaves: dict[int, float] = {}
         self.wanted = [ROOT]
@@ -89,6 +99,9 @@ class _GrowingTree:
         """Take a histogram for each wanted node, and split those nodes and their siblings."""
         level = {node: next(histograms) for node in self.wanted}
         if ROOT in level:
+            if self.root_counts is None:
+                self.root_counts = level[ROOT].real
+            level[ROOT] = self.root_counts + 1j * level[ROOT].imag
             self.leaves[ROOT] = self._margin(level[ROOT][0].sum())
         else:
             level |= {node ^ 1: self._histograms[node // 2] - level[node] for node in self.wanted}
@@ -135,10 +148,12 @@ def _binned(
     def prepare(table: int) -> tuple[RDD[Block], list[np.ndarray], int]:
         rows, size = tables[table], tables[table].count()
         cuts = feature_cuts(rows.select(rows.columns[:-labels]), bins)
-        return cell_blocks(rows, cuts, tasks(size)).map(partial(_first_block, table)), cuts, size
+        width = in_full_waves(spark, tasks(size), PARTITIONS_PER_TASK)
+        return cell_blocks(rows, cuts, width).map(partial(_first_block, table)), cuts, size
 
     blocks, cuts, sizes = zip(*in_parallel(spark, prepare, range(len(tables))))
-    return spark.sparkContext.union(blocks).coalesce(tasks(sum(sizes))), cuts
+    width = in_full_waves(spark, tasks(sum(sizes)), PARTITIONS_PER_TASK)
+    return spark.sparkContext.union(blocks).coalesce(width), cuts
 
 
 def _grow(
@@ -147,7 +162,9 @@ def _grow(
     """Grow a tree for every table and label, in one pass over the rows for each level."""
     while any(tree.wanted for table in trees for tree in table):
         requests = [[(tree.splits, tree.wanted) for tree in table] for table in trees]
-        by_task = blocks.mapPartitions(partial(_sum_partition, requests, sizes))
+        is_counted = trees[0][0].wanted == [ROOT] and trees[0][0].root_counts is not None
+        summed = _root_sums if is_counted else _histograms
+        by_task = blocks.mapPartitions(partial(_sum_partition, summed, requests, sizes))
         totals = by_task.treeReduce(_add_up, merges) if merges > 1 else by_task.reduce(_add_up)
         for table, found in totals.items():
             histograms = iter(found)
@@ -157,27 +174,39 @@ def _grow(
 
 def _first_block(table: int, cells: Cells) -> Block:
     bins, labels, weights = cells
-    return table, bins, weights, 2.0 * labels - 1
+    return table, bins, weights, weights * (2.0 * labels - 1)
 
 
 def _next_residuals(steps: list[list[tuple[Splits, dict[int, float]]]], block: Block) -> Block:
-    """The block after one more tree. The addition formula of ``tanh`` spares keeping margins."""
+    """The block after one more tree.
+
+    Half a residual's size is the chance given to the wrong label. A leaf multiplies the odds of the
+    right one by a factor, which spares keeping margins.
+    """
     table, bins, weights, residuals = block
-    updated = np.empty_like(residuals)
+    updated, half_shares = np.empty_like(residuals), 0.5 / weights
     for before, after, (splits, leaves) in zip(residuals, updated, steps[table]):
-        step = np.tanh([0.0, *leaves.values()]).take(_places(bins, splits, leaves))
-        pull = step * np.copysign(1.0, before)
-        np.divide(before * (1 - pull), 1 + pull - before * step, out=after)
+        factors = np.exp(np.outer([0.0, *leaves.values()], [-2, 2])).ravel()
+        places = _places(bins, splits, leaves).astype(np.min_scalar_type(factors.size), copy=False)
+        wrong = np.abs(before)
+        wrong *= half_shares
+        np.subtract(1, wrong, out=after)
+        after *= factors[(places + places + (before > 0)).astype(np.intp)]
+        after += wrong
+        np.divide(before, after, out=after)
     return table, bins, weights, updated
 
 
 def _sum_partition(
-    requests: list[list[tuple[Splits, list[int]]]], sizes: list[list[int]], blocks: Iterable[Block]
+    summed: Callable[..., np.ndarray],
+    requests: list[list[tuple[Splits, list[int]]]],
+    sizes: list[list[int]],
+    blocks: Iterable[Block],
 ) -> Iterator[Histograms]:
     _spare_modules_from_collection()
     for table, own_blocks in groupby(blocks, itemgetter(0)):
         if any(wanted for _, wanted in requests[table]):
-            yield {table: _histograms(requests[table], sizes[table], own_blocks)}
+            yield {table: summed(requests[table], sizes[table], own_blocks)}
 
 
 def _spare_modules_from_collection() -> None:
@@ -191,6 +220,21 @@ def _add_up(some: Histograms, others: Histograms) -> Histograms:
     return {table: some.get(table, 0) + others.get(table, 0) for table in some | others}
 
 
+def _root_sums(
+    requests: list[tuple[Splits, list[int]]], sizes: list[int], blocks: Iterable[Block]
+) -> np.ndarray:
+    """What ``_histograms`` gives for each label's root, without the numbers of rows."""
+    groups = _feature_groups(sizes)
+    stride = max(math.prod(group.values()) for group in groups)
+    sums = np.zeros((len(groups), len(requests), stride))
+    for _, bins, _, residuals in blocks:
+        for by_label, group in zip(sums, groups):
+            code = _joint_bins(bins, group).astype(np.intp)
+            for joint, residual in zip(by_label, residuals):
+                joint += np.bincount(code, residual, stride)
+    return _by_feature(1j * sums, groups, sizes)
+
+
 def _histograms(
     requests: list[tuple[Splits, list[int]]], sizes: list[int], blocks: Iterable[Block]
 ) -> np.ndarray:
@@ -198,26 +242,30 @@ def _histograms(
     firsts = np.cumsum([0, *(len(wanted) for _, wanted in requests)]).tolist()
     nodes, groups = firsts[-1], _feature_groups(sizes)
     stride = max(math.prod(group.values()) for group in groups)
-    sums = np.zeros((len(groups), nodes * stride), complex)
+    # Places count from 1, so the first stride stays empty.
+    sums = np.zeros((len(groups), (nodes + 1) * stride), complex)
+    step = np.min_scalar_type(sums.shape[1]).type(stride)
     for _, bins, weights, residuals in blocks:
         codes = [_joint_bins(bins, group) for group in groups]
         for first, residual, (splits, wanted) in zip(firsts, residuals, requests):
             if not wanted:
                 continue
-            columns, starts = [weights, residual, *codes], np.intp(first * stride)
-            if splits:
-                places = _places(bins, splits, wanted)
-                members = np.flatnonzero(places > 0)
-                columns = [column.take(members) for column in columns]
-                starts = places.take(members) * np.intp(stride) + (starts - stride)
-            terms = columns[0].astype(complex)
-            terms.imag = columns[0] * columns[1]
-            for joint, code in zip(sums, columns[2:]):
-                np.add.at(joint, starts + code, terms)
-
+            places = _places(bins, splits, wanted)
+            (members,) = (places > 0).nonzero()
+            starts = places.take(members) * step
+            terms = np.empty(len(members), complex)
+            terms.real, terms.imag = weights.take(members), residual[members]
+            for joint, code in zip(sums[:, first * stride :], codes):
+                np.add.at(joint, (starts + code.take(members)).astype(np.intp), terms)
+    return _by_feature(sums.reshape(len(groups), -1, stride)[:, 1:], groups, sizes)
+
+
+def _by_feature(sums: np.ndarray, groups: list[dict[int, int]], sizes: list[int]) -> np.ndarray:
+    """Each node's histogram, from sums by group of features, node and joint bin."""
+    nodes = sums.shape[1]
     histograms = np.zeros((nodes, len(sizes), max(sizes)), complex)
     for joint, group in zip(sums, groups):
-        rest = joint.reshape(nodes, stride)[:, : math.prod(group.values())]
+        rest = joint[:, : math.prod(group.values())]
         for feature, size in group.items():
             by_bin = rest.reshape(nodes, size, -1)
             histograms[:, feature, :size], rest = by_bin.sum(axis=2), by_bin.sum(axis=1)
@@ -226,14 +274,28 @@ def _histograms(
 
 def _places(bins: np.ndarray, splits: Splits, leaves: Iterable[int]) -> np.ndarray:
     """For each cell, the place from 1 of its leaf among ``leaves``, or 0 if it is in another."""
-    members = {ROOT: np.ones(bins.shape[1], bool)}
-    for node, (feature, last) in splits.items():
-        members[2 * node] = members[node] & (bins[feature] <= last)
-        members[2 * node + 1] = members.pop(node) ^ members[2 * node]
-    places = np.zeros(bins.shape[1], np.min_scalar_type(len(members)))
-    for place, node in enumerate(leaves, 1):
-        places += members[node].view(np.uint8) * places.dtype.type(place)
-    return places
+    kind = np.min_scalar_type(len(splits) + 1).type
+    places = defaultdict(kind, {node: kind(place) for place, node in enumerate(leaves, 1)})
+    found = _places_below(ROOT, bins, splits, places)
+    return found if found.ndim else np.full(bins.shape[1], found)
+
+
+def _places_below(
+    node: int, bins: np.ndarray, splits: Splits, places: dict[int, np.integer]
+) -> np.ndarray | np.integer:
+    """The place that each cell would reach from a node, or the one that all would."""
+    if node not in splits:
+        return places[node]
+    feature, last = splits[node]
+    # Cells are sorted by the first feature, so a split on it seldom parts a block.
+    if feature == 0 and not bins[0, 0] <= last < bins[0, -1]:
+        return _places_below(2 * node + int(last < bins[0, 0]), bins, splits, places)
+    left = _places_below(2 * node, bins, splits, places)
+    right = _places_below(2 * node + 1, bins, splits, places)
+    # Arithmetic, which may wrap around, chooses much faster than np.where.
+    chosen = (bins[feature] <= last).view(np.uint8) * np.subtract(left, right)
+    chosen += right
+    return chosen
 
 
 def _feature_groups(sizes: Sequence[int]) -> list[dict[int, int]]:

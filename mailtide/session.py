@@ -57,6 +57,12 @@ def tasks_per_pass(
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK), 2)
 
 
+def in_full_waves(spark: SparkSession, tasks: int, most_merged: int) -> int:
+    """The fewest tasks that leave no core idle, if each may do the work of ``most_merged``."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(tasks, cores * math.ceil(tasks / most_merged / cores))
+
+
 def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -81,6 +81,18 @@ def test_many_tasks_and_blocks_give_the_same_models(noisy, monkeypatch):
     assert_same_rows(found, expected)
 
 
+def test_a_pass_over_many_partitions_takes_one_wave_of_tasks(spark, noisy, monkeypatch):
+    expected = fit_response_models(noisy, SMALL).predict_labels(noisy)
+    cores, widths, reduce = spark.sparkContext.defaultParallelism, set(), RDD.reduce
+    monkeypatch.setattr("mailtide.session.MAX_ROWS_PER_TASK", noisy.count() // (3 * cores))
+    monkeypatch.setattr(
+        RDD, "reduce", lambda rows, add: widths.add(rows.getNumPartitions()) or reduce(rows, add)
+    )
+    models = fit_response_models(noisy.repartition(12), SMALL)
+    assert widths == {cores}
+    assert_same_rows(models.predict_labels(noisy), expected)
+
+
 def test_cuts_of_many_distinct_values_are_even_whatever_the_layout(spark):
     rows = spark.range(100_000).select(F.pow(F.col("id") - 30_000, 3).alias("value"))
     (cuts,) = feature_cuts(rows, 32)
