@@ -16,7 +16,7 @@ from mailtide.functions import text, times
 from mailtide.functions.events import CLICK, OPEN, TRACKED_TYPES, is_type
 from mailtide.functions.numbers import uniform_hash
 from mailtide.operators.audience import select_audience
-from mailtide.operators.joins import KeyProbe, balanced_join
+from mailtide.operators.joins import KeyProbe, balanced_join, with_true_size
 from mailtide.settings import DEFAULTS, FEATURES, Training
 
 LABELS = ("opened", "clicked")
@@ -93,8 +93,9 @@ def mail_features(
     ``mails`` name a campaign and a recipient, and are dropped unless both exist. If they take a
     shuffle to compute, give the table that they come from as the ``probe`` for busy keys.
     """
+    measured = message_features(campaigns, "campaign_id")
     lookups = {
-        "campaign_id": message_features(campaigns, "campaign_id"),
+        "campaign_id": with_true_size(measured) if "body" in campaigns.columns else measured,
         "recipient_id": recipient_features(recipients.drop("timezone_offset")),
     }
     busy = KeyProbe(mails if probe is None else probe, *lookups)

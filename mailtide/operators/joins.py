@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mailtide.functions.columns import constant
 from mailtide.session import shuffle_width
+from mailtide.sources.scratch import stage
 
 # Busy keys are found from a sample. It decides only where rows are joined, never which.
 PROBE_FRACTION = 0.01
@@ -20,6 +21,8 @@ LARGEST_KEYS = 10_000
 PIECES_PER_TASK = 8
 # A task sorts or hashes all its rows, so a larger table gets more tasks and not larger ones.
 ROWS_PER_TASK = 400_000
+# How much of a lookup, as stored, one task may hold in a hash table, which can't spill.
+HASHED_BYTES_PER_TASK = 2**20
 
 
 class KeyProbe:
@@ -45,6 +48,12 @@ class KeyProbe:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return rows.repartition(self._tasks, *keys) if self._tasks > cores else rows
 
+    def spread_lookup(self, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``spread``. A lookup that is dealt thinly is hashed, so nothing needs sorting."""
+        dealt = self.spread(lookup, keys)
+        is_thin = dealt is not lookup and _size(lookup) <= self._tasks * HASHED_BYTES_PER_TASK
+        return dealt.hint("shuffle_hash") if is_thin else dealt
+
     @cached_property
     def _tasks(self) -> int:
         totals = (count for join, key_hash, count in self._largest if (join, key_hash) == (0, None))
@@ -87,7 +96,7 @@ def balanced_join(
         probe = KeyProbe(facts if probe is None else probe, keys)
     busy = probe.busy(keys)
     if not busy:
-        return probe.spread(facts, keys).join(probe.spread(lookup, keys), keys, how)
+        return probe.spread(facts, keys).join(probe.spread_lookup(lookup, keys), keys, how)
 
     key_types = dict(facts.dtypes)
     key_hash = F.xxhash64(*(F.col(key).try_cast(key_types[key]) for key in keys))
@@ -98,7 +107,8 @@ def balanced_join(
     split = facts.withColumn("_piece", F.pmod(F.xxhash64(*_names(spread_by)), pieces).cast("int"))
     copied = lookup.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     keys = [*keys, "_piece"]
-    return probe.spread(split, keys).join(probe.spread(copied, keys), keys, how).drop("_piece")
+    joined = probe.spread(split, keys).join(probe.spread_lookup(copied, keys), keys, how)
+    return joined.drop("_piece")
 
 
 def balanced_aggregate(
@@ -138,9 +148,18 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, on: str | Sequence[str]) ->
     return stored.join(keys, _names(on), "left_semi")
 
 
+def with_true_size(lookup: DataFrame) -> DataFrame:
+    """A lookup that is far smaller than its source, staged if Spark takes it for a large one."""
+    return lookup if _fits_broadcast(lookup) else stage(lookup)
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _size(rows) <= limit
+
+
+def _size(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _names(value: str | Sequence[str]) -> list[str]:
