@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mailtide.functions import times
-from mailtide.functions.events import CLICK, OPEN, SENT, count_responses, time_of
+from mailtide.functions.events import CLICK, OPEN, SENT, count_responses, is_type, time_of
 from mailtide.operators.features import LABELS, filter_trainable_events, mail_features
+from mailtide.operators.joins import KeyProbe
 from mailtide.operators.journeys import MAIL, journey_events
 from mailtide.settings import FEATURES
 from mailtide.sources.scratch import stage
 
+HISTORY = ("opens", "clicks", "last_sent")
+
 
 def per_mail_training_rows(
     events: DataFrame, campaigns: DataFrame, recipients: DataFrame
@@ -22,13 +25,7 @@ def per_mail_training_rows(
     Counters and recency come from the recipient's events strictly before that, in any campaign, so
     no feature gives the label away and models fitted on these rows estimate per-mail rates.
     """
-    sent_time = F.min(time_of(SENT))
-    labels = (
-        F.when(F.max(time_of(kind)) >= sent_time, 1).otherwise(0).alias(label)
-        for label, kind in zip(LABELS, (OPEN, CLICK))
-    )
-    mails = journey_events(events).groupBy(MAIL).agg(sent_time.alias("sent_time"), *labels)
-    known = mails.join(history_before_sends(events), ["recipient_id", "sent_time"])
+    known = _mails_with_history(events)
     as_of_send = {
         "hour_of_day": times.hour_of_day("sent_time"),
         "previous_opens": F.col("opens"),
@@ -79,6 +76,48 @@ def history_before_sends(events: DataFrame) -> DataFrame:
     )
 
 
+def _mails_with_history(events: DataFrame) -> DataFrame:
+    """Each mail with its ``sent_time``, its labels and the recipient's ``HISTORY`` before it.
+
+    One shuffle by recipient serves both the running totals and the grouping into mails. Only busy
+    inboxes take the longer way through ``history_before_sends``.
+    """
+    timed = filter_trainable_events(events).dropna(subset=["recipient_id", "event_time"])
+    timed = timed.select(*MAIL, "event_type", "event_time")
+    probe = KeyProbe(timed, "recipient_id")
+    busy = probe.busy(["recipient_id"])
+    is_busy = F.xxhash64("recipient_id").isin(*busy)
+    running = _with_history(probe.spread(timed.where(~is_busy), ["recipient_id"]))
+    mails = _mails(running, *(F.min_by(name, time_of(SENT)).alias(name) for name in HISTORY))
+    if not busy:
+        return mails
+    crowded = timed.where(is_busy)
+    history = history_before_sends(crowded)
+    return mails.unionByName(_mails(crowded).join(history, ["recipient_id", "sent_time"]))
+
+
+def _mails(events: DataFrame, *aggregates: Column) -> DataFrame:
+    sent_time = F.min(time_of(SENT))
+    labels = (
+        F.when(F.max(time_of(kind)) >= sent_time, 1).otherwise(0).alias(label)
+        for label, kind in zip(LABELS, (OPEN, CLICK))
+    )
+    pairs = journey_events(events).groupBy(MAIL)
+    return pairs.agg(sent_time.alias("sent_time"), *labels, *aggregates).dropna(subset="sent_time")
+
+
+def _with_history(events: DataFrame) -> DataFrame:
+    # Window.rangeBetween takes no intervals.
+    before = """OVER (PARTITION BY recipient_id ORDER BY event_time
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)"""
+    own = dict(zip(HISTORY, (is_type(OPEN), is_type(CLICK), time_of(SENT))))
+    totals = {
+        name: F.expr(f"{total}({name}) {before}")
+        for name, total in zip(HISTORY, ("count_if", "count_if", "max"))
+    }
+    return events.withColumns(own).withColumns(totals)
+
+
 def _totals_before(order: WindowSpec) -> Column:
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     return F.struct(
