@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel
@@ -105,19 +105,14 @@ def fit_models_on_each(
     splits: Sequence[DataFrame], training: Training = DEFAULTS.training
 ) -> list[ResponseModels]:
     """What ``fit_response_models`` gives for each split, in as many passes as one of them takes."""
+    return _fit_together([(split, training) for split in splits])
 
-    def prepare(split: DataFrame) -> tuple[list[FeatureScale], DataFrame]:
-        rows = _fitted_rows(split, training)
-        scaling = fit_scaling(rows, training.features)
-        return scaling, rows.select(*(scale.standardized() for scale in scaling), *LABELS)
 
-    if not splits:
-        return []
-    scalings, tables = zip(*in_parallel(splits[0].sparkSession, prepare, splits))
-    return [
-        ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
-        for scaling, trees in zip(scalings, boost(tables, len(LABELS), training))
-    ]
+def fit_models_with_each(
+    split: DataFrame, feature_lists: Sequence[Sequence[str]], training: Training = DEFAULTS.training
+) -> list[ResponseModels]:
+    """What ``fit_response_models`` gives for each feature list, in as many passes as one takes."""
+    return _fit_together([(split, replace(training, features=names)) for names in feature_lists])
 
 
 def export_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
@@ -141,6 +136,26 @@ def export_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tre
     return [subtree(tree, weight, 0) for tree, weight in enumerate(model.treeWeights)]
 
 
+def _fit_together(fits: Sequence[tuple[DataFrame, Training]]) -> list[ResponseModels]:
+    """The models of several splits, whose settings differ in nothing but the features."""
+
+    def prepare(fit: tuple[DataFrame, Training]) -> tuple[list[FeatureScale], DataFrame]:
+        split, training = fit
+        rows = _fitted_rows(split, training)
+        scaling = fit_scaling(rows, training.features)
+        return scaling, rows.select(*(scale.standardized() for scale in scaling), *LABELS)
+
+    if not fits:
+        return []
+    splits, trainings = zip(*fits)
+    scalings, tables = zip(*in_parallel(splits[0].sparkSession, prepare, fits))
+    forests = boost(tables, len(LABELS), trainings[0])
+    return [
+        ResponseModels(training, scaling, dict(zip(MODEL_LABELS, trees)))
+        for training, scaling, trees in zip(trainings, scalings, forests)
+    ]
+
+
 def _fitted_rows(split: DataFrame, training: Training) -> DataFrame:
     """The rows to fit on, once it is clear that there are enough."""
     is_fitted = ~F.col("is_test")

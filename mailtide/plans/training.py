@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import dataclasses
 from collections.abc import Mapping
 from datetime import datetime, time
 from functools import reduce
@@ -15,9 +14,13 @@ from mailtide.functions.times import moment
 from mailtide.operators import evaluation, features, mail_history, scaling
 from mailtide.operators.features import LABELS
 from mailtide.operators.feed import distinct_messages
-from mailtide.operators.models import MODEL_LABELS, ResponseModels, fit_response_models
+from mailtide.operators.models import (
+    MODEL_LABELS,
+    ResponseModels,
+    fit_models_with_each,
+    fit_response_models,
+)
 from mailtide.operators.planning import PROBABILITIES
-from mailtide.session import in_parallel
 from mailtide.settings import DEFAULTS, FEATURES, Settings, Training, digest
 from mailtide.sources import files
 from mailtide.sources.scratch import stage, work_folder
@@ -96,22 +99,17 @@ def train_with_configured_features(
     """
     store = Store(spark, data_dir, settings.store_dir)
     split = staged_split(store, settings.training)
-    variants = {
-        "default": dataclasses.replace(settings.training, features=FEATURES),
-        "configured": settings.training,
-    }
-
-    def fit(training: Training) -> tuple[str, DataFrame]:
-        return save_models(store, fit_response_models(split, training), split)
-
+    variants = {"default": FEATURES, "configured": settings.training.features}
+    fitted = fit_models_with_each(split, list(variants.values()), settings.training)
     figures = []
-    for name, (path, metrics) in zip(variants, in_parallel(spark, fit, variants.values())):
+    for name, models in zip(variants, fitted):
+        path, metrics = save_models(store, models, split)
         (written,) = store.commit(append(metrics, MODEL_METRICS), marks={f"models/{name}": path})
         figures.append(
             written.select(
                 F.lit(name).alias("feature_set"),
                 "model",
-                F.lit(len(variants[name].features)).alias("feature_count"),
+                F.lit(len(variants[name])).alias("feature_count"),
                 "total_rows",
                 "test_rows",
                 "accuracy",

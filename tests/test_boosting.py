@@ -16,6 +16,7 @@ from mailtide.operators.models import (
     assemble_features,
     export_trees,
     fit_models_on_each,
+    fit_models_with_each,
     fit_response_models,
 )
 from mailtide.settings import Training
@@ -71,6 +72,16 @@ def test_all_tables_and_labels_share_one_pass_for_each_level(noisy, passes):
         assert_same_rows(models.predict_labels(noisy), alone.predict_labels(noisy))
 
 
+def test_feature_lists_share_one_pass_for_each_level(noisy, passes):
+    feature_lists = [SMALL.features, ("body_length", "hour_of_day")]
+    together = fit_models_with_each(noisy, feature_lists, SMALL)
+    assert len(passes) == SMALL.trees * SMALL.depth
+    for names, models in zip(feature_lists, together):
+        alone = fit_response_models(noisy, replace(SMALL, features=names))
+        assert models.training == alone.training
+        assert_same_rows(models.predict_labels(noisy), alone.predict_labels(noisy))
+
+
 def test_many_tasks_and_blocks_give_the_same_models(noisy, monkeypatch):
     expected = fit_response_models(noisy, SMALL).predict_labels(noisy)
     monkeypatch.setattr("mailtide.session.MAX_ROWS_PER_TASK", 500)
