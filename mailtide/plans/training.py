@@ -124,9 +124,7 @@ def holdout_predictions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give every trainable event its probabilities and predicted labels, marking the held-out."""
-    store = Store(spark, data_dir, settings.store_dir)
-    models = saved_models(store, settings)
-    split = features.train_test_split(logged_rows(store), models.training)
+    models, split = _models_and_split(Store(spark, data_dir, settings.store_dir), settings)
     return models.predict_labels(split).drop(*FEATURES)
 
 
@@ -210,11 +208,7 @@ def save_models(store: Store, models: ResponseModels, split: DataFrame) -> tuple
 
 def train(store: Store, settings: Settings, marks: Mapping[str, Any] | None = None) -> DataFrame:
     """Fit both models on a store's tables and put them in service. Returns their figures."""
-    split = staged_split(store, settings.training)
-    path, metrics = save_models(store, fit_response_models(split, settings.training), split)
-    marks = {MODELS_IN_SERVICE: path, **(marks or {})}
-    (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
-    return written.drop("models_path")
+    return _train_on(staged_split(store, settings.training), store, settings, marks)
 
 
 def models_in_service(store: Store, settings: Settings) -> str:
@@ -230,6 +224,26 @@ def saved_models(store: Store, settings: Settings) -> ResponseModels:
     return ResponseModels.load(store.spark, models_in_service(store, settings))
 
 
+def _train_on(
+    split: DataFrame, store: Store, settings: Settings, marks: Mapping[str, Any] | None = None
+) -> DataFrame:
+    path, metrics = save_models(store, fit_response_models(split, settings.training), split)
+    marks = {MODELS_IN_SERVICE: path, **(marks or {})}
+    (written,) = store.commit(append(metrics, MODEL_METRICS), marks=marks)
+    return written.drop("models_path")
+
+
+def _models_and_split(store: Store, settings: Settings) -> tuple[ResponseModels, DataFrame]:
+    """The models in service and the log's rows as they split them, joined once at most."""
+    keeper = _model_store(store, settings)
+    if keeper.mark(MODELS_IN_SERVICE):
+        models = saved_models(store, settings)
+        return models, features.train_test_split(logged_rows(store), models.training)
+    split = staged_split(keeper, settings.training)
+    _train_on(split, keeper, settings)
+    return saved_models(store, settings), split
+
+
 def _model_store(store: Store, settings: Settings) -> Store:
     """Where training leaves its models for the scoring jobs.
 
