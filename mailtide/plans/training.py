@@ -132,10 +132,8 @@ def model_calibration(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare predicted probabilities with observed shares on held-out rows, decile by decile."""
-    store = Store(spark, data_dir, settings.store_dir)
-    models = saved_models(store, settings)
-    held_out = features.train_test_split(logged_rows(store), models.training).where("is_test")
-    return evaluation.calibration(models.predict_probabilities(held_out))
+    models, split = _models_and_split(Store(spark, data_dir, settings.store_dir), settings)
+    return evaluation.calibration(models.predict_probabilities(split.where("is_test")))
 
 
 def score_new_events(

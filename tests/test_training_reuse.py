@@ -6,7 +6,7 @@ from mailtide.plans import training
 from tests.support import assert_same_rows
 
 
-@pytest.mark.parametrize("job", [training.holdout_predictions])
+@pytest.mark.parametrize("job", [training.holdout_predictions, training.model_calibration])
 def test_the_log_is_joined_once_to_fit_and_score(spark, small_tables, lasting, monkeypatch, job):
     joins, join = [], training.logged_rows
     monkeypatch.setattr(training, "logged_rows", lambda store: joins.append(store) or join(store))
