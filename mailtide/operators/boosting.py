@@ -2,9 +2,10 @@
 
 The method is that of MLlib's ``GBTClassifier``: regression trees split by variance, the first
 fitted to labels of -1 and 1 and the others to the gradient of the log loss. It costs less here
-because one pass serves a level of every model's tree, rows are cached as columns of bytes, and only
-the smaller child of a split is summed, the other being what is left of its parent. The driver sees
-only histograms, whose size doesn't depend on the number of rows.
+because one pass serves a level of every model's tree, and only the smaller child of a split is
+summed, the other being what is left of its parent. Features are cached in a few groups, each as one
+*joint bin*, by which a row's node is looked up and its residual is summed. The driver sees only
+histograms, whose size doesn't depend on the number of rows.
 
 A row's *residual* is its label less ``tanh`` of its margin so far, which is half that gradient.
 Nodes are numbered from 1, and the children of ``n`` are ``2n`` and ``2n + 1``. A histogram holds,
@@ -16,11 +17,10 @@ from __future__ import annotations
 import gc
 import math
 import sys
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from functools import partial, reduce
+from itertools import count, groupby
+from operator import iand, itemgetter
 
 import numpy as np
 from pyspark import RDD, cloudpickle
@@ -37,14 +37,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # For each node that is split, the feature and the last of its bins that goes left.
 Splits = dict[int, tuple[int, int]]
-# The number of a table, and some cells: bins by feature, weights, and summed residuals by label.
+# For each label, its tree's splits and some nodes, none of which lies below another.
+Requests = list[tuple[Splits, Iterable[int]]]
+# The features that make up a joint bin, each with its number of bins.
+Group = dict[int, int]
+# The number of a table, and some cells: joint bins by group, weights and summed residuals by label.
 Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # By the number of a table, one histogram for each node asked for.
 Histograms = dict[int, np.ndarray]
 
 ROOT = 1
-# Features are summed together, in one step, while their joint bins fit the processor's cache.
-MAX_JOINT_BINS = 2048
+# More joint bins mean fewer groups to cache and sum, but each task has to set them all up.
+MIN_JOINT_BINS, MAX_JOINT_BINS, ROWS_PER_JOINT_BIN = 2**11, 2**15, 64
+# The most joint bins that a task sums for a group, over all the nodes of a level.
+MAX_JOINT_SUMS = 2**19
+NODES_PER_MASK = 64
 # A pass over fewer rows than this takes less time than starting a Python task for it.
 MIN_ROWS_PER_TASK = 400_000
 # Cells are small, so a task can take this many partitions of rows to spare a pass another wave.
@@ -62,8 +69,7 @@ def boost(tables: Sequence[DataFrame], labels: int, training: Training) -> list[
     A table's last ``labels`` columns are 0 or 1, and the others are features, as finite doubles.
     The number of passes doesn't grow with the number of tables or labels.
     """
-    blocks, cuts = _binned(tables, labels, training.bins)
-    sizes = [[len(thresholds) + 1 for thresholds in table] for table in cuts]
+    blocks, cuts, groups = _binned(tables, labels, training)
     merges = math.ceil(math.log(blocks.getNumPartitions(), FAN_IN))
     forests = [[[] for _ in range(labels)] for _ in tables]
     counts = [None] * len(tables)
@@ -72,12 +78,12 @@ def boost(tables: Sequence[DataFrame], labels: int, training: Training) -> list[
             weight = 2 * training.learning_rate if number else 1.0
             plant = partial(_GrowingTree, training.depth, weight)
             trees = [[plant(known) for _ in range(labels)] for known in counts]
-            _grow(trees, cache.advance(blocks), sizes, merges)
+            _grow(trees, cache.advance(blocks), groups, merges)
             counts = [table[0].root_counts for table in trees]
             for table, label in np.ndindex(len(tables), labels):
                 forests[table][label].append(trees[table][label].finished(cuts[table]))
             steps = [[(tree.splits, tree.leaves) for tree in table] for table in trees]
-            blocks = blocks.map(partial(_next_residuals, steps))
+            blocks = blocks.mapPartitions(partial(_next_residuals, steps, groups))
     return forests
 
 
@@ -138,33 +144,71 @@ class _GrowingTree:
         return self._weight * float(total.imag / total.real)
 
 
+class _NodeFinder:
+    """Tells which of the requested nodes a cell is in, at a cost that hardly grows with the depth.
+
+    Each joint bin selects a bit mask of the nodes that it allows, and a cell is in those that all
+    its joint bins allow. The nodes of all labels are numbered in turn, from 0.
+    """
+
+    def __init__(self, requests: Requests, groups: list[Group]) -> None:
+        nodes = [(label, node) for label, (_, own) in enumerate(requests) for node in own]
+        self.nodes = len(nodes)
+        self._parts = []
+        for first in range(0, len(nodes), NODES_PER_MASK):
+            part = nodes[first : first + NODES_PER_MASK]
+            kind = np.min_scalar_type(2 ** len(part) - 1).type
+            allowed = {at: np.full(group[at], ~kind(0)) for group in groups for at in group}
+            by_label: dict[int, np.integer] = {}
+            for place, (label, node) in enumerate(part):
+                bit = kind(1 << place)
+                by_label[label] = by_label.get(label, 0) | bit
+                while node > ROOT:
+                    node, is_right = divmod(node, 2)
+                    feature, last = requests[label][0][node]
+                    allowed[feature][slice(last + 1) if is_right else slice(last + 1, None)] &= ~bit
+            masks = [reduce(np.bitwise_and.outer, map(allowed.get, group)) for group in groups]
+            self._parts.append((first, masks, by_label))
+
+    def find(self, codes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Labels, each with the node that bit 0 stands for and every cell's bit, if it has one."""
+        for first, masks, by_label in self._parts:
+            allowed = reduce(iand, (mask.take(code) for mask, code in zip(masks, codes)))
+            for label, own in by_label.items():
+                yield label, first, allowed & own
+
+
 def _binned(
-    tables: Sequence[DataFrame], labels: int, bins: int
-) -> tuple[RDD[Block], Sequence[list[np.ndarray]]]:
-    """The blocks of all tables before the first tree, and each table's cuts."""
+    tables: Sequence[DataFrame], labels: int, training: Training
+) -> tuple[RDD[Block], Sequence[list[np.ndarray]], Sequence[list[Group]]]:
+    """The blocks of all tables before the first tree, and each table's cuts and groups."""
     spark = tables[0].sparkSession
     tasks = partial(tasks_per_pass, spark, fits=1, min_rows=MIN_ROWS_PER_TASK)
+    most_joint_bins = min(MAX_JOINT_BINS, MAX_JOINT_SUMS / (labels * 2 ** (training.depth - 2)))
 
-    def prepare(table: int) -> tuple[RDD[Block], list[np.ndarray], int]:
+    def prepare(table: int) -> tuple[RDD[Block], list[np.ndarray], list[Group], int]:
         rows, size = tables[table], tables[table].count()
-        cuts = feature_cuts(rows.select(rows.columns[:-labels]), bins)
         width = in_full_waves(spark, tasks(size), PARTITIONS_PER_TASK)
-        return cell_blocks(rows, cuts, width).map(partial(_first_block, table)), cuts, size
+        cuts = feature_cuts(rows.select(rows.columns[:-labels]), training.bins)
+        cells = cell_blocks(rows, cuts, width)
+        joint_bins = max(min(size / width / ROWS_PER_JOINT_BIN, most_joint_bins), MIN_JOINT_BINS)
+        groups = _feature_groups([len(thresholds) + 1 for thresholds in cuts], joint_bins)
+        return cells.map(partial(_first_block, table, groups)), cuts, groups, size
 
-    blocks, cuts, sizes = zip(*in_parallel(spark, prepare, range(len(tables))))
+    blocks, cuts, groups, sizes = zip(*in_parallel(spark, prepare, range(len(tables))))
     width = in_full_waves(spark, tasks(sum(sizes)), PARTITIONS_PER_TASK)
-    return spark.sparkContext.union(blocks).coalesce(width), cuts
+    return spark.sparkContext.union(blocks).coalesce(width), cuts, groups
 
 
 def _grow(
-    trees: list[list[_GrowingTree]], blocks: RDD[Block], sizes: list[list[int]], merges: int
+    trees: list[list[_GrowingTree]], blocks: RDD[Block], groups: Sequence[list[Group]], merges: int
 ) -> None:
     """Grow a tree for every table and label, in one pass over the rows for each level."""
     while any(tree.wanted for table in trees for tree in table):
         requests = [[(tree.splits, tree.wanted) for tree in table] for table in trees]
         is_counted = trees[0][0].wanted == [ROOT] and trees[0][0].root_counts is not None
         summed = _root_sums if is_counted else _histograms
-        by_task = blocks.mapPartitions(partial(_sum_partition, summed, requests, sizes))
+        by_task = blocks.mapPartitions(partial(_sum_partition, summed, requests, groups))
         totals = by_task.treeReduce(_add_up, merges) if merges > 1 else by_task.reduce(_add_up)
         for table, found in totals.items():
             histograms = iter(found)
@@ -172,41 +216,55 @@ def _grow(
                 tree.add_level(histograms)
 
 
-def _first_block(table: int, cells: Cells) -> Block:
+def _first_block(table: int, groups: list[Group], cells: Cells) -> Block:
     bins, labels, weights = cells
-    return table, bins, weights, weights * (2.0 * labels - 1)
+    codes = [np.ravel_multi_index(bins[list(group)], list(group.values())) for group in groups]
+    kind = np.min_scalar_type(_stride(groups) - 1)
+    return table, np.array(codes, kind), weights, weights * (2.0 * labels - 1)
 
 
-def _next_residuals(steps: list[list[tuple[Splits, dict[int, float]]]], block: Block) -> Block:
-    """The block after one more tree.
+def _next_residuals(
+    steps: list[list[tuple[Splits, dict[int, float]]]],
+    groups: Sequence[list[Group]],
+    blocks: Iterable[Block],
+) -> Iterator[Block]:
+    """The blocks after one more tree.
 
     Half a residual's size is the chance given to the wrong label. A leaf multiplies the odds of the
     right one by a factor, which spares keeping margins.
     """
-    table, bins, weights, residuals = block
-    updated, half_shares = np.empty_like(residuals), 0.5 / weights
-    for before, after, (splits, leaves) in zip(residuals, updated, steps[table]):
-        factors = np.exp(np.outer([0.0, *leaves.values()], [-2, 2])).ravel()
-        places = _places(bins, splits, leaves).astype(np.min_scalar_type(factors.size), copy=False)
-        wrong = np.abs(before)
-        wrong *= half_shares
-        np.subtract(1, wrong, out=after)
-        after *= factors[(places + places + (before > 0)).astype(np.intp)]
-        after += wrong
-        np.divide(before, after, out=after)
-    return table, bins, weights, updated
+    _spare_modules_from_collection()
+    for table, own_blocks in groupby(blocks, itemgetter(0)):
+        finder = _NodeFinder(steps[table], groups[table])
+        margins = [margin for _, leaves in steps[table] for margin in leaves.values()]
+        factors = {}
+        for first in range(0, len(margins), NODES_PER_MASK):
+            # The margin after the last is for cells whose leaf is in another mask.
+            own = [*margins[first : first + NODES_PER_MASK], 0.0]
+            factors[first] = np.exp(np.outer(own, [-2, 2])).ravel()
+        for _, codes, weights, residuals in own_blocks:
+            updated, half_shares = residuals.copy(), 0.5 / weights
+            for label, first, bits in finder.find(codes):
+                residual, places = updated[label], np.bitwise_count(bits - 1)
+                wrong = np.abs(residual)
+                wrong *= half_shares
+                divisor = 1 - wrong
+                divisor *= factors[first].take(places + places + (residual > 0), mode="clip")
+                divisor += wrong
+                residual /= divisor
+            yield table, codes, weights, updated
 
 
 def _sum_partition(
     summed: Callable[..., np.ndarray],
-    requests: list[list[tuple[Splits, list[int]]]],
-    sizes: list[list[int]],
+    requests: list[Requests],
+    groups: Sequence[list[Group]],
     blocks: Iterable[Block],
 ) -> Iterator[Histograms]:
     _spare_modules_from_collection()
     for table, own_blocks in groupby(blocks, itemgetter(0)):
         if any(wanted for _, wanted in requests[table]):
-            yield {table: summed(requests[table], sizes[table], own_blocks)}
+            yield {table: summed(requests[table], groups[table], own_blocks)}
 
 
 def _spare_modules_from_collection() -> None:
@@ -220,49 +278,42 @@ def _add_up(some: Histograms, others: Histograms) -> Histograms:
     return {table: some.get(table, 0) + others.get(table, 0) for table in some | others}
 
 
-def _root_sums(
-    requests: list[tuple[Splits, list[int]]], sizes: list[int], blocks: Iterable[Block]
-) -> np.ndarray:
-    """What ``_histograms`` gives for each label's root, without the numbers of rows."""
-    groups = _feature_groups(sizes)
-    stride = max(math.prod(group.values()) for group in groups)
-    sums = np.zeros((len(groups), len(requests), stride))
-    for _, bins, _, residuals in blocks:
-        for by_label, group in zip(sums, groups):
-            code = _joint_bins(bins, group).astype(np.intp)
-            for joint, residual in zip(by_label, residuals):
-                joint += np.bincount(code, residual, stride)
-    return _by_feature(1j * sums, groups, sizes)
-
-
-def _histograms(
-    requests: list[tuple[Splits, list[int]]], sizes: list[int], blocks: Iterable[Block]
-) -> np.ndarray:
+def _root_sums(requests: Requests, groups: list[Group], blocks: Iterable[Block]) -> np.ndarray:
+    """What ``_histograms`` gives for each label's root, without the numbers of rows.
+
+    Two labels are summed in one step, as the parts of a complex number.
+    """
+    labels = len(requests)
+    sums = np.zeros((len(groups), math.ceil(labels / 2), _stride(groups)), complex)
+    for _, codes, weights, residuals in blocks:
+        terms = np.zeros((sums.shape[1], len(weights)), complex)
+        terms.real, terms.imag[: labels // 2] = residuals[::2], residuals[1::2]
+        for by_pair, code in zip(sums, codes):
+            for joint, term in zip(by_pair, terms):
+                np.add.at(joint, code, term)
+    pairs = _by_feature(sums, groups)
+    return 1j * np.array([part for pair in pairs for part in (pair.real, pair.imag)][:labels])
+
+
+def _histograms(requests: Requests, groups: list[Group], blocks: Iterable[Block]) -> np.ndarray:
     """The histograms of some blocks of one table, for the wanted nodes of each label in turn."""
-    firsts = np.cumsum([0, *(len(wanted) for _, wanted in requests)]).tolist()
-    nodes, groups = firsts[-1], _feature_groups(sizes)
-    stride = max(math.prod(group.values()) for group in groups)
-    # Places count from 1, so the first stride stays empty.
-    sums = np.zeros((len(groups), (nodes + 1) * stride), complex)
+    finder, stride = _NodeFinder(requests, groups), _stride(groups)
+    sums = np.zeros((len(groups), finder.nodes * stride), complex)
     step = np.min_scalar_type(sums.shape[1]).type(stride)
-    for _, bins, weights, residuals in blocks:
-        codes = [_joint_bins(bins, group) for group in groups]
-        for first, residual, (splits, wanted) in zip(firsts, residuals, requests):
-            if not wanted:
-                continue
-            places = _places(bins, splits, wanted)
-            (members,) = (places > 0).nonzero()
-            starts = places.take(members) * step
+    for _, codes, weights, residuals in blocks:
+        for label, first, bits in finder.find(codes):
+            (members,) = (bits != 0).nonzero()
+            starts = np.bitwise_count(bits.take(members) - 1) * step
             terms = np.empty(len(members), complex)
-            terms.real, terms.imag = weights.take(members), residual[members]
-            for joint, code in zip(sums[:, first * stride :], codes):
-                np.add.at(joint, (starts + code.take(members)).astype(np.intp), terms)
-    return _by_feature(sums.reshape(len(groups), -1, stride)[:, 1:], groups, sizes)
+            terms.real, terms.imag = weights.take(members), residuals[label].take(members)
+            for joint, code in zip(sums[:, first * stride :], codes.take(members, axis=1)):
+                np.add.at(joint, starts + code, terms)
+    return _by_feature(sums.reshape(len(groups), -1, stride), groups)
 
 
-def _by_feature(sums: np.ndarray, groups: list[dict[int, int]], sizes: list[int]) -> np.ndarray:
+def _by_feature(sums: np.ndarray, groups: list[Group]) -> np.ndarray:
     """Each node's histogram, from sums by group of features, node and joint bin."""
-    nodes = sums.shape[1]
+    nodes, sizes = sums.shape[1], [size for group in groups for size in group.values()]
     histograms = np.zeros((nodes, len(sizes), max(sizes)), complex)
     for joint, group in zip(sums, groups):
         rest = joint[:, : math.prod(group.values())]
@@ -272,48 +323,16 @@ def _by_feature(sums: np.ndarray, groups: list[dict[int, int]], sizes: list[int]
     return histograms
 
 
-def _places(bins: np.ndarray, splits: Splits, leaves: Iterable[int]) -> np.ndarray:
-    """For each cell, the place from 1 of its leaf among ``leaves``, or 0 if it is in another."""
-    kind = np.min_scalar_type(len(splits) + 1).type
-    places = defaultdict(kind, {node: kind(place) for place, node in enumerate(leaves, 1)})
-    found = _places_below(ROOT, bins, splits, places)
-    return found if found.ndim else np.full(bins.shape[1], found)
-
-
-def _places_below(
-    node: int, bins: np.ndarray, splits: Splits, places: dict[int, np.integer]
-) -> np.ndarray | np.integer:
-    """The place that each cell would reach from a node, or the one that all would."""
-    if node not in splits:
-        return places[node]
-    feature, last = splits[node]
-    # Cells are sorted by the first feature, so a split on it seldom parts a block.
-    if feature == 0 and not bins[0, 0] <= last < bins[0, -1]:
-        return _places_below(2 * node + int(last < bins[0, 0]), bins, splits, places)
-    left = _places_below(2 * node, bins, splits, places)
-    right = _places_below(2 * node + 1, bins, splits, places)
-    # Arithmetic, which may wrap around, chooses much faster than np.where.
-    chosen = (bins[feature] <= last).view(np.uint8) * np.subtract(left, right)
-    chosen += right
-    return chosen
-
-
-def _feature_groups(sizes: Sequence[int]) -> list[dict[int, int]]:
-    """The features, each with its number of bins, in few groups within ``MAX_JOINT_BINS``."""
-    groups: list[dict[int, int]] = []
-    for feature, size in sorted(enumerate(sizes), key=lambda item: -item[1]):
-        roomy = [group for group in groups if math.prod(group.values()) * size <= MAX_JOINT_BINS]
-        if roomy:
-            roomy[0][feature] = size
-        else:
-            groups.append({feature: size})
-    return groups
+def _feature_groups(sizes: Sequence[int], joint_bins: float) -> list[Group]:
+    """The features in few and even groups. None has more bins than allowed, or a feature has."""
+    for number in count(1):
+        groups: list[Group] = [{} for _ in range(number)]
+        for feature, size in sorted(enumerate(sizes), key=lambda item: -item[1]):
+            min(groups, key=lambda group: (math.prod(group.values()), len(group)))[feature] = size
+        if _stride(groups) <= max(joint_bins, *sizes):
+            # Cells are sorted by their features, so neighbours then get nearby joint bins.
+            return [dict(sorted(group.items())) for group in groups]
 
 
-def _joint_bins(bins: np.ndarray, group: dict[int, int]) -> np.ndarray:
-    first, *others = group
-    code = bins[first].astype(np.promote_types(bins.dtype, np.uint16))
-    for feature in others:
-        code *= group[feature]
-        code += bins[feature]
-    return code
+def _stride(groups: list[Group]) -> int:
+    return max(math.prod(group.values()) for group in groups)
