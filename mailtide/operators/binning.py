@@ -12,7 +12,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -22,11 +22,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How many low bits of a feature's values are ignored, and the lowest value, highest value and
 # number of rows of each range of values that are equal but for those bits.
 Ranges = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# Some rows, by column: its distinct values, and the place among them of each row's value.
+Piece = list[tuple[np.ndarray, np.ndarray]]
 # Some cells: their bins by feature, their 0/1 labels by model, and their weights.
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 MAX_RANGES = 2**14
-ROWS_PER_COUNT = 100_000
+ROWS_PER_PIECE = 50_000
 ROWS_PER_SORT = 1_000_000
 # Few enough cells for a pass over them to stay in the processor's cache.
 CELLS_PER_BLOCK = 40_000
@@ -37,49 +39,85 @@ def feature_cuts(features: DataFrame, bins: int) -> list[np.ndarray]:
 
     The rule is MLlib's. It is applied to counts of all rows, whatever their order and layout.
     """
+    return _cuts_of(_pieces(features), len(features.columns), bins)
 
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def cell_blocks(rows: DataFrame, cuts: Sequence[np.ndarray], tasks: int) -> RDD[Cells]:
+    """All rows as sorted blocks of cells. Columns are the features of ``cuts``, then labels."""
+    return _cells_of(rows, _pieces(rows), cuts, tasks)
+
+
+def cuts_and_cells(
+    rows: DataFrame, features: int, bins: int, tasks: int
+) -> tuple[list[np.ndarray], RDD[Cells]]:
+    """The ``feature_cuts`` of the first columns and the ``cell_blocks``, from one scan."""
+    pieces = _pieces(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cuts = _cuts_of(pieces, features, bins)
+        return cuts, _cells_of(rows, pieces, cuts, tasks)
+    finally:
+        pieces.unpersist()
+
+
+def _pieces(rows: DataFrame) -> RDD[Row]:
+    """All rows as packed pieces, so that a value is sorted and binned once for all its rows."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in _joined(_columns(batches), ROWS_PER_PIECE):
+            values, places = [], []
+            for column in columns:
+                encoded = pa.array(column + 0.0).dictionary_encode()
+                kind = np.min_scalar_type(len(encoded.dictionary))
+                values.append(encoded.dictionary.to_numpy().tobytes())
+                places.append(encoded.indices.to_numpy().astype(kind).tobytes())
+            yield pa.record_batch({"distinct_values": [values], "places": [places]})
+
+    schema = "distinct_values array<binary>, places array<binary>"
+    return _as_arrays(rows).mapInArrow(pack, schema).rdd
+
+
+def _unpacked(piece: Row) -> Piece:
+    columns = zip(map(np.frombuffer, piece.distinct_values), piece.places)
+    return [(found, np.frombuffer(at, np.min_scalar_type(len(found)))) for found, at in columns]
+
+
+def _cuts_of(pieces: RDD[Row], features: int, bins: int) -> list[np.ndarray]:
+    def summarize(own_pieces: Iterable[Row]) -> Iterable[tuple[int, Ranges]]:
         found: dict[int, Ranges] = {}
-        for columns in _joined(_columns(batches), ROWS_PER_COUNT):
-            for feature, column in enumerate(columns):
-                values, rows = np.unique(column + 0.0, return_counts=True)
-                new = (0, values, values, rows)
+        for piece in map(_unpacked, own_pieces):
+            for feature, (values, places) in enumerate(piece[:features]):
+                new = (0, values, values, np.bincount(places))
                 found[feature] = _merge(found[feature], new) if feature in found else _merge(new)
-        for feature, ranges in found.items():
-            yield pa.record_batch([[part] for part in (feature, *ranges)], names=names)
+        return found.items()
 
-    names = ["feature", "bits", "lows", "highs", "rows"]
-    schema = "feature long, bits long, lows array<double>, highs array<double>, rows array<long>"
     cuts = (
-        _as_arrays(features)
-        .mapInArrow(summarize, schema)
-        .rdd.map(lambda row: (row.feature, (row.bits, *map(np.array, row[2:]))))
-        .reduceByKey(_merge, len(features.columns))
+        pieces.mapPartitions(summarize)
+        .reduceByKey(_merge, features)
         .mapValues(lambda ranges: _even_cuts(ranges, bins))
         .collectAsMap()
     )
-    return [cuts[feature] for feature in range(len(features.columns))]
+    return [cuts[feature] for feature in range(features)]
 
 
-def cell_blocks(rows: DataFrame, cuts: Sequence[np.ndarray], tasks: int) -> RDD[Cells]:
-    """All rows as sorted blocks of cells. Columns are the features of ``cuts``, then labels."""
+def _cells_of(
+    rows: DataFrame, pieces: RDD[Row], cuts: Sequence[np.ndarray], tasks: int
+) -> RDD[Cells]:
     features, width = len(cuts), len(rows.columns)
     bin_type = np.min_scalar_type(max(map(len, cuts)))
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in map(list, _columns(batches)):
-            columns[:features] = list(map(np.searchsorted, cuts, columns))
-            packed = np.stack(columns, dtype=bin_type, casting="unsafe").tobytes()
-            yield pa.record_batch({"packed": [packed]})
+    def to_bins(piece: Row) -> tuple[bytes]:
+        values, places = zip(*_unpacked(piece))
+        bins = [*map(np.searchsorted, cuts, values), *values[features:]]
+        return (b"".join(found.astype(bin_type).take(at) for found, at in zip(bins, places)),)
 
     def to_blocks(batches: Iterable[Row]) -> Iterator[Cells]:
         unpacked = (np.frombuffer(packed, bin_type).reshape(width, -1) for (packed,) in batches)
         for columns in _joined(unpacked, ROWS_PER_SORT):
             yield from _cells(columns, features)
 
+    binned = rows.sparkSession.createDataFrame(pieces.map(to_bins), "packed binary")
     # Splits of a file can be empty, and every pass waits for its fullest task.
-    dealt = _as_arrays(rows).mapInArrow(pack, "packed binary").repartition(tasks)
-    return dealt.rdd.mapPartitions(to_blocks)
+    return binned.repartition(tasks).rdd.mapPartitions(to_blocks)
 
 
 def _as_arrays(rows: DataFrame) -> DataFrame:
@@ -90,7 +128,7 @@ def _as_arrays(rows: DataFrame) -> DataFrame:
 def _columns(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Each batch of ``_as_arrays``, by column and row."""
     for batch in filter(len, batches):
-        yield batch["row"].flatten().to_numpy().reshape(len(batch), -1).T
+        yield batch["row"].flatten().to_numpy().reshape(len(batch), -1).T.copy()
 
 
 def _joined(pieces: Iterable[np.ndarray], rows: int) -> Iterator[np.ndarray]:
@@ -120,7 +158,7 @@ def _merge(*parts: Ranges) -> Ranges:
     """The ranges of several sets of rows together, as narrow as ``MAX_RANGES`` allows."""
     ignored, *columns = zip(*parts)
     lows, highs, rows = map(np.concatenate, columns)
-    order = np.argsort(lows, kind="stable")
+    order = np.argsort(lows)
     lows, highs, rows = lows[order], highs[order], rows[order]
     for bits in count(max(ignored)):
         keys = lows.view(np.int64) >> bits

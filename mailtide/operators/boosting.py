@@ -26,7 +26,7 @@ import numpy as np
 from pyspark import RDD, cloudpickle
 from pyspark.sql import DataFrame
 
-from mailtide.operators.binning import Cells, cell_blocks, feature_cuts
+from mailtide.operators.binning import Cells, cuts_and_cells
 from mailtide.operators.trees import Tree
 from mailtide.session import in_full_waves, in_parallel, tasks_per_pass
 from mailtide.settings import Training
@@ -189,8 +189,7 @@ def _binned(
     def prepare(table: int) -> tuple[RDD[Block], list[np.ndarray], list[Group], int]:
         rows, size = tables[table], tables[table].count()
         width = in_full_waves(spark, tasks(size), PARTITIONS_PER_TASK)
-        cuts = feature_cuts(rows.select(rows.columns[:-labels]), training.bins)
-        cells = cell_blocks(rows, cuts, width)
+        cuts, cells = cuts_and_cells(rows, len(rows.columns) - labels, training.bins, width)
         joint_bins = max(min(size / width / ROWS_PER_JOINT_BIN, most_joint_bins), MIN_JOINT_BINS)
         groups = _feature_groups([len(thresholds) + 1 for thresholds in cuts], joint_bins)
         return cells.map(partial(_first_block, table, groups)), cuts, groups, size
