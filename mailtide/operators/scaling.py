@@ -69,8 +69,23 @@ def neutral_scales(features: Sequence[str]) -> list[FeatureScale]:
 
 
 def fit_scaling(rows: DataFrame, features: Sequence[str]) -> list[FeatureScale]:
-    """The scale of each feature, in order; neutral ones if there are no rows."""
-    return scales_from(feature_statistics(rows, features)) or neutral_scales(features)
+    """The scale of each feature, in order; neutral ones if there are no rows.
+
+    Ordinary values need few aggregates, which take the rows as they are. Only huge ones cost the
+    pass of ``feature_statistics``, which makes a row of every value.
+    """
+    values = rows.select(*(finite_or_zero(name).alias(name) for name in dict.fromkeys(features)))
+    measures = (F.min, F.max, F.avg, F.stddev_pop)
+    summaries = (F.array(*(measure(name) for measure in measures)) for name in features)
+    size, *found = values.agg(F.count("*"), *summaries).first()
+    if not size:
+        return neutral_scales(features)
+    if any(max(-low, high) > HUGE for low, high, *_ in found):
+        return scales_from(feature_statistics(rows, features))
+    return [
+        FeatureScale(name, mean, deviation) if low < high else FeatureScale(name, low, 0.0)
+        for name, (low, high, mean, deviation) in zip(features, found)
+    ]
 
 
 def standardize(rows: DataFrame, scaling: Sequence[FeatureScale]) -> DataFrame:
