@@ -192,9 +192,13 @@ def logged_rows(store: Store) -> DataFrame:
     )
 
 
-def staged_split(store: Store, training: Training) -> DataFrame:
-    """The training rows with ``is_test``, joined once for all the passes that fitting makes."""
-    return stage(features.train_test_split(logged_rows(store), training))
+def staged_split(store: Store, training: Training, with_ids: bool = True) -> DataFrame:
+    """The training rows with ``is_test``, joined once for all the passes that fitting makes.
+
+    Fitting has no use for ``event_id``, which hardly compresses, so it can be left out.
+    """
+    split = features.train_test_split(logged_rows(store), training)
+    return stage(split if with_ids else split.drop("event_id"))
 
 
 def save_models(store: Store, models: ResponseModels, split: DataFrame) -> tuple[str, DataFrame]:
@@ -206,7 +210,8 @@ def save_models(store: Store, models: ResponseModels, split: DataFrame) -> tuple
 
 def train(store: Store, settings: Settings, marks: Mapping[str, Any] | None = None) -> DataFrame:
     """Fit both models on a store's tables and put them in service. Returns their figures."""
-    return _train_on(staged_split(store, settings.training), store, settings, marks)
+    split = staged_split(store, settings.training, with_ids=False)
+    return _train_on(split, store, settings, marks)
 
 
 def models_in_service(store: Store, settings: Settings) -> str:

@@ -3,6 +3,7 @@
 import pytest
 
 from mailtide.plans import training
+from mailtide.settings import FEATURES
 from tests.support import assert_same_rows
 
 
@@ -13,3 +14,10 @@ def test_the_log_is_joined_once_to_fit_and_score(spark, small_tables, lasting, m
     with_the_fit = job(spark, small_tables, lasting)
     assert len(joins) == 1
     assert_same_rows(with_the_fit, job(spark, small_tables, lasting))
+
+
+def test_training_alone_stages_only_what_it_reads(spark, awkward_tables, lasting, monkeypatch):
+    staged, stage = [], training.stage
+    monkeypatch.setattr(training, "stage", lambda rows: staged.append(rows.columns) or stage(rows))
+    training.train_response_models(spark, awkward_tables, lasting)
+    assert staged == [[*FEATURES, "opened", "clicked", "is_test"]]
