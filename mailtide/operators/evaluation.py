@@ -20,15 +20,22 @@ def model_metrics(models: ResponseModels, split: DataFrame) -> DataFrame:
     With rare labels, accuracy alone can't tell a useful model from one that always says no.
     """
     label, probability = F.col("label"), F.col("probability")
+    is_test, size = F.col("is_test"), F.col("count")
+
+    def share(is_counted: Column) -> Column:
+        counted = F.when(is_counted & label.isNotNull(), size)
+        return F.sum(label * counted) / F.sum(counted)
+
+    tallies = split.groupBy("is_test", *MODEL_LABELS.values()).count()
     counts = (
-        _per_model(split, "is_test")
+        _per_model(tallies, "is_test", "count")
         .groupBy("model")
         .agg(
-            F.count("*").alias("total_rows"),
-            F.sum(label).alias("positives"),
-            F.count_if("is_test").alias("test_rows"),
-            F.avg(F.when(~F.col("is_test"), label)).alias("fitted_share"),
-            F.avg(F.when(F.col("is_test"), label)).alias("test_share"),
+            F.sum(size).alias("total_rows"),
+            F.sum(label * size).alias("positives"),
+            F.sum(F.when(is_test, size).otherwise(0)).alias("test_rows"),
+            share(~is_test).alias("fitted_share"),
+            share(is_test).alias("test_share"),
         )
     )
     is_right = (probability > DECISION_THRESHOLD).cast("int") == label
