@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A leaf's addition to the margin, or [feature index, threshold, tree if at most, tree if above].
 Tree = float | list
-# Words, a mask for each, and for each scenario the places in those two that make up its margin.
+# Words, a mask for each, and by scenario a 1 for those of them that make up its margin, else 0.
 Lookups = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 LEAVES_PER_WORD = 32
@@ -43,7 +43,10 @@ class BoostedTrees:
         margins, lowers, uppers = map(np.array, zip(*slots))
 
         # Each word gets one more margin, 0, for when none of its bits is set.
-        self.margins = np.pad(margins.reshape(-1, LEAVES_PER_WORD), [(0, 0), (0, 1)])
+        margins = np.pad(margins.reshape(-1, LEAVES_PER_WORD), [(0, 0), (0, 1)])
+        # Multiples of this unit add up exactly in any order, so equal leaves give equal sums.
+        unit = 2 * np.spacing(np.abs(margins).max(axis=1).sum())
+        self.margins = np.rint(margins / unit) * unit
         self.cuts = [np.unique(bounds) for bounds in uppers.T]
         self.masks = []
         for cuts, lower, upper in zip(self.cuts, lowers.T, uppers.T):
@@ -62,7 +65,9 @@ class BoostedTrees:
         words = np.arange(len(self.margins))
         masked = np.array([words << LEAVES_PER_WORD | self.allowed_leaves(s) for s in scenarios])
         distinct, chosen = np.unique(masked, return_inverse=True)
-        return distinct >> LEAVES_PER_WORD, distinct.astype("<u4"), chosen.reshape(masked.shape)
+        by_scenario = np.zeros((len(scenarios), len(distinct)))
+        np.put_along_axis(by_scenario, chosen.reshape(masked.shape), 1, axis=1)
+        return distinct >> LEAVES_PER_WORD, distinct.astype("<u4"), by_scenario
 
     def probabilities(self, allowed: np.ndarray, lookups: Lookups) -> np.ndarray:
         """The probability of the positive class by row and scenario, from the rows' leaves."""
@@ -70,7 +75,7 @@ class BoostedTrees:
         leaves = allowed.T.take(words, axis=0) & masks[:, None]
         word_starts = words[:, None] * (LEAVES_PER_WORD + 1)
         found = self.margins.take(word_starts + np.bitwise_count(leaves - 1))
-        margin = np.array([found.take(chosen, axis=0).sum(axis=0) for chosen in by_scenario])
+        margin = by_scenario @ found
         return 1 / (1 + np.exp(-2 * margin.T))
 
 

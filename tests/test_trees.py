@@ -1,5 +1,7 @@
 """Applying trees to many scenarios at once."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -16,3 +18,18 @@ def test_a_tree_is_read_once_for_the_hours_that_it_treats_alike():
     margins = np.array([[-0.4] * 9 + [-0.3] * 15, [0.6] * 9 + [0.8] * 15])
     assert found == pytest.approx(1 / (1 + np.exp(-2 * margins)))
     assert [len(set(curve)) for curve in found] == [2, 2], "equal hours tie exactly"
+
+
+def test_probabilities_do_not_depend_on_the_order_in_which_trees_are_added():
+    margins = np.random.default_rng(0).normal(scale=0.1, size=(100, 2))
+    forest = [[0, number % 12 + 0.5, *pair] for number, pair in enumerate(margins.tolist())]
+
+    def curve(forest):
+        trees = BoostedTrees(forest, feature_count=1)
+        lookups = trees.lookups([{0: hour} for hour in range(24)])
+        return trees.probabilities(np.atleast_2d(trees.allowed_leaves({})), lookups)[0].tolist()
+
+    found = curve(forest)
+    assert found == curve(forest[::-1]) and len(set(found[12:])) == 1
+    sums = [math.fsum(pair[hour > cut] for _, cut, *pair in forest) for hour in range(24)]
+    assert found == pytest.approx(1 / (1 + np.exp(-2 * np.array(sums))), abs=1e-13)
