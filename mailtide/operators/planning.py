@@ -29,11 +29,14 @@ REJECTION_REASON = "Low engagement probability"
 
 
 def candidate_hours(
-    mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy
+    mails: DataFrame, scorer: Scorer | None, policy: SendPolicy = DEFAULTS.policy
 ) -> DataFrame:
-    """Each mail once per allowed ``hour_of_day``, with both probabilities there."""
+    """Each mail once per allowed ``hour_of_day``, with both probabilities there.
+
+    Rows that already have their curves need no scorer.
+    """
     hourly = F.arrays_zip(constant(policy.hours, "array<int>"), *CURVES)
-    scored = scorer(mails, policy.hours)
+    scored = scorer(mails, policy.hours) if scorer else mails
     return scored.select(*mails.columns, F.inline(hourly).alias("hour_of_day", *PROBABILITIES))
 
 
@@ -160,16 +163,19 @@ def threshold_sweep(
 def response_curves(
     mails: DataFrame, scorer: Scorer, policy: SendPolicy = DEFAULTS.policy
 ) -> DataFrame:
-    """Mean probabilities per draft, time zone and hour, with each zone's best hour marked."""
+    """Mean probabilities per draft, time zone and hour, with each zone's best hour marked.
+
+    Curves are averaged whole, so only the zones get a row for each hour, and not the mails.
+    """
+
+    def mean(curve: str) -> Column:
+        return F.array(*(F.avg(F.get(curve, at)) for at in range(len(policy.hours)))).alias(curve)
+
     zone = ("draft_id", "timezone_offset")
-    curves = (
-        candidate_hours(mails, scorer, policy)
-        .groupBy(*zone, "hour_of_day")
-        .agg(
-            F.count("*").alias("recipients"),
-            *(F.avg(name).alias(f"avg_{name}") for name in PROBABILITIES),
-        )
-    )
+    by_zone = scorer(mails, policy.hours).groupBy(*zone)
+    zones = by_zone.agg(F.count("*").alias("recipients"), *map(mean, CURVES))
+    means = (F.col(name).alias(f"avg_{name}") for name in PROBABILITIES)
+    curves = candidate_hours(zones, None, policy).select(*zone, "hour_of_day", "recipients", *means)
     score = combined_score("avg_open_probability", "avg_click_probability", policy)
     best_first = Window.partitionBy(*zone).orderBy(F.desc("score"), "hour_of_day")
     is_best = F.row_number().over(best_first) == 1
